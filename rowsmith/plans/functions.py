@@ -10,6 +10,7 @@ from rowsmith.functions.salting import prefix_text as greet
 from rowsmith.functions.salting import remove_random_prefix as unsalt
 from rowsmith.operators.functions import repeated_count, salt_round_trip as round_trip
 from rowsmith.operators.tokens import tokenize
+from rowsmith.plans.tokens import TOKENS_SQL
 from rowsmith.sources.tables import read_table
 
 GREETING = "Hello "
@@ -23,6 +24,11 @@ FROM n
 
 PREFIX_TEXT_SQL = "SELECT deptno, 'Hello ' || dname AS greeted FROM departments"
 
+SALT_ROUND_TRIP_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT word, count(*) AS occurrences, true AS restored_ok FROM t GROUP BY word
+"""
+
 REPEATED_ROW_COUNT_SQL = """
 SELECT c AS col1 FROM (SELECT count(*) AS c FROM site_lines), range(2)
 """
