@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
+NULL_MARK = "\\N"  # how NULL is written in delimited text tables
+
+
+def _sql_text(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def declare_delimited_table(spark: SparkSession, name: str, schema: Sequence[tuple[str, str]],
                             location: str, sep: str = " ") -> bool:
     """Declare ``name`` over delimited text at ``location`` unless it already exists.
 
     Returns True when this call declared the table. An existing table keeps
-    its declaration. Fields are separated by ``sep``, with no header; an empty
-    field reads as NULL.
+    its declaration. Fields are separated by ``sep``, with no header; ``\\N``
+    reads as NULL and ``""`` as an empty string.
     """
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
@@ -25,8 +32,8 @@ def declare_delimited_table(spark: SparkSession, name: str, schema: Sequence[tup
     columns = ", ".join(f"{col} {dtype.upper()}" for col, dtype in schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv "
-        f"OPTIONS (sep '{sep}', header 'false', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false') LOCATION '{location}'"
+        f"OPTIONS (sep '{sep}', header 'false', nullValue '{_sql_text(NULL_MARK)}', ignoreLeadingWhiteSpace 'false', "
+        f"ignoreTrailingWhiteSpace 'false') LOCATION '{_sql_text(location)}'"
     )
     return True
 
@@ -34,11 +41,12 @@ def declare_delimited_table(spark: SparkSession, name: str, schema: Sequence[tup
 def write_delimited_table_data(df: DataFrame, location: str, sep: str = " ") -> None:
     """Write ``df`` as headerless delimited text at ``location`` (replaced).
 
-    NULL becomes an empty field; text holding the separator or a quote is quoted;
+    NULL is written as ``\\N``; text holding the separator or a quote is quoted;
     leading and trailing spaces are kept.
     """
     (
         df.write.mode("overwrite").option("sep", sep).option("header", "false")
+        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(location)
     )
