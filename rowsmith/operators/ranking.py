@@ -81,3 +81,38 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> Dat
     return numbered.select(
         (F.col("_start") + local + 1).alias(pos), *df.columns
     )
+
+
+def positions_of_written_runs(spark, path: str, pos: str = "pos") -> DataFrame:
+    """Rows of Parquet files written in partition order, with 1-based positions.
+
+    Files are ordered by task number (``part-NNNNN``) and then by file
+    sequence (``-cNNN``); rows keep their order within a file
+    (``_metadata.row_index``). Only one row per file is aggregated and
+    broadcast, so the cost is a scan of the written data.
+    """
+    rows = spark.read.parquet(path)
+    meta = rows.select(
+        *rows.columns,
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    task = F.regexp_extract("_file", r"^part-([0-9]+)", 1).cast("long")
+    seq = F.coalesce(F.regexp_extract("_file", r"-c([0-9]+)[.]", 1).cast("long"), F.lit(0))
+    # one row per written file: bounded by the number of files, never by the data
+    starts = (
+        meta.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_task", task).withColumn("_seq", seq)
+        .withColumn(
+            "_start",
+            F.coalesce(
+                F.sum("_rows").over(
+                    Window.orderBy("_task", "_seq").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select("_file", "_start")
+    )
+    joined = meta.join(F.broadcast(starts), "_file")
+    return joined.select((F.col("_start") + F.col("_row") + 1).alias(pos), *rows.columns)

@@ -70,7 +70,7 @@ _SUMMARY_SCHEMA = T.StructType(
 
 
 def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches of tokens.
+    """Per-task Misra-Gries summary over Arrow batches of weighted tokens ``(word, n)``.
 
     Keeps at most ``capacity`` counters; every token's counter undercounts its
     true count in the task by at most ``task_tokens / (capacity + 1)``. Memory is
@@ -82,11 +82,11 @@ def _misra_gries(capacity: int):
         counters = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            if len(words) == 0:
+            if len(batch) == 0:
                 continue
-            counters = counters.add(words.value_counts(sort=False), fill_value=0).astype("int64")
+            total += int(batch["n"].sum())
+            weights = batch.groupby("word", sort=False)["n"].sum()
+            counters = counters.add(weights, fill_value=0).astype("int64")
             if len(counters) > capacity:
                 cut = np.partition(counters.to_numpy(), len(counters) - capacity - 1)[
                     len(counters) - capacity - 1
@@ -112,8 +112,10 @@ def heavy_tokens(tokens: DataFrame, phi: float, error: float | None = None, word
     token with ``n_est >= (phi - error) * T`` therefore finds all tokens with
     ``n >= phi * T`` and none with ``n < (phi - 2 * error) * T``.
 
-    The summaries are checkpointed so that the one pass over the tokens is
-    shared by the total and the final filter.
+    Tokens are first counted per (token, task) inside the JVM (partial
+    aggregation before the shuffle), so the sketch reads distinct pairs, not
+    every occurrence. The summaries are checkpointed so that the one pass over
+    the tokens is shared by the total and the final filter.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie in (0, 1)")
@@ -121,8 +123,11 @@ def heavy_tokens(tokens: DataFrame, phi: float, error: float | None = None, word
     if not 0 < err < phi / 2:
         raise ValueError("error must lie in (0, phi / 2)")
     capacity = int(np.ceil(1.0 / err)) - 1
+    per_task = tokens.groupBy(
+        F.col(word).alias("word"), F.spark_partition_id().alias("_task")
+    ).agg(F.count(F.lit(1)).alias("n"))
     summaries = (
-        tokens.select(F.col(word).alias("word"))
+        per_task.select("word", "n")
         .mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
         .groupBy("word", "is_total")
         .agg(F.sum("n").alias("n"))

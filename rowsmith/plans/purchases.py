@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.ranking import number_rows, top_n, top_n_per_group
-from rowsmith.plans.scratch import ensure_checkpoint_dir, new_run_folder
+from rowsmith.operators.ranking import (
+    positions_of_written_runs, sort_within_groups, top_n, top_n_per_group,
+)
+from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.layout import write_fanout, write_sorted_runs
 from rowsmith.sources.tables import read_table
 
@@ -98,14 +100,14 @@ def top_rows_per_id(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
 def sort_by_group_job(spark: SparkSession, purchases: DataFrame, output_path: str) -> DataFrame:
     """Secondary sort (id ascending, price descending, NULL prices last, then item).
 
-    Writes files that each hold a contiguous sorted run and returns every row
-    with its 1-based position, read back from the written files.
+    The sort range-partitions on the whole ordering, so a hot id is split over
+    several tasks; each written file holds a contiguous sorted run. Positions
+    are derived from the written files (file order and row index), so the
+    data is sorted and written once. Returns ``(pos, id, item, price)``.
     """
-    ensure_checkpoint_dir(spark)
     order = [F.col("id").asc(), F.col("price").desc_nulls_last(), F.col("item").asc()]
-    numbered = number_rows(purchases.select("id", "item", "price"), order)
-    write_sorted_runs(numbered, output_path)
-    return spark.read.parquet(output_path)
+    write_sorted_runs(sort_within_groups(purchases.select("id", "item", "price"), order), output_path)
+    return positions_of_written_runs(spark, output_path)
 
 
 def sorted_by_group(spark: SparkSession, base: str) -> DataFrame:

@@ -8,11 +8,12 @@ partition's mark; copies inside one micro-batch are dropped by key.
 
 Each micro-batch (``foreachBatch``) then
 
-1. reads the marks written by earlier batches (one tiny row per topic
-   partition, broadcast),
+1. reads the latest marks snapshot written by an earlier batch (one tiny row
+   per topic partition, broadcast),
 2. keeps the fresh messages and hands them to the job's handler, which writes
    its output under ``batch_id=<id>`` with overwrite,
-3. writes the new marks under ``batch_id=<id>`` with overwrite.
+3. writes the updated snapshot (earlier marks merged with the batch's) under
+   ``batch_id=<id>`` with overwrite.
 
 A batch replayed after a failure rewrites exactly its own folders and ignores
 its own earlier marks, so outputs and marks stay exactly once across stops
@@ -35,16 +36,30 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def written_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a ``batch_id=<id>`` folder under ``root`` (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataFrame | None:
-    """Greatest processed offset per topic partition, from batches before ``before_batch``."""
-    try:
-        marks = spark.read.parquet(marks_root)
-    except Exception:
+    """Greatest processed offset per topic partition, as of the last batch before ``before_batch``.
+
+    Each snapshot is cumulative, so only the latest earlier one is read.
+    """
+    earlier = [b for b in written_batches(spark, marks_root) if b < before_batch]
+    if not earlier:
         return None
-    return (
-        marks.where(F.col("batch_id") < before_batch)
-        .groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
-    )
+    return spark.read.parquet(batch_folder(marks_root, earlier[-1]))
 
 
 def fresh_messages(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
@@ -63,13 +78,15 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = fresh_messages(batch, read_marks(spark, marks_root, batch_id)).persist()
+        marks = read_marks(spark, marks_root, batch_id)
+        fresh = fresh_messages(batch, marks).persist()
         try:
             handler(fresh, batch_id)
-            (
-                fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
-                .write.mode("overwrite").parquet(batch_folder(marks_root, batch_id))
-            )
+            new_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
+            if marks is not None:
+                new_marks = new_marks.unionByName(marks).groupBy("topic", "partition").agg(
+                    F.max("mark").alias("mark"))
+            new_marks.coalesce(1).write.mode("overwrite").parquet(batch_folder(marks_root, batch_id))
         finally:
             fresh.unpersist()
 
