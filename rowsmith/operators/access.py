@@ -96,3 +96,17 @@ def duplicate_lines_per_file(lines: DataFrame, file_col: str = "log_file",
         .agg(F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
         .withColumn("repeated", F.col("lines") - F.col("distinct_lines"))
     )
+
+
+def daily_traffic(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``(day, ip, lines, up, down, total)`` by the UTC day of each line's own time."""
+    up, down = transfer_fields(column)
+    staged = lines.select(
+        utc_day(request_time(column)).alias("day"), client_of(column).alias("ip"),
+        up.alias("up"), down.alias("down"),
+    )
+    return (
+        staged.groupBy("day", "ip")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+        .withColumn("total", F.col("up") + F.col("down"))
+    )

@@ -48,17 +48,9 @@ def vocabulary_buckets(
     the overflow bucket ``len(vocabulary)``. The lookup runs once per distinct
     word, after counting.
     """
-    if len(set(vocabulary)) != len(vocabulary):
-        raise ValueError("vocabulary entries must be distinct")
-    position = F.array_position(F.array(*[F.lit(v) for v in vocabulary]), F.col(word)).cast("int")
-    if strict:
-        bucket = F.when(
-            position == 0,
-            F.raise_error(F.concat(F.lit("word not in vocabulary: "), F.col(word))).cast("int"),
-        ).otherwise(position - 1)
-    else:
-        bucket = F.when(position == 0, F.lit(len(vocabulary))).otherwise(position - 1)
-    return counts.withColumn("bucket", bucket)
+    from rowsmith.sinks.layout import list_position
+
+    return counts.withColumn("bucket", list_position(word, vocabulary, strict))
 
 
 # --- heavy hitters --------------------------------------------------------------

@@ -124,3 +124,20 @@ def approx_distinct_clients(spark: SparkSession, base: str) -> DataFrame:
 def access_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
     """Per log file: lines, distinct lines and exact repeats."""
     return ops.duplicate_lines_per_file(_lines(spark, base))
+
+
+DAILY_CLIENT_TRAFFIC_SQL = f"""
+WITH p AS (
+  SELECT CAST(strptime(regexp_extract(value, '\\[([^\\]]+)\\]', 1), '%d/%b/%Y:%H:%M:%S %z')
+              AT TIME ZONE 'UTC' AS DATE) AS day, *
+  FROM ({PARSE_ACCESS_LOG_SQL.replace('SELECT log_file, ip,', 'SELECT log_file, value, ip,')})
+)
+SELECT day, ip, count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down,
+       CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM p GROUP BY day, ip
+"""
+
+
+def daily_client_traffic(spark: SparkSession, base: str) -> DataFrame:
+    """Lines and transfer totals per UTC day of request and client."""
+    return ops.daily_traffic(_lines(spark, base).select("value"))

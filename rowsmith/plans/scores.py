@@ -173,3 +173,33 @@ def class_sex_head_counts(spark: SparkSession, base: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile score per subject."""
     return approx_quantiles(_scores(spark, base), "score", ["subject"], {"p50": 0.5, "p90": 0.9})
+
+
+CLASS_SUBJECT_MEAN_SCORES_SQL = f"""
+SELECT class_id, subject, {_half_up('sum(score)', 'count(score)')} AS mean_score
+FROM exam_scores WHERE subject IS NOT NULL AND score IS NOT NULL GROUP BY class_id, subject
+"""
+
+SUBJECT_SCORE_BANDS_SQL = """
+SELECT subject, CAST(least(score // 10, 9) * 10 AS INTEGER) AS band_start,
+       CAST(CASE WHEN least(score // 10, 9) = 9 THEN 100 ELSE least(score // 10, 9) * 10 + 9 END
+            AS INTEGER) AS band_end,
+       count(*) AS rows
+FROM exam_scores WHERE subject IS NOT NULL AND score IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def class_subject_mean_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score per class and subject, half-up to two decimals."""
+    return mean_by(_scores(spark, base), "score", ["class_id", "subject"])
+
+
+def subject_score_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Score distribution: rows per subject in ten-point bands (the top band is 90-100)."""
+    rows = _scores(spark, base).where(F.col("subject").isNotNull() & F.col("score").isNotNull())
+    band = F.least(F.floor(F.col("score") / 10), F.lit(9)).cast("int")
+    return rows.groupBy(
+        "subject",
+        (band * 10).alias("band_start"),
+        F.when(band == 9, F.lit(100)).otherwise(band * 10 + 9).alias("band_end"),
+    ).agg(F.count(F.lit(1)).alias("rows"))

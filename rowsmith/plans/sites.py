@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import quality as ops
 from rowsmith.plans.scratch import new_run_folder, shared_root
 from rowsmith.sinks.audit import AuditTarget, append_audit
+from rowsmith.sinks.layout import write_routed
 from rowsmith.sinks.text import refuse_overlap
 from rowsmith.sources.tables import read_table, table_path
 from rowsmith.sources.text import read_lines
@@ -84,8 +85,7 @@ def clean_route_audit(spark: SparkSession, input_path: str, output_path: str,
         F.count(F.lit(1)).alias("all_count"),
         F.count_if(F.col("reason").isNotNull()).alias("dirty_count"),
     )
-    clean = observed.where(F.col("reason").isNull()).select(F.col("line").alias("value"), "route")
-    clean.write.mode("overwrite").partitionBy("route").option("lineSep", "\r\n").text(output_path)
+    write_routed(observed.where(F.col("reason").isNull()), output_path, line_sep="\r\n")
     counts = metrics.get
     append_audit(spark, audit, uuid.uuid4().hex, counts["all_count"], counts["dirty_count"])
     back = spark.read.option("lineSep", "\r\n").text(output_path)

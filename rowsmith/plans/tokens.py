@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ranking import top_n
-from rowsmith.operators.tokens import heavy_tokens, tokenize, vocabulary_buckets, word_count
+from rowsmith.operators.tokens import heavy_tokens, tokenize, word_count
 from rowsmith.plans.scratch import ensure_checkpoint_dir, new_run_folder
+from rowsmith.sinks.layout import write_by_key_list
 from rowsmith.sinks.text import delimited_line, refuse_overlap, write_delimited
 from rowsmith.sources.tables import read_table, table_path
 from rowsmith.sources.text import read_delimited, read_lines
@@ -89,13 +90,9 @@ def count_words_by_vocabulary_job(
     unlisted word fails the job. Returns ``(bucket, word, n)`` read back.
     """
     refuse_overlap(input_path, output_path)
-    counts = vocabulary_buckets(
-        word_count(read_lines(spark, input_path, fmt=input_format), sep=sep), vocabulary, strict
-    )
-    (
-        counts.select(delimited_line(["word", "n"]).alias("value"), "bucket")
-        .write.mode("overwrite").partitionBy("bucket").text(output_path)
-    )
+    counts = word_count(read_lines(spark, input_path, fmt=input_format), sep=sep)
+    lines = counts.select("word", delimited_line(["word", "n"]).alias("value"))
+    write_by_key_list(lines, output_path, "word", vocabulary, strict=strict)
     back = spark.read.text(output_path)
     parsed = back.select(
         F.col("bucket").cast("int").alias("bucket"),

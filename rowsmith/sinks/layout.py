@@ -35,3 +35,38 @@ def write_sorted_runs(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     run and file names (``part-00000`` ...) follow the global order.
     """
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def write_routed(df: DataFrame, path: str, route: str = "route", line: str = "line",
+                 line_sep: str = "\n") -> None:
+    """Write each row's ``line`` into the folder ``<route>=<value>`` of its route.
+
+    No shuffle: every task writes at most one file per route it holds. Lines
+    end with ``line_sep`` (for example CRLF).
+    """
+    (
+        df.select(F.col(line).alias("value"), F.col(route))
+        .write.mode("overwrite").partitionBy(route).option("lineSep", line_sep).text(path)
+    )
+
+
+def list_position(key: str, keys: Sequence[str], strict: bool = True) -> F.Column:
+    """Zero-based position of ``key`` in ``keys``; unlisted keys fail (strict) or get ``len(keys)``."""
+    if len(set(keys)) != len(keys):
+        raise ValueError("listed keys must be distinct")
+    position = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col(key)).cast("int")
+    if strict:
+        missing = F.raise_error(F.concat(F.lit("key not in list: "), F.col(key).cast("string")))
+        return F.when(position == 0, missing.cast("int")).otherwise(position - 1)
+    return F.when(position == 0, F.lit(len(keys))).otherwise(position - 1)
+
+
+def write_by_key_list(df: DataFrame, path: str, key: str, keys: Sequence[str], line: str = "value",
+                      strict: bool = True, bucket: str = "bucket") -> None:
+    """One numbered output folder ``<bucket>=<i>`` per listed key, in list order.
+
+    In strict mode a row whose key is not listed fails the write; otherwise it
+    goes to the overflow output ``len(keys)``.
+    """
+    numbered = df.select(F.col(line).alias("value"), list_position(key, keys, strict).alias(bucket))
+    numbered.write.mode("overwrite").partitionBy(bucket).text(path)

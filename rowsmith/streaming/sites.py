@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.quality import classify
 from rowsmith.sinks.audit import AuditTarget, append_audit
+from rowsmith.sinks.layout import write_routed
 from rowsmith.streaming.exactly_once import batch_folder, run_until_caught_up
 
 
@@ -27,10 +28,8 @@ def clean_route_audit_stream(stream: DataFrame, checkpoint: str, output: str,
         spark = batch.sparkSession
         classified = classify(batch, domain, column).persist()
         try:
-            clean = classified.where(F.col("reason").isNull()).select(
-                F.col("line").alias("value"), "route")
-            (clean.write.mode("overwrite").partitionBy("route").option("lineSep", "\r\n")
-             .text(batch_folder(output, batch_id)))
+            write_routed(classified.where(F.col("reason").isNull()), batch_folder(output, batch_id),
+                         line_sep="\r\n")
             run_id = f"{stream_name}:{batch_id}"
             audit.ensure(spark)
             if audit.read(spark).where(F.col("run_id") == run_id).limit(1).count() == 0:

@@ -2,7 +2,9 @@
 
 import pytest
 
-from rowsmith.plans import access, files, functions, purchases, sites, skew, topics, warehouse
+from rowsmith.plans import (
+    access, files, functions, purchases, scores, sites, skew, topics, warehouse,
+)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -13,6 +15,9 @@ CASES = [
     (access.hourly_client_traffic, access.HOURLY_CLIENT_TRAFFIC_SQL),
     (access.status_size_by_client, access.STATUS_SIZE_BY_CLIENT_SQL),
     (access.access_duplicate_lines, access.ACCESS_DUPLICATE_LINES_SQL),
+    (access.daily_client_traffic, access.DAILY_CLIENT_TRAFFIC_SQL),
+    (scores.class_subject_mean_scores, scores.CLASS_SUBJECT_MEAN_SCORES_SQL),
+    (scores.subject_score_bands, scores.SUBJECT_SCORE_BANDS_SQL),
     (topics.topic_offset_ranges, topics.TOPIC_OFFSET_RANGES_SQL),
     (topics.topic_late_messages, topics.TOPIC_LATE_MESSAGES_SQL),
     (topics.topic_publish_job, topics.TOPIC_PUBLISH_SQL),
