@@ -77,11 +77,14 @@ def status_size_by_client(lines: DataFrame, column: str = "value") -> DataFrame:
     )
 
 
-def approx_distinct_clients(lines: DataFrame, column: str = "value", rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients(lines: DataFrame, column: str = "value", rsd: float = 0.02) -> DataFrame:
     """``(day, clients_est)``: HyperLogLog++ estimate of distinct clients per UTC day.
 
     Each group keeps a fixed-size sketch (relative standard deviation ``rsd``),
-    so memory does not grow with the number of clients.
+    so memory does not grow with the number of clients. At the default 0.02
+    (4096 registers, about 1.6% standard error) an estimate is within 5% of the
+    exact count about 99.7% of the time; a smaller ``rsd`` quadruples the
+    sketch for each halving of the error.
     """
     staged = lines.select(utc_day(request_time(column)).alias("day"), client_of(column).alias("ip"))
     return staged.groupBy("day").agg(F.approx_count_distinct("ip", rsd).alias("clients_est"))
