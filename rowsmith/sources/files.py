@@ -21,9 +21,9 @@ def packing_session(spark: SparkSession, max_bytes: int, open_cost_bytes: int) -
     """A child session (same context and catalog cache) with file-packing limits.
 
     ``max_bytes`` caps the bytes per read task; ``open_cost_bytes`` is the
-    size each file is charged on top of its length. ``minPartitionNum = 1``
-    lets tasks fill up to ``max_bytes`` instead of being split to match the
-    core count.
+    size each file is charged on top of its length, which bounds how many tiny
+    files one task opens. Inputs smaller than ``max_bytes`` per core are still
+    spread over the cores; large inputs fill each task up to ``max_bytes``.
     """
     child = spark.newSession()
     try:
@@ -38,7 +38,6 @@ def packing_session(spark: SparkSession, max_bytes: int, open_cost_bytes: int) -
                 pass
     child.conf.set("spark.sql.files.maxPartitionBytes", str(int(max_bytes)))
     child.conf.set("spark.sql.files.openCostInBytes", str(int(open_cost_bytes)))
-    child.conf.set("spark.sql.files.minPartitionNum", "1")
     return child
 
 
@@ -57,7 +56,7 @@ def relative_path(file_uri: Column, root: str) -> Column:
 
 
 def read_small_files(spark: SparkSession, root: str, max_bytes: int = 32 * MiB,
-                     open_cost_bytes: int = 0) -> DataFrame:
+                     open_cost_bytes: int = 64 * 1024) -> DataFrame:
     """``(path, value)``: every line of every file below ``root``.
 
     ``path`` is the file's path relative to ``root`` (starting with ``/``).

@@ -37,7 +37,16 @@ def test_small_files_independent_of_packing(spark, file_root):
     for max_bytes in (8, 64, 32 * 1024 * 1024):
         df = read_small_files(spark, file_root, max_bytes=max_bytes)
         assert _multiset(df.collect()) == want
-    assert read_small_files(spark, file_root).rdd.getNumPartitions() == 1
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    root = tmp_path / "many"
+    for i in range(60):
+        (root / f"d{i % 3}").mkdir(parents=True, exist_ok=True)
+        (root / f"d{i % 3}" / f"f{i}.txt").write_text(f"line {i}\n" * 3)
+    df = read_small_files(spark, str(root))
+    assert df.count() == 180
+    assert df.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
 
 
 def test_redistribute_keeps_duplicates(spark, file_root, tmp_path):
