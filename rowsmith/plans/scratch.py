@@ -1,9 +1,10 @@
 """Shared working folders for job output and lineage cuts.
 
 Output of table-level job runs goes to a fresh sub-folder of the folder the
-session names in ``spark.checkpoint.dir`` (shared storage on a cluster). The
-library never invents a machine-local folder: if the setting is missing it
-raises, and the caller sets it.
+session names in ``spark.checkpoint.dir`` (shared storage on a cluster), or of
+the context's checkpoint folder set with ``SparkContext.setCheckpointDir``.
+The library never invents a machine-local folder: if neither is set it
+raises, and the caller sets one.
 """
 
 from __future__ import annotations
