@@ -42,9 +42,23 @@ def top_n_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
 
 
+def _row_tiebreak() -> Column:
+    """A per-row value that makes equal sort keys distinct.
+
+    Range partitioning sends equal keys to one partition, so a large group of
+    identical rows would land in a single task; ordering last by this value
+    lets the partitioner split it. It depends only on the input partition and
+    row position, so a retried task reproduces it.
+    """
+    return F.monotonically_increasing_id()
+
+
 def sort_within_groups(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Secondary sort: all rows in ``order`` (range-partitioned, each partition sorted)."""
-    return df.orderBy(*order)
+    """Secondary sort: all rows in ``order`` (range-partitioned, each partition sorted).
+
+    Rows equal in ``order`` are interchangeable and may be split over partitions.
+    """
+    return df.withColumn("_tie", _row_tiebreak()).orderBy(*order, "_tie").drop("_tie")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
@@ -56,7 +70,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> Dat
     contiguous, sorted run of the order. Equal rows take consecutive positions.
     """
     tagged = (
-        df.orderBy(*order)
+        sort_within_groups(df, order)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

@@ -42,14 +42,12 @@ def late_messages(records: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     partition: a window per chunk gives the maximum within the chunk, and a
     window over one row per chunk gives the maximum of all earlier chunks.
     """
-    # cluster by chunk once; the dedup (chunk is a function of the offset), the
-    # per-chunk maxima and the in-chunk window all reuse that partitioning
+    # copies are dropped with partial aggregation before any shuffle, so even a
+    # message delivered very many times costs one row per task
     chunked = records.select(*MESSAGE_ID, "timestamp").withColumn(
         "_chunk", F.floor(F.col("offset") / F.lit(chunk)).cast("long")
     )
-    msgs = chunked.repartition("topic", "partition", "_chunk").dropDuplicates(
-        ["topic", "partition", "_chunk", "offset"]
-    )
+    msgs = chunked.dropDuplicates(["topic", "partition", "_chunk", "offset"])
     by_chunk = (
         msgs.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
         .withColumn(

@@ -34,3 +34,22 @@ def test_number_rows_is_a_permutation_of_the_order(spark):
     assert [r.pos for r in got] == list(range(1, 501))
     keys = [(r.id, -(r.price if r.price is not None else float("-inf")), r.item) for r in got]
     assert keys == sorted(keys)
+
+
+def test_hot_group_of_identical_rows_is_split(spark):
+    rows = [(1, "same", 5.0)] * 3000 + [(i, f"x{i}", float(i)) for i in range(2, 500)]
+    df = spark.createDataFrame(rows, "id long, item string, price double").repartition(8)
+    order = [F.col("id"), F.col("price").desc_nulls_last(), F.col("item")]
+    from rowsmith.operators.ranking import sort_within_groups
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the range partitions visible on tiny input
+    try:
+        sizes = sort_within_groups(df, order).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(sizes) < 3000
+    numbered = number_rows(df, order).orderBy("pos").collect()
+    assert [r.pos for r in numbered] == list(range(1, 3499))
+    assert all(r.id == 1 for r in numbered[:3000])
