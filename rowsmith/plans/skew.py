@@ -10,7 +10,7 @@ from rowsmith.operators.tokens import tokenize
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.plans.tokens import WORD_COUNT_SCHEMA, WORD_COUNT_SQL
 from rowsmith.sinks.text import refuse_overlap, write_delimited, write_lines
-from rowsmith.sources.tables import read_table, table_path
+from rowsmith.sources.tables import table_path
 from rowsmith.sources.text import parse_fields, read_delimited, read_lines
 
 SALTED_WORD_COUNT_SQL = WORD_COUNT_SQL

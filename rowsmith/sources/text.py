@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.text import split_fields
+from rowsmith.functions.text import regex_literal, split_fields
 
 Schema = Sequence[tuple[str, str]]
 
@@ -80,8 +80,6 @@ def parse_delimited(
     field parses as an empty string.
     """
     if keep_trailing_empty:
-        from rowsmith.functions.text import regex_literal
-
         fields = F.split(F.col(column), regex_literal(sep), -1)
     else:
         fields = split_fields(F.col(column), sep)

@@ -2,7 +2,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowsmith.operators import manifest as mf
 from rowsmith.plans import files as plans

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.functions.salting import (
-    add_random_prefix, occurrence_salt, prefix_text, register_sql_functions, remove_random_prefix,
+    add_random_prefix, occurrence_salt, register_sql_functions, remove_random_prefix,
 )
 from rowsmith.functions.text import is_int32
 from rowsmith.operators.functions import repeated_count, salt_round_trip

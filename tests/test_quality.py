@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowsmith.operators import quality as ops
 from rowsmith.plans.sites import clean_route_audit

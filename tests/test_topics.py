@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowsmith.operators import topics as ops
 from rowsmith.sources.topics import TOPIC_SCHEMA, kafka_options, read_topic_files
