@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.functions.text import split_fields
-from rowsmith.sinks.layout import list_position
+from rowsmith.functions.lookup import list_position
 
 
 def tokenize(df: DataFrame, column: str = "value", sep: str = "\t", keep: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.functions.lookup import list_position
+
 
 def write_fanout(df: DataFrame, path: str, names: Sequence[str], fmt: str = "text",
                  column: str = "output") -> None:
@@ -50,17 +52,6 @@ def write_routed(df: DataFrame, path: str, route: str = "route", line: str = "li
     )
 
 
-def list_position(key: str, keys: Sequence[str], strict: bool = True) -> F.Column:
-    """Zero-based position of ``key`` in ``keys``; unlisted keys fail (strict) or get ``len(keys)``."""
-    if len(set(keys)) != len(keys):
-        raise ValueError("listed keys must be distinct")
-    position = F.array_position(F.array(*[F.lit(k) for k in keys]), F.col(key)).cast("int")
-    if strict:
-        missing = F.raise_error(F.concat(F.lit("key not in list: "), F.col(key).cast("string")))
-        return F.when(position == 0, missing.cast("int")).otherwise(position - 1)
-    return F.when(position == 0, F.lit(len(keys))).otherwise(position - 1)
-
-
 def write_by_key_list(df: DataFrame, path: str, key: str, keys: Sequence[str], line: str = "value",
                       strict: bool = True, bucket: str = "bucket") -> None:
     """One numbered output folder ``<bucket>=<i>`` per listed key, in list order.
