@@ -22,6 +22,7 @@ and restarts. Progress through the source is kept in the query checkpoint.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from rowsmith.sources.topics import MESSAGE_ID
 
 Handler = Callable[[DataFrame, int], None]
+_BATCH_DIR = re.compile(r"/batch_id=([0-9]+)/")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -37,17 +39,12 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 
 def written_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a ``batch_id=<id>`` folder under ``root`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except Exception:
         return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
+    ids = {int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))}
     return sorted(ids)
 
 
