@@ -31,13 +31,20 @@ from pyspark.sql import functions as F
 from rowsmith.sources.topics import MESSAGE_ID
 
 Handler = Callable[[DataFrame, int], None]
-_BATCH_DIR = re.compile(r"/batch_id=([0-9]+)/")
+_BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
+_MARKS_SCHEMA = "topic STRING, partition INT, mark BIGINT"
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def seed_marks(spark: SparkSession, marks_root: str) -> None:
+    """Write an empty snapshot as batch -1 unless one exists, so marks can always be read."""
+    empty = spark.createDataFrame([], _MARKS_SCHEMA)
+    empty.write.mode("ignore").parquet(batch_folder(marks_root, -1))
+
+
 def written_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
     try:
@@ -75,6 +82,7 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        seed_marks(spark, marks_root)
         marks = read_marks(spark, marks_root, batch_id)
         fresh = fresh_messages(batch, marks).persist()
         try:
