@@ -8,7 +8,8 @@ until it has caught up, and can be stopped and restarted at any time.
   delivered, written by the file sink (exactly once per committed batch)
 * ``deduplicate``       - every message exactly once
 * ``count_words`` / ``client_traffic`` / ``minute_counts`` - running results
-  over distinct messages, kept as per-batch deltas and merged on read
+  over distinct messages, kept as per-batch deltas that are compacted into a
+  snapshot every ``COMPACT_EVERY`` batches
 * ``latest_values``     - upsert of the latest value per (topic, key)
 * ``watermarked_minute_counts`` - event-time windows closed after a lateness
   limit; later messages are dropped (native watermark and state store)
@@ -16,7 +17,7 @@ until it has caught up, and can be stopped and restarted at any time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from rowsmith.operators.access import parse_access_log
 from rowsmith.operators.tokens import tokenize
 from rowsmith.sources.topics import MESSAGE_ID, decode, select_assignment
 from rowsmith.streaming.exactly_once import (
-    batch_folder, exactly_once, read_batches, run_until_caught_up,
+    batch_folder, exactly_once, read_batches, run_until_caught_up, written_batches,
 )
 
 
@@ -65,45 +66,100 @@ def deduplicated(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, output).drop("batch_id")
 
 
-def _delta_job(stream: DataFrame, state: str, output: str, delta) -> None:
+# --- running results: per-batch deltas, compacted into snapshots ------------------
+
+COMPACT_EVERY = 20
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _deltas(output: str) -> str:
+    return f"{output.rstrip('/')}/deltas"
+
+
+def _snapshots(output: str) -> str:
+    return f"{output.rstrip('/')}/snapshots"
+
+
+def merged_result(spark: SparkSession, output: str, merge: Merge,
+                  through_batch: int | None = None) -> DataFrame:
+    """The running result: the latest snapshot merged with the deltas written after it.
+
+    With ``through_batch`` only snapshots before it and deltas up to it count,
+    which is how the snapshot for that batch is built. Older deltas are pruned
+    by their ``batch_id`` folder, so a read costs one snapshot plus at most
+    ``COMPACT_EVERY`` deltas.
+    """
+    snaps = written_batches(spark, _snapshots(output))
+    if through_batch is not None:
+        snaps = [b for b in snaps if b < through_batch]
+    last = snaps[-1] if snaps else None
+    deltas = spark.read.parquet(_deltas(output))
+    if last is not None:
+        deltas = deltas.where(F.col("batch_id") > last)
+    if through_batch is not None:
+        deltas = deltas.where(F.col("batch_id") <= through_batch)
+    parts = deltas.drop("batch_id")
+    if last is not None:
+        parts = spark.read.parquet(batch_folder(_snapshots(output), last)).unionByName(parts)
+    return merge(parts)
+
+
+def _delta_job(stream: DataFrame, state: str, output: str, delta: Merge, merge: Merge,
+               compact_every: int = COMPACT_EVERY) -> None:
+    """Write each batch's delta; every ``compact_every`` batches also write a snapshot.
+
+    Both are overwritten by batch id, so a replayed batch rewrites the same files.
+    """
     checkpoint, marks = _paths(state)
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        delta(fresh).write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        spark = fresh.sparkSession
+        delta(fresh).write.mode("overwrite").parquet(batch_folder(_deltas(output), batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            snapshot = merged_result(spark, output, merge, through_batch=batch_id)
+            snapshot.write.mode("overwrite").parquet(batch_folder(_snapshots(output), batch_id))
 
     run_until_caught_up(stream, checkpoint, exactly_once(handle, marks))
 
 
+def _sum_words(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def count_words(stream: DataFrame, state: str, output: str, topic: str = "tokens",
-                sep: str = "\t") -> None:
+                sep: str = "\t", compact_every: int = COMPACT_EVERY) -> None:
     """Running token counts over distinct messages of ``topic``."""
 
     def delta(fresh: DataFrame) -> DataFrame:
         values = decode(fresh).select("value")
         return tokenize(values, sep=sep).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    _delta_job(select_assignment(stream, topic), state, output, delta)
+    _delta_job(select_assignment(stream, topic), state, output, delta, _sum_words, compact_every)
 
 
 def word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current ``(word, n)`` from the per-batch deltas."""
-    return read_batches(spark, output).groupBy("word").agg(F.sum("n").alias("n"))
+    """Current ``(word, n)``."""
+    return merged_result(spark, output, _sum_words)
+
+
+def _sum_traffic(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ip").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
 
 
-def client_traffic(stream: DataFrame, state: str, output: str, topic: str = "access-log") -> None:
+def client_traffic(stream: DataFrame, state: str, output: str, topic: str = "access-log",
+                   compact_every: int = COMPACT_EVERY) -> None:
     """Running per-client transfer totals over distinct access-log messages."""
 
     def delta(fresh: DataFrame) -> DataFrame:
-        parsed = parse_access_log(decode(fresh).select("value"), keep=())
-        return parsed.groupBy("ip").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+        return _sum_traffic(parse_access_log(decode(fresh).select("value"), keep=()))
 
-    _delta_job(select_assignment(stream, topic), state, output, delta)
+    _delta_job(select_assignment(stream, topic), state, output, delta, _sum_traffic, compact_every)
 
 
 def client_totals(spark: SparkSession, output: str) -> DataFrame:
-    """Current ``(ip, up, down, total)`` from the per-batch deltas."""
-    sums = read_batches(spark, output).groupBy("ip").agg(
-        F.sum("up").alias("up"), F.sum("down").alias("down"))
+    """Current ``(ip, up, down, total)``."""
+    sums = merged_result(spark, output, _sum_traffic)
     return sums.withColumn("total", F.col("up") + F.col("down"))
 
 
@@ -113,46 +169,53 @@ def minute_of(ts) -> F.Column:
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(60)))
 
 
-def minute_counts(stream: DataFrame, state: str, output: str) -> None:
+def _sum_minute_keys(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("topic", "window_start", "key").agg(F.sum("n").alias("n"))
+
+
+def minute_counts(stream: DataFrame, state: str, output: str,
+                  compact_every: int = COMPACT_EVERY) -> None:
     """Per (topic, minute, key) message counts over distinct messages; late ones included."""
 
     def delta(fresh: DataFrame) -> DataFrame:
         return fresh.groupBy("topic", minute_of(F.col("timestamp")).alias("window_start"), "key").agg(
             F.count(F.lit(1)).alias("n"))
 
-    _delta_job(stream, state, output, delta)
+    _delta_job(stream, state, output, delta, _sum_minute_keys, compact_every)
 
 
 def minute_totals(spark: SparkSession, output: str) -> DataFrame:
-    """``(topic, window_start, messages, keys)`` from the per-batch deltas."""
-    per_key = read_batches(spark, output).groupBy("topic", "window_start", "key").agg(
-        F.sum("n").alias("n"))
+    """``(topic, window_start, messages, keys)``: distinct messages and non-NULL keys."""
+    per_key = merged_result(spark, output, _sum_minute_keys)
     return per_key.groupBy("topic", "window_start").agg(
         F.sum("n").alias("messages"), F.count("key").alias("keys"))
 
 
-def latest_values(stream: DataFrame, state: str, output: str) -> None:
+def _latest_per_key(parts: DataFrame) -> DataFrame:
+    row = F.struct("offset", "value", "partition", "timestamp")
+    return parts.groupBy("topic", "key").agg(F.max_by(row, "offset").alias("l")).select(
+        "topic", "key", "l.value", "l.partition", "l.offset", "l.timestamp")
+
+
+def latest_values(stream: DataFrame, state: str, output: str,
+                  compact_every: int = COMPACT_EVERY) -> None:
     """Upsert the latest message per (topic, key): a later offset always wins.
 
-    Each batch writes its own latest rows; ``latest_table`` merges them by key,
-    so replaying a batch or reading in any order gives the same table.
+    Merging keeps the greatest offset per key, so replaying a batch or merging
+    in any order gives the same table.
     """
 
     def delta(fresh: DataFrame) -> DataFrame:
         keyed = decode(fresh).where(F.col("key").isNotNull())
-        row = F.struct("offset", "value", "partition", "timestamp")
-        return keyed.groupBy("topic", "key").agg(F.max_by(row, "offset").alias("latest")).select(
-            "topic", "key", "latest.value", "latest.partition", "latest.offset", "latest.timestamp")
+        return _latest_per_key(keyed.select("topic", "key", "value", "partition", "offset",
+                                            "timestamp"))
 
-    _delta_job(stream, state, output, delta)
+    _delta_job(stream, state, output, delta, _latest_per_key, compact_every)
 
 
 def latest_table(spark: SparkSession, output: str) -> DataFrame:
     """``(topic, key, value, partition, offset, timestamp)``: greatest offset per key."""
-    rows = read_batches(spark, output)
-    row = F.struct("offset", "value", "partition", "timestamp")
-    return rows.groupBy("topic", "key").agg(F.max_by(row, "offset").alias("l")).select(
-        "topic", "key", "l.value", "l.partition", "l.offset", "l.timestamp")
+    return merged_result(spark, output, _latest_per_key)
 
 
 def watermarked_minute_counts(stream: DataFrame, checkpoint: str, output: str,

@@ -162,3 +162,19 @@ def test_watermark_drops_messages_for_closed_windows(spark, landing, tmp_path):
     got = {r.window_start.minute: r.messages for r in spark.read.parquet(out).collect()}
     assert got.get(0) == 1  # the late copy of minute 0 arrived after its window closed
     assert all(v == 1 for v in got.values())
+
+
+def test_running_results_survive_compaction(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    drops = [BATCH_1[:2], BATCH_1[2:], BATCH_2[:2], BATCH_2[2:]]
+    for every in (1, 2, 1000):
+        state, out = str(tmp_path / f"state{every}"), str(tmp_path / f"out{every}")
+        for i, rows in enumerate(drops):
+            folder = os.path.join(landing + str(every), f"d{i}")
+            spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(folder)
+            st.count_words(read_topic_files(spark, landing + str(every) + "/*"), state, out,
+                           compact_every=every)
+        got = {r.word: r.n for r in st.word_counts(spark, out).collect()}
+        assert got == {"a": 2, "b": 2, "": 1, "c": 1}
+        snapshots = os.path.join(out, "snapshots")
+        assert os.path.isdir(snapshots) == (every <= len(drops))
