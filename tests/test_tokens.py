@@ -62,3 +62,18 @@ def test_token_queries_match_sql(spark, sf01):
     assert_same_rows(P.word_count_job(spark, sf01), sf01, P.WORD_COUNT_SQL)
     assert_same_rows(P.top_tokens(spark, sf01), sf01, P.TOP_TOKENS_SQL)
     assert_same_rows(P.vocabulary_word_count_job(spark, sf01), sf01, P.VOCABULARY_WORD_COUNT_SQL)
+
+
+def test_heavy_tokens_bounds_on_table(spark, sf01):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW word_lines AS SELECT * FROM '{sf01}/word_lines.parquet'")
+    exact = dict(con.execute(P.WORD_COUNT_SQL).fetchall())
+    total = sum(exact.values())
+    phi = 0.001
+    got = {r.word: r.n_est for r in P.approx_heavy_tokens(spark, sf01, phi).collect()}
+    assert {w for w, n in exact.items() if n >= phi * total} <= set(got)
+    for w, est in got.items():
+        assert exact[w] >= phi * total / 2
+        assert abs(est - exact[w]) <= 0.0005 * total
