@@ -2,7 +2,10 @@
 
 With ``servers`` the records go to a Kafka broker (batch or stream). Without
 it they are appended as Parquet topic records under ``path`` (partitioned by
-topic), the same layout ``read_topic_files`` reads.
+topic), the same layout ``read_topic_files`` reads. A stream writes through
+the file sink, whose commit log makes its output exactly once; readers of such
+a folder see only committed stream output, so give streams and batch appends
+separate folders.
 """
 
 from __future__ import annotations

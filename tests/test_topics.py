@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsmith.operators import topics as ops
 from rowsmith.sources.topics import TOPIC_SCHEMA, kafka_options, read_topic_files
@@ -178,3 +179,23 @@ def test_running_results_survive_compaction(spark, tmp_path):
         assert got == {"a": 2, "b": 2, "": 1, "c": 1}
         snapshots = os.path.join(out, "snapshots")
         assert os.path.isdir(snapshots) == (every <= len(drops))
+
+
+def test_publish_from_a_stream_and_a_batch(spark, landing, tmp_path):
+    from rowsmith.sinks.topics import as_records, publish
+
+    _write(spark, BATCH_1, landing, "b1")
+    target, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
+    records = as_records(_stream(spark, landing), F.col("key").cast("string"),
+                         F.col("value").cast("string"), "copy")
+    publish(records, "copy", path=target, checkpoint=ck).awaitTermination(60)
+    got = read_topic_files(spark, target, topic="copy", stream=False).collect()
+    assert sorted(bytes(r.value) for r in got) == sorted(r[1] for r in BATCH_1)
+    batch_target = str(tmp_path / "batch_topic")
+    batch = spark.createDataFrame([("k", "v")], "key string, value string")
+    for _ in range(2):
+        publish(as_records(batch, F.col("key"), F.col("value"), "copy"), "copy", path=batch_target)
+    again = read_topic_files(spark, batch_target, topic="copy", stream=False).collect()
+    assert [(bytes(r.key), bytes(r.value)) for r in again] == [(b"k", b"v")] * 2
+    with pytest.raises(ValueError):
+        publish(records, "copy")
