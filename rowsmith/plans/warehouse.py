@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.text import delimited_line
-from rowsmith.sources.catalog import declare_delimited_table, write_delimited_table_data
+from rowsmith.sources.catalog import declare_delimited_table, sql_text, write_delimited_table_data
 from rowsmith.sources.jdbc import append_jdbc
 from rowsmith.sources.tables import read_table
 from rowsmith.sources.text import parse_delimited
@@ -82,7 +82,7 @@ def department_load_job(spark: SparkSession, base: str) -> DataFrame:
     table = f"departments_loaded_{uuid.uuid4().hex[:12]}"
     location = new_run_folder(spark, "department_table")
     spark.sql(f"CREATE TABLE {table} (deptno INT, dname STRING, loc STRING) USING parquet "
-              f"LOCATION '{location}'")
+              f"LOCATION '{sql_text(location)}'")
     load_delimited(spark, lines, table)
     return spark.table(table)
 

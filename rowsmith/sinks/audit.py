@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.sources.catalog import check_table_name, sql_text
+
 AUDIT_COLUMNS = "run_id STRING, all_count BIGINT, dirty_count BIGINT, created_at TIMESTAMP"
 
 
@@ -28,7 +30,8 @@ class AuditTarget:
     def ensure(self, spark: SparkSession) -> None:
         if self.jdbc_url:
             return
-        loc = f" LOCATION '{self.location}'" if self.location else ""
+        check_table_name(self.table)
+        loc = f" LOCATION '{sql_text(self.location)}'" if self.location else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({AUDIT_COLUMNS}) USING parquet{loc}")
 
     def read(self, spark: SparkSession) -> DataFrame:

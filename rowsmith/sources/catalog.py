@@ -13,7 +13,14 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 NULL_MARK = "\\N"  # how NULL is written in delimited text tables
 
 
-def _sql_text(text: str) -> str:
+def check_table_name(name: str) -> None:
+    """Raise unless ``name`` is a plain (optionally database-qualified) identifier."""
+    if not _NAME.match(name):
+        raise ValueError(f"not a plain table name: {name!r}")
+
+
+def sql_text(text: str) -> str:
+    """``text`` escaped for use inside a single-quoted SQL string."""
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
@@ -25,15 +32,14 @@ def declare_delimited_table(spark: SparkSession, name: str, schema: Sequence[tup
     its declaration. Fields are separated by ``sep``, with no header; ``\\N``
     reads as NULL and ``""`` as an empty string.
     """
-    if not _NAME.match(name):
-        raise ValueError(f"not a plain table name: {name!r}")
+    check_table_name(name)
     if spark.catalog.tableExists(name):
         return False
     columns = ", ".join(f"{col} {dtype.upper()}" for col, dtype in schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv "
-        f"OPTIONS (sep '{sep}', header 'false', nullValue '{_sql_text(NULL_MARK)}', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false') LOCATION '{_sql_text(location)}'"
+        f"OPTIONS (sep '{sql_text(sep)}', header 'false', nullValue '{sql_text(NULL_MARK)}', ignoreLeadingWhiteSpace 'false', "
+        f"ignoreTrailingWhiteSpace 'false') LOCATION '{sql_text(location)}'"
     )
     return True
 
