@@ -48,7 +48,8 @@ def seed_marks(spark: SparkSession, marks_root: str) -> None:
 def written_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
     try:
-        files = spark.read.parquet(root).inputFiles()
+        # a fixed-schema reader only lists the files; nothing is opened
+        files = spark.read.format("text").load(root).inputFiles()
     except Exception:
         return []
     ids = {int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))}
@@ -63,7 +64,7 @@ def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataF
     earlier = [b for b in written_batches(spark, marks_root) if b < before_batch]
     if not earlier:
         return None
-    return spark.read.parquet(batch_folder(marks_root, earlier[-1]))
+    return spark.read.schema(_MARKS_SCHEMA).parquet(batch_folder(marks_root, earlier[-1]))
 
 
 def fresh_messages(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
