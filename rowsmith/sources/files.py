@@ -87,3 +87,17 @@ def read_archive(spark: SparkSession, archive_path: str, as_members: bool = True
     if as_members:
         return spark.read.option("recursiveFileLookup", "true").text(har_uri(archive_path))
     return spark.read.text(archive_path)
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, length, modified)`` for every file below ``root``, without reading contents.
+
+    A storage inventory for the manifest reports. Like every file source it
+    leaves out files whose names start with ``_`` or ``.``.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listing.select(
+        relative_path(F.col("path"), root).alias("path"),
+        F.col("length"),
+        F.col("modificationTime").alias("modified"),
+    )

@@ -117,3 +117,13 @@ def test_duplicate_lines_across_files(spark, file_root):
     df = plans.ops.duplicate_lines_across_files(read_small_files(spark, file_root))
     got = {r.value: (r.n_files, r.n_copies) for r in df.collect()}
     assert got == {"x": (2, 3), "y": (2, 2)}
+
+
+def test_manifest_from_a_listing(spark, file_root):
+    from rowsmith.sources.files import read_manifest
+
+    got = {r.path: r.length for r in read_manifest(spark, file_root).collect()}
+    want = {p: len("".join(v + "\n" for v in lines).encode()) for p, lines in FILES.items()}
+    assert got == want
+    plan = read_manifest(spark, file_root)._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]
