@@ -7,8 +7,9 @@ optionally followed by ``"REFERER" "AGENT"``.
   (IPv4 or IPv6 as written);
 * the two transfer fields are the first and second space-separated fields
   after the line's second double quote, trimmed. In the common log format
-  these are the HTTP status and the response size; the classic traffic report
-  calls them ``up`` and ``down`` and sums them as written.
+  these are the HTTP status and the response size; the traffic report names
+  them ``up`` and ``down`` and sums them as written, while the status report
+  reads them with their standard meaning.
 
 Splits use a limit so that long paths and agents are never split into many
 pieces. Strict parsing fails the query on a line without two double quotes or

@@ -1,8 +1,7 @@
 """Score reports over ``exam_scores``.
 
-The reference reports were fixed presets (class 12 and 13, one subject each);
-here each report covers every class, subject or sex present, and the presets
-are rows of the result.
+Each report covers every class, subject or sex present; a fixed cut such as
+class 12 or the Chinese subject is a row of the result.
 """
 
 from __future__ import annotations

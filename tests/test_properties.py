@@ -12,8 +12,8 @@ SETTINGS = settings(max_examples=25, deadline=None,
 
 
 def split_like_java(line: str, sep: str = "\t") -> list[str]:
-    """Reference rule: split on the separator, then drop trailing empty fields,
-    except that an empty line is one empty field."""
+    """The rule stated plainly: split on the separator, then drop trailing empty
+    fields, except that an empty line is one empty field."""
     if line == "":
         return [""]
     fields = line.split(sep)

@@ -49,10 +49,10 @@ def test_fixed_reports(spark, scores_dir):
     rng = {(r.class_id, r.subject): (r.min_score, r.max_score)
            for r in P.class_subject_score_range(spark, scores_dir).collect()}
     assert rng[(12, "chinese")][0] == 50 and rng[(13, "math")][1] == 80
-    s21 = P.class12_female_high_totals(spark, scores_dir).collect()
-    assert [(r.name, r.total, r.n_qualified) for r in s21] == [("C", 210, 1)]
-    s22 = sorted(P.senior_high_totals_math_veto(spark, scores_dir).collect())
-    assert [(r.name, r.total, r.n_qualified, r.avg_total) for r in s22] == [
+    high = P.class12_female_high_totals(spark, scores_dir).collect()
+    assert [(r.name, r.total, r.n_qualified) for r in high] == [("C", 210, 1)]
+    vetoed = sorted(P.senior_high_totals_math_veto(spark, scores_dir).collect())
+    assert [(r.name, r.total, r.n_qualified, r.avg_total) for r in vetoed] == [
         ("C", 210, 2, 215.0), ("F", 220, 2, 215.0)]
 
 
