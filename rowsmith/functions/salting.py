@@ -34,10 +34,12 @@ def add_random_prefix(value: Column | str, n: int, seed: int | None = None) -> C
 
 
 def remove_random_prefix(salted: Column | str) -> Column:
-    """Text after the first ``_``; unchanged without ``_``; NULL stays NULL."""
-    s = _col(salted)
-    at = F.instr(s, "_")
-    return F.when(at == 0, s).otherwise(F.substr(s, at + 1))
+    """Text after the first ``_``; unchanged without ``_``; NULL stays NULL.
+
+    The input is referenced once, so it may itself be a random expression
+    (such as ``add_random_prefix``) without being drawn twice.
+    """
+    return F.regexp_replace(_col(salted), "^[^_]*_", "")
 
 
 def prefix_text(value: Column | str, prefix: str) -> Column:
@@ -66,8 +68,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION remove_random_prefix(s STRING) "
-        "RETURNS STRING RETURN CASE WHEN instr(s, '_') = 0 THEN s "
-        "ELSE substr(s, instr(s, '_') + 1) END"
+        "RETURNS STRING RETURN regexp_replace(s, '^[^_]*_', '')"
     )
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION prefix_text(s STRING, prefix STRING) "

@@ -24,9 +24,10 @@ def repeated_count(df: DataFrame, copies: int = 2, column: str = "col1") -> Data
 def salt_round_trip(tokens: DataFrame, salts: int = 10, word: str = "word",
                     seed: int | None = None) -> DataFrame:
     """Per distinct token: ``occurrences`` and ``restored_ok`` (salt then unsalt is identity)."""
-    salted = add_random_prefix(F.col(word), salts, seed)
-    restored = remove_random_prefix(salted)
-    staged = tokens.select(F.col(word).alias("word"), (restored == F.col(word)).alias("_ok"))
+    # the salted value gets its own projection, so it is drawn once per occurrence
+    salted = tokens.select(F.col(word).alias("word"),
+                           add_random_prefix(F.col(word), salts, seed).alias("_salted"))
+    staged = salted.select("word", (remove_random_prefix("_salted") == F.col("word")).alias("_ok"))
     return staged.groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.bool_and(F.coalesce("_ok", F.lit(False))).alias("restored_ok")
     )

@@ -58,3 +58,29 @@ def test_unsalt_undoes_salt(spark, values, n):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.u for r in df.select(remove_random_prefix(add_random_prefix("v", n)).alias("u")).collect()]
     assert got == values
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(min_value=-10**12, max_value=10**12),
+                          st.integers(min_value=1, max_value=10**6)), min_size=1, max_size=30))
+def test_half_up_mean_is_exact(spark, pairs):
+    import math
+    from fractions import Fraction
+
+    from rowsmith.functions.rounding import mean_half_up
+
+    df = spark.createDataFrame(pairs, "s long, c long")
+    got = [r.m for r in df.select(mean_half_up(F.col("s"), F.col("c")).alias("m")).collect()]
+    want = [math.floor(Fraction(s, c) * 100 + Fraction(1, 2)) / 100 for s, c in pairs]
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=0, max_value=4 * 10**11), min_size=1, max_size=30),
+       st.sampled_from([1, 3, 134217728]))
+def test_block_fill_matches_arithmetic(spark, lengths, block):
+    from rowsmith.operators.manifest import block_fill
+
+    df = spark.createDataFrame([(f"/f{i}", n) for i, n in enumerate(lengths)], "path string, length long")
+    got = {r.path: (r.blocks, r.partial_blocks) for r in block_fill(df, block).collect()}
+    assert got == {f"/f{i}": (-(-n // block), int(n % block != 0)) for i, n in enumerate(lengths)}
