@@ -27,7 +27,7 @@ CASES = [
     (topics.topic_client_traffic_stream, topics.TOPIC_CLIENT_TRAFFIC_SQL),
     (topics.topic_minute_counts_stream, topics.TOPIC_MINUTE_COUNTS_SQL),
     (topics.topic_latest_value_upsert, topics.TOPIC_LATEST_VALUE_SQL),
-    (topics.clean_route_audit_stream, sites.CLEAN_ROUTE_AUDIT_SQL),
+    (sites.clean_route_audit_stream, sites.CLEAN_ROUTE_AUDIT_SQL),
     (files.distinct_lines, files.DISTINCT_LINES_SQL),
     (files.duplicate_lines_across_files, files.DUPLICATE_LINES_ACROSS_FILES_SQL),
     (files.suffix_file_counts, files.SUFFIX_FILE_COUNTS_SQL),
