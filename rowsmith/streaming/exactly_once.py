@@ -111,12 +111,6 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, output_root: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, output_root: str) -> DataFrame:
     """All per-batch outputs under ``output_root`` as one frame (with ``batch_id``)."""
-    reader = spark.read
-    try:
-        return reader.parquet(output_root)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema + ", batch_id INT")
+    return spark.read.parquet(output_root)
