@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.access import parse_access_log
 from rowsmith.operators.tokens import tokenize
-from rowsmith.sources.topics import MESSAGE_ID, decode, select_assignment
+from rowsmith.sources.topics import MESSAGE_ID, TOPIC_SCHEMA, decode, select_assignment
 from rowsmith.streaming.exactly_once import (
     batch_folder, exactly_once, read_batches, run_until_caught_up, written_batches,
 )
@@ -53,10 +53,12 @@ def ingest(stream: DataFrame, checkpoint: str, output: str, topic: str,
 def deduplicate(stream: DataFrame, state: str, output: str) -> None:
     """Copy every distinct message once into ``output`` (Parquet, per-batch folders)."""
     checkpoint, marks = _paths(state)
+    columns = ["topic", "partition", "offset", "key", "value", "timestamp"]
+    empty = stream.sparkSession.createDataFrame([], TOPIC_SCHEMA).select(*columns)
+    empty.write.mode("ignore").parquet(batch_folder(output, -1))
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        fresh.select("topic", "partition", "offset", "key", "value", "timestamp").write.mode(
-            "overwrite").parquet(batch_folder(output, batch_id))
+        fresh.select(*columns).write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     run_until_caught_up(stream, checkpoint, exactly_once(handle, marks))
 
@@ -112,6 +114,10 @@ def _delta_job(stream: DataFrame, state: str, output: str, delta: Merge, merge:
     Both are overwritten by batch id, so a replayed batch rewrites the same files.
     """
     checkpoint, marks = _paths(state)
+    # an empty delta with the job's schema, so results can be read before any data arrives
+    spark = stream.sparkSession
+    empty = spark.createDataFrame([], TOPIC_SCHEMA)
+    delta(empty).write.mode("ignore").parquet(batch_folder(_deltas(output), -1))
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession

@@ -199,3 +199,14 @@ def test_publish_from_a_stream_and_a_batch(spark, landing, tmp_path):
     assert [(bytes(r.key), bytes(r.value)) for r in again] == [(b"k", b"v")] * 2
     with pytest.raises(ValueError):
         publish(records, "copy")
+
+
+def test_results_readable_before_any_message(spark, tmp_path):
+    landing = tmp_path / "empty_landing"
+    landing.mkdir()
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    stream = read_topic_files(spark, str(landing))
+    st.count_words(stream, state, out)
+    assert st.word_counts(spark, out).count() == 0
+    st.deduplicate(read_topic_files(spark, str(landing)), str(tmp_path / "s2"), str(tmp_path / "o2"))
+    assert st.deduplicated(spark, str(tmp_path / "o2")).count() == 0
