@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import quality as ops
 from rowsmith.plans.scratch import new_run_folder, shared_root
 from rowsmith.sinks.audit import AuditTarget, append_audit
-from rowsmith.sinks.layout import write_routed
+from rowsmith.sinks.layout import read_routed, write_routed
 from rowsmith.sinks.text import refuse_overlap
 from rowsmith.sources.tables import read_table, table_path
 from rowsmith.sources.topics import single_file_glob
@@ -91,8 +91,7 @@ def clean_route_audit(spark: SparkSession, input_path: str, output_path: str,
     write_routed(observed.where(F.col("reason").isNull()), output_path, line_sep="\r\n")
     counts = metrics.get
     append_audit(spark, audit, uuid.uuid4().hex, counts["all_count"], counts["dirty_count"])
-    back = spark.read.option("lineSep", "\r\n").text(output_path)
-    return back.select(F.col("route").cast("string"), F.col("value").alias("line"))
+    return read_routed(spark, output_path, line_sep="\r\n")
 
 
 def _audit_target(spark: SparkSession) -> AuditTarget:

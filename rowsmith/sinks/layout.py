@@ -61,3 +61,12 @@ def write_by_key_list(df: DataFrame, path: str, key: str, keys: Sequence[str], l
     """
     numbered = df.select(F.col(line).alias("value"), list_position(key, keys, strict).alias(bucket))
     numbered.write.mode("overwrite").partitionBy(bucket).text(path)
+
+
+def read_routed(spark, path: str, route: str = "route", line: str = "line",
+                line_sep: str = "\n") -> DataFrame:
+    """``(route, line)`` read back from ``write_routed`` output (empty output included)."""
+    back = spark.read.option("lineSep", line_sep).text(path)
+    if route not in back.columns:  # nothing was routed, so no route folder exists
+        back = back.withColumn(route, F.lit(None).cast("string"))
+    return back.select(F.col(route).cast("string").alias(route), F.col("value").alias(line))

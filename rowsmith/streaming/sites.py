@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.quality import classify
 from rowsmith.sinks.audit import AuditTarget, append_audit
-from rowsmith.sinks.layout import write_routed
+from rowsmith.sinks.layout import read_routed, write_routed
 from rowsmith.streaming.exactly_once import batch_folder, run_until_caught_up
 
 
@@ -46,5 +46,4 @@ def clean_route_audit_stream(stream: DataFrame, checkpoint: str, output: str,
 
 def routed_lines(spark: SparkSession, output: str) -> DataFrame:
     """``(route, line)`` over every batch written so far."""
-    back = spark.read.option("lineSep", "\r\n").text(output)
-    return back.select(F.col("route").cast("string"), F.col("value").alias("line"))
+    return read_routed(spark, output, line_sep="\r\n")

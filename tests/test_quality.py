@@ -67,3 +67,12 @@ def test_failed_job_appends_no_audit_row(spark, tmp_path):
         clean_route_audit(spark, str(tmp_path / "missing"), str(tmp_path / "out"), audit)
     audit.ensure(spark)
     assert audit.read(spark).count() == 0
+
+
+def test_job_with_only_dirty_records(spark, tmp_path):
+    src = tmp_path / "in"
+    spark.createDataFrame([("only\tthree\tfields",), ("",)], "value string").write.text(str(src))
+    audit = AuditTarget("test_site_audit_dirty", location=str(tmp_path / "audit"))
+    rows = clean_route_audit(spark, str(src), str(tmp_path / "out"), audit).collect()
+    assert rows == []
+    assert [(r.all_count, r.dirty_count) for r in audit.read(spark).collect()] == [(2, 2)]
