@@ -15,7 +15,7 @@ from rowsmith.operators.ranking import (
     positions_of_written_runs, sort_within_groups, top_n, top_n_per_group,
 )
 from rowsmith.plans.scratch import new_run_folder
-from rowsmith.sinks.layout import write_fanout, write_sorted_runs
+from rowsmith.sinks.layout import ensure_column, write_fanout, write_sorted_runs
 from rowsmith.sources.tables import read_table
 
 FANOUT_NAMES = ["l1", "l2", "l3"]
@@ -121,7 +121,7 @@ def fanout_ids_job(spark: SparkSession, purchases: DataFrame, output_path: str,
     """Write the distinct shop ids to each named output in one committed write."""
     ids = purchases.select("id").distinct()
     write_fanout(ids, output_path, list(names))
-    back = spark.read.text(output_path)
+    back = ensure_column(spark.read.text(output_path), "output", "string")
     return back.select(F.col("output").cast("string"), F.col("value").cast("long").alias("id"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.ranking import top_n
 from rowsmith.operators.tokens import heavy_tokens, tokenize, word_count
 from rowsmith.plans.scratch import ensure_checkpoint_dir, new_run_folder
-from rowsmith.sinks.layout import write_by_key_list
+from rowsmith.sinks.layout import ensure_column, write_by_key_list
 from rowsmith.sinks.text import delimited_line, refuse_overlap, write_delimited
 from rowsmith.sources.tables import read_table, table_path
 from rowsmith.sources.text import read_delimited, read_lines
@@ -93,7 +93,7 @@ def count_words_by_vocabulary_job(
     counts = word_count(read_lines(spark, input_path, fmt=input_format), sep=sep)
     lines = counts.select("word", delimited_line(["word", "n"]).alias("value"))
     write_by_key_list(lines, output_path, "word", vocabulary, strict=strict)
-    back = spark.read.text(output_path)
+    back = ensure_column(spark.read.text(output_path), "bucket", "int")
     parsed = back.select(
         F.col("bucket").cast("int").alias("bucket"),
         F.substring_index("value", "\t", 1).alias("word"),

@@ -66,7 +66,13 @@ def write_by_key_list(df: DataFrame, path: str, key: str, keys: Sequence[str], l
 def read_routed(spark, path: str, route: str = "route", line: str = "line",
                 line_sep: str = "\n") -> DataFrame:
     """``(route, line)`` read back from ``write_routed`` output (empty output included)."""
-    back = spark.read.option("lineSep", line_sep).text(path)
-    if route not in back.columns:  # nothing was routed, so no route folder exists
-        back = back.withColumn(route, F.lit(None).cast("string"))
+    back = ensure_column(spark.read.option("lineSep", line_sep).text(path), route, "string")
     return back.select(F.col(route).cast("string").alias(route), F.col("value").alias(line))
+
+
+def ensure_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
+    """``df`` with partition column ``name``; an output with no rows has no such
+    folder, so the column is added as NULL of ``dtype``."""
+    if name in df.columns:
+        return df
+    return df.withColumn(name, F.lit(None).cast(dtype))

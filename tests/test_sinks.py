@@ -51,3 +51,16 @@ def test_delimited_files_are_sorted_and_counted(spark, tmp_path):
         lines = open(os.path.join(out, f), encoding="utf-8").read().splitlines()
         keys = [(w, int(n)) for w, n in (line.split("\t") for line in lines)]
         assert keys == sorted(keys)
+
+
+def test_empty_outputs_read_back_empty(spark, tmp_path):
+    from rowsmith.plans.purchases import fanout_ids_job
+    from rowsmith.plans.tokens import count_words_by_vocabulary_job
+
+    empty_in = tmp_path / "in"
+    spark.createDataFrame([], "value string").write.text(str(empty_in))
+    got = count_words_by_vocabulary_job(spark, str(empty_in), str(tmp_path / "v"), ["a"], strict=False)
+    assert got.collect() == [] and got.columns == ["bucket", "word", "n"]
+    none = spark.createDataFrame([], "id long, item string, price double")
+    fan = fanout_ids_job(spark, none, str(tmp_path / "f"))
+    assert fan.collect() == [] and fan.columns == ["output", "id"]
