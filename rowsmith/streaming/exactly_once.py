@@ -8,16 +8,18 @@ partition's mark; copies inside one micro-batch are dropped by key.
 
 Each micro-batch (``foreachBatch``) then
 
-1. reads the latest marks snapshot written by an earlier batch (one tiny row
+1. reads the newest marks snapshot written by an earlier batch (one tiny row
    per topic partition, broadcast),
 2. keeps the fresh messages and hands them to the job's handler, which writes
    its output under ``batch_id=<id>`` with overwrite,
-3. writes the updated snapshot (earlier marks merged with the batch's) under
-   ``batch_id=<id>`` with overwrite.
-
-A batch replayed after a failure rewrites exactly its own folders and ignores
-its own earlier marks, so outputs and marks stay exactly once across stops
-and restarts. Progress through the source is kept in the query checkpoint.
+3. writes the updated snapshot (earlier marks merged with the batch's, tagged
+   with the batch id) into slot ``batch_id % MARK_SLOTS`` with overwrite.
+
+Snapshots rotate through a fixed number of slots, so reading them costs the
+same after a million batches as after one. A batch replayed after a failure
+rewrites exactly its own folders and ignores its own earlier snapshot; a
+crash while writing a slot leaves the previous batch's slot intact. Progress
+through the source is kept in the query checkpoint.
 """
 
 from __future__ import annotations
@@ -32,17 +34,23 @@ from rowsmith.sources.topics import MESSAGE_ID
 
 Handler = Callable[[DataFrame, int], None]
 _BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
-_MARKS_SCHEMA = "topic STRING, partition INT, mark BIGINT"
+_MARKS_SCHEMA = "topic STRING, partition INT, mark BIGINT, batch BIGINT"
+MARK_SLOTS = 3
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
+def _slot_folder(marks_root: str, batch_id: int) -> str:
+    return f"{marks_root.rstrip('/')}/slot={int(batch_id) % MARK_SLOTS}"
+
+
 def seed_marks(spark: SparkSession, marks_root: str) -> None:
-    """Write an empty snapshot as batch -1 unless one exists, so marks can always be read."""
+    """Write empty snapshots into every slot that has none, so marks can always be read."""
     empty = spark.createDataFrame([], _MARKS_SCHEMA)
-    empty.write.mode("ignore").parquet(batch_folder(marks_root, -1))
+    for slot in range(MARK_SLOTS):
+        empty.write.mode("ignore").parquet(_slot_folder(marks_root, slot))
 
 
 def written_batches(spark: SparkSession, root: str) -> list[int]:
@@ -56,15 +64,19 @@ def written_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
-def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataFrame | None:
-    """Greatest processed offset per topic partition, as of the last batch before ``before_batch``.
+def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataFrame:
+    """``(topic, partition, mark)``: greatest processed offset per topic partition,
+    from the newest snapshot written before ``before_batch``.
 
-    Each snapshot is cumulative, so only the latest earlier one is read.
+    Snapshots are cumulative, so the newest earlier one holds every mark.
     """
-    earlier = [b for b in written_batches(spark, marks_root) if b < before_batch]
-    if not earlier:
-        return None
-    return spark.read.schema(_MARKS_SCHEMA).parquet(batch_folder(marks_root, earlier[-1]))
+    slots = spark.read.schema(_MARKS_SCHEMA).parquet(marks_root)
+    newest = slots.where(F.col("batch") < before_batch).agg(F.max("batch")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], _MARKS_SCHEMA).select("topic", "partition", "mark")
+    # only the newest slot is read; it is never the slot this batch overwrites
+    snapshot = spark.read.schema(_MARKS_SCHEMA).parquet(_slot_folder(marks_root, newest))
+    return snapshot.where(F.col("batch") == newest).select("topic", "partition", "mark")
 
 
 def fresh_messages(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
@@ -88,11 +100,13 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
         fresh = fresh_messages(batch, marks).persist()
         try:
             handler(fresh, batch_id)
-            new_marks = fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
-            if marks is not None:
-                new_marks = new_marks.unionByName(marks).groupBy("topic", "partition").agg(
-                    F.max("mark").alias("mark"))
-            new_marks.coalesce(1).write.mode("overwrite").parquet(batch_folder(marks_root, batch_id))
+            new_marks = (
+                fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
+                .unionByName(marks)
+                .groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
+                .withColumn("batch", F.lit(int(batch_id)).cast("long"))
+            )
+            new_marks.coalesce(1).write.mode("overwrite").parquet(_slot_folder(marks_root, batch_id))
         finally:
             fresh.unpersist()
 

@@ -210,3 +210,15 @@ def test_results_readable_before_any_message(spark, tmp_path):
     assert st.word_counts(spark, out).count() == 0
     st.deduplicate(read_topic_files(spark, str(landing)), str(tmp_path / "s2"), str(tmp_path / "o2"))
     assert st.deduplicated(spark, str(tmp_path / "o2")).count() == 0
+
+
+def test_dedup_holds_across_many_restarts(spark, tmp_path):
+    landing = str(tmp_path / "many")
+    state, out = str(tmp_path / "state"), str(tmp_path / "out")
+    msgs = [rec("tokens", 0, i, "d", f"w{i}", i) for i in range(7)]
+    for k in range(7):
+        drop = [msgs[k]] + [msgs[j] for j in (k - 1, k - 3) if j >= 0]  # new plus redeliveries
+        spark.createDataFrame(drop, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{landing}/d{k}")
+        st.count_words(read_topic_files(spark, landing + "/*"), state, out, compact_every=2)
+    got = {r.word: r.n for r in st.word_counts(spark, out).collect()}
+    assert got == {f"w{i}": 1 for i in range(7)}
