@@ -95,7 +95,8 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seed_marks(spark, marks_root)
+        if batch_id == 0:  # a fresh checkpoint starts at batch 0; later batches find the slots
+            seed_marks(spark, marks_root)
         marks = read_marks(spark, marks_root, batch_id)
         fresh = fresh_messages(batch, marks).persist()
         try:
