@@ -46,13 +46,6 @@ def _slot_folder(marks_root: str, batch_id: int) -> str:
     return f"{marks_root.rstrip('/')}/slot={int(batch_id) % MARK_SLOTS}"
 
 
-def seed_marks(spark: SparkSession, marks_root: str) -> None:
-    """Write empty snapshots into every slot that has none, so marks can always be read."""
-    empty = spark.createDataFrame([], _MARKS_SCHEMA)
-    for slot in range(MARK_SLOTS):
-        empty.write.mode("ignore").parquet(_slot_folder(marks_root, slot))
-
-
 def written_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
     try:
@@ -68,8 +61,12 @@ def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataF
     """``(topic, partition, mark)``: greatest processed offset per topic partition,
     from the newest snapshot written before ``before_batch``.
 
-    Snapshots are cumulative, so the newest earlier one holds every mark.
+    Snapshots are cumulative, so the newest earlier one holds every mark. Batch 0
+    of a fresh checkpoint has no earlier snapshot; every later batch finds at
+    least the slot batch 0 wrote.
     """
+    if before_batch <= 0:
+        return spark.createDataFrame([], _MARKS_SCHEMA).select("topic", "partition", "mark")
     slots = spark.read.schema(_MARKS_SCHEMA).parquet(marks_root)
     newest = slots.where(F.col("batch") < before_batch).agg(F.max("batch")).first()[0]
     if newest is None:
@@ -95,8 +92,6 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id == 0:  # a fresh checkpoint starts at batch 0; later batches find the slots
-            seed_marks(spark, marks_root)
         marks = read_marks(spark, marks_root, batch_id)
         fresh = fresh_messages(batch, marks).persist()
         try:
