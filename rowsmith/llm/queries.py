@@ -7,10 +7,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsmith.llm.chats import maximal_chats
+from rowsmith.llm.contamination import contained_items
+from rowsmith.llm.licences import licence_notices, notices
 from rowsmith.llm.near_duplicates import near_duplicate_groups
 from rowsmith.sources.tables import read_table
 
 
+def documents_with_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of it that they contain."""
+    return contained_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Group of near-identical texts of each document, and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, base, "documents"))
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licence_notices(read_table(spark, base, "documents"), notices(spark))
+
+
+def chat_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Training text of each conversation that no longer one repeats from its start."""
+    return maximal_chats(read_table(spark, base, "conversations"))
