@@ -245,3 +245,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .join(of_set, same, "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` whose document is the kept one of its group, with all their columns; a null doc_id stays."""
+    dropped = near_duplicate_groups(docs.where("doc_id is not null"), percent).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -1,18 +1,48 @@
 """Each text operator applied to whole tables: functions of ``(spark, base)``.
 
-``base`` is a folder of Parquet tables named ``<table>.parquet``.
+``base`` is a folder of Parquet tables named ``<table>.parquet``. Tokenizer files
+are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rowsmith.llm.chats import maximal_chats
 from rowsmith.llm.contamination import contained_items
+from rowsmith.llm.extraction import extract_main_text
+from rowsmith.llm.languages import LanguageModel, fit_languages, held_out, identify_languages
 from rowsmith.llm.licences import licence_notices, notices
 from rowsmith.llm.near_duplicates import near_duplicate_groups
+from rowsmith.llm.pieces import encode_texts
+from rowsmith.llm.surrogates import replace_entities
+from rowsmith.llm.token_counts import count_section_tokens
 from rowsmith.sources.tables import read_table
 
+#: Key of the surrogates where the environment variable SURROGATE_KEY gives none. Anyone who has it can test guesses.
+OPEN_KEY = "surrogates-without-secrecy"
+
+
+def tokenizer_file(name: str) -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def surrogate_key() -> bytes:
+    return os.environ.get("SURROGATE_KEY", OPEN_KEY).encode()
+
+
+def language_model(spark: SparkSession, base: str) -> LanguageModel:
+    """Fitted on the labelled documents that are not held out."""
+    return fit_languages(read_table(spark, base, "documents").where(~held_out(F.col("doc_id"))))
+
+
+def documents_without_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """All documents, with surrogates in place of the personal data in their texts."""
+    return replace_entities(read_table(spark, base, "documents"), surrogate_key())
+
 
 def documents_with_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain a benchmark item, with the share of it that they contain."""
@@ -29,6 +59,27 @@ def document_licences(spark: SparkSession, base: str) -> DataFrame:
     return licence_notices(read_table(spark, base, "documents"), notices(spark))
 
 
+def page_main_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(read_table(spark, base, "pages"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """SentencePiece ids of each document, and whether they decode to its text."""
+    return encode_texts(read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_section_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of each document and of each of its lines."""
+    return count_section_tokens(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
 def chat_texts(spark: SparkSession, base: str) -> DataFrame:
     """Training text of each conversation that no longer one repeats from its start."""
     return maximal_chats(read_table(spark, base, "conversations"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of each document, and whether the model could have learned from it."""
+    found = identify_languages(read_table(spark, base, "documents"), language_model(spark, base))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")

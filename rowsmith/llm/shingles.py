@@ -31,7 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first n + 1 powers of an odd base, modulo 2**64."""
     factors = np.full(n + 1, base, _U64)
     factors[0] = 1
     return np.cumprod(factors, dtype=_U64)
@@ -42,14 +43,14 @@ _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _WORD_FACTOR = mix(np.arange(1001, 1001 + WIDTH, dtype=_U64)) | _U64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_cached = (_powers(_BASE, BLOCK_BYTES), _powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES))
+_cached = (powers(_BASE, BLOCK_BYTES), powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES))
 
 
 def _word_hashes(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, and the position where it begins; ``starts``: where texts begin."""
     up, down = _cached
     if len(raw) >= len(up):
-        up, down = _powers(_BASE, len(raw)), _powers(pow(_BASE, -1, 1 << 64), len(raw))
+        up, down = powers(_BASE, len(raw)), powers(pow(_BASE, -1, 1 << 64), len(raw))
     word = ~_SPACE[raw]
     first = word.copy()
     first[1:] &= ~word[:-1]
