@@ -10,16 +10,13 @@ texts before it starts, and fails if one differs.
 from __future__ import annotations
 
 import os
-import re
 import struct
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
 from typing import TYPE_CHECKING
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -30,11 +27,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 PROBES = ("", " ", "Two  spaces, one\ttab\nand a line.", "déjà vu, Größe, ñandú", "日本語 \U0001f9ea <s> 0x0A", "aaaaaaaa 1234567890 ...")
-_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Texts are encoded in runs of about this many characters, which bounds the memory that token lists take.
-RUN_CHARS = 4_000_000
-#: Words whose ids an encoder keeps before it starts anew.
-KNOWN_WORDS = 500_000
+RUN_CHARS = 500_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -109,58 +103,9 @@ def tokenizer(model: bytes) -> Tokenizer:
     return built
 
 
-class Encoder:
-    """Encodes texts word by word, keeping the ids of the words that it has seen."""
-
-    def __init__(self, model: bytes):
-        from tokenizers import Tokenizer, normalizers
-
-        self.whole = tokenizer(model)
-        self.bare = Tokenizer.from_str(self.whole.to_str())
-        self.bare.normalizer = normalizers.Sequence([])
-        kinds = (NORMAL, USER_DEFINED)
-        # a piece that reaches from one word into the next would join them
-        self.apart = not any(MARK in piece.lstrip(MARK) for piece, _, kind in _pieces(model) if kind in kinds)
-        # behind a full stop at the start of a text, white space is decoded as it stands
-        self.anchor = self.whole.encode(".", add_special_tokens=False).ids
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.ids, self.begin, self.size, self.restored = array("i"), array("q"), array("q"), array("b")
-
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        found = [e.ids for e in self.bare.encode_batch_fast(words, add_special_tokens=False)]
-        back = self.whole.decode_batch([self.anchor + ids for ids in found], skip_special_tokens=False)
-        for word, ids, text in zip(words, found, back, strict=True):
-            self.begin.append(len(self.ids))
-            self.size.append(len(ids))
-            self.ids.extend(ids)
-            self.restored.append(text == "." + word.replace(MARK, " "))
-
-    def encode(self, texts: Sequence[str]) -> tuple[pa.ListArray, list[bool]]:
-        """Token ids of each text, and whether decoding them gives the text back."""
-        if len(self.words) > KNOWN_WORDS:
-            self.forget()
-        words, known = self.words, len(self.words)
-        plain = [self.whole.normalizer.normalize_str(t) if t else "" for t in texts]
-        parts = [_WORD.findall(t) if self.apart else [t] for t in plain]
-        at = np.fromiter((words.setdefault(w, len(words)) for ws in parts for w in ws), np.int64)
-        self._learn(list(islice(words, known, None)))
-        begin, n = np.array(self.begin, np.int64)[at], np.array(self.size, np.int64)[at]
-        before = np.concatenate([[0], np.cumsum(n)])
-        ids = np.array(self.ids, np.int32)[np.repeat(begin - before[:-1], n) + np.arange(before[-1])]
-        ends = np.concatenate([[0], np.cumsum([len(ws) for ws in parts], dtype=np.int64)])
-        lost = np.concatenate([[0], np.cumsum(np.array(self.restored, np.int64)[at] == 0)])[ends]
-        same = [not gone and p.replace(MARK, " ") in (t, " " + t) for gone, p, t in zip(np.diff(lost), plain, texts, strict=True)]
-        return pa.ListArray.from_arrays(pa.array(before[ends], pa.int32()), pa.array(ids)), same
-
-
-@lru_cache(maxsize=2)
-def encoder(model: bytes) -> Encoder:
-    return Encoder(model)
+def encode(model: bytes, texts: Sequence[str]) -> list[list[int]]:
+    """Token ids of each text."""
+    return [e.ids for e in tokenizer(model).encode_batch_fast(list(texts), add_special_tokens=False)]
 
 
 def decode(model: bytes, ids: Sequence[Sequence[int]]) -> list[str]:
@@ -172,7 +117,7 @@ def differences(model: bytes, texts: Sequence[str]) -> list[str]:
     import sentencepiece
 
     reference = sentencepiece.SentencePieceProcessor(model_proto=model)
-    ids = encoder(model).encode(texts)[0].to_pylist()
+    ids = encode(model, texts)
     return [t for t, a, b in zip(texts, ids, reference.encode(list(texts)), strict=True) if a != b]
 
 
@@ -184,16 +129,15 @@ def _ready(model: bytes) -> None:
         raise ValueError(f"the rebuilt tokenizer encodes {wrong} differently from sentencepiece")
 
 
-def _runs(texts: list[str | None]) -> Iterator[list[str]]:
-    run, chars = [], 0
-    for text in texts:
-        run.append(text or "")
-        chars += len(run[-1])
-        if chars >= RUN_CHARS:
-            yield run
-            run, chars = [], 0
-    if run:
-        yield run
+def _runs(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts in runs of bounded size, each with the row that it starts at."""
+    start, chars = 0, 0
+    size = pc.fill_null(pc.binary_length(column), 0).to_pylist()
+    for i, n in enumerate([*size, RUN_CHARS]):
+        if i > start and chars + n > RUN_CHARS or i == len(size) > start:
+            yield start, [t or "" for t in column.slice(start, i - start).to_pylist()]
+            start, chars = i, 0
+        chars += n
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -207,14 +151,13 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _ready(model)
         for batch in batches:
-            at = 0
-            for texts in _runs(batch.column("text").to_pylist()):
-                ids, same = encoder(model).encode(texts)
+            for at, texts in _runs(batch.column("text")):
+                ids = encode(model, texts)
+                same = [a == b for a, b in zip(decode(model, ids), texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(texts)), ids.value_lengths().cast(pa.int64()), ids, pa.array(same)],
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(same)],
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
-                at += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encoded, "doc_id long, n_tokens long, ids array<int>, decoded boolean"
