@@ -35,11 +35,6 @@ def word_count(df: DataFrame, column: str = "value", sep: str = "\t") -> DataFra
     return tokenize(df, column, sep).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_tokens(tokens: DataFrame, word: str = "word") -> DataFrame:
-    """``(word, n)`` over an already tokenized frame."""
-    return tokens.groupBy(F.col(word).alias("word")).agg(F.count(F.lit(1)).alias("n"))
-
-
 def vocabulary_buckets(
     counts: DataFrame, vocabulary: Sequence[str], strict: bool = True, word: str = "word"
 ) -> DataFrame:

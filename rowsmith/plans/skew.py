@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators import skew as ops
-from rowsmith.operators.tokens import tokenize
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.plans.tokens import WORD_COUNT_SCHEMA, WORD_COUNT_SQL
 from rowsmith.sinks.text import refuse_overlap, write_delimited, write_lines
@@ -26,7 +25,7 @@ def count_words_salted(spark: SparkSession, input_path: str, output_path: str, s
                      input_format: str = "text") -> DataFrame:
     """Two-stage token count written as ``word TAB n``; equals the plain count."""
     refuse_overlap(input_path, output_path)
-    tokens = tokenize(read_lines(spark, input_path, fmt=input_format), keep=["value"])
+    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
     write_delimited(ops.salted_count(tokens, salts), output_path, ["word", "n"])
     return read_delimited(spark, output_path, WORD_COUNT_SCHEMA)
 
@@ -35,7 +34,7 @@ def count_words_per_salt(spark: SparkSession, input_path: str, output_path: str,
                              salts: int = 10, input_format: str = "text") -> DataFrame:
     """First stage only: write ``word-salt TAB n`` and return ``(word, salt, salted_key, n)``."""
     refuse_overlap(input_path, output_path)
-    tokens = tokenize(read_lines(spark, input_path, fmt=input_format), keep=["value"])
+    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
     partial = ops.salted_partial_count(tokens, salts)
     write_delimited(partial, output_path, ["salted_key", "n"], sort_by=["salted_key"])
     back = read_delimited(spark, output_path, [("salted_key", "string"), ("n", "long")])
@@ -69,7 +68,7 @@ def scatter_tokens_to_files(spark: SparkSession, input_path: str, output_path: s
                        input_format: str = "text") -> DataFrame:
     """Distinct salted tokens written as ``num_files`` hash-partitioned, sorted files."""
     refuse_overlap(input_path, output_path)
-    tokens = tokenize(read_lines(spark, input_path, fmt=input_format), keep=["value"])
+    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
     scattered = ops.scatter_tokens(tokens, salts)
     write_lines(scattered, output_path, num_files=num_files, sort_by=["value"])
     return spark.read.text(output_path)

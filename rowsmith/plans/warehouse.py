@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.text import delimited_line
-from rowsmith.sources.catalog import declare_delimited_table, sql_text, write_delimited_table_data
+from rowsmith.sources.catalog import (
+    declare_delimited_table, sql_text, table_location, write_delimited_table_data,
+)
 from rowsmith.sources.jdbc import append_jdbc
 from rowsmith.sources.tables import read_table
 from rowsmith.sources.text import parse_delimited
@@ -61,10 +63,16 @@ def load_delimited(spark: SparkSession, lines: DataFrame, target: str, schema=tu
 
 
 def store_score_table(spark: SparkSession, scores: DataFrame, name: str, location: str) -> DataFrame:
-    """Write scores as space-separated text at ``location`` and declare ``name`` over it
-    if absent; returns the declared table read back."""
+    """Write scores as space-separated text and return them as read through table ``name``.
+
+    A missing table is declared over ``location``; one that exists keeps its
+    declaration, and its own folder gets the new rows.
+    """
+    if spark.catalog.tableExists(name):
+        location = table_location(spark, name)
     write_delimited_table_data(scores.select(*[c for c, _ in SCORE_SCHEMA]), location, sep=" ")
-    declare_delimited_table(spark, name, SCORE_SCHEMA, location, sep=" ")
+    if not declare_delimited_table(spark, name, SCORE_SCHEMA, location, sep=" "):
+        spark.catalog.refreshTable(name)
     return spark.table(name)
 
 

@@ -7,29 +7,26 @@ retried task never duplicates lines.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _local(path: str) -> str:
-    parsed = urlparse(path)
-    return os.path.normpath(parsed.path if parsed.scheme in ("", "file") else path)
+from rowsmith.sources.paths import qualified
 
 
 def refuse_overlap(source: str | Sequence[str], target: str) -> None:
     """Raise when ``target`` equals, contains or lies inside a source path.
 
-    Overwriting such a target would delete input before it is read.
+    Overwriting such a target would delete input before it is read. Paths are
+    compared as the session's file systems qualify them, so a path with and
+    without its scheme is one folder.
     """
-    sources = [source] if isinstance(source, str) else list(source)
-    t = _local(target)
-    for s in sources:
-        s_ = _local(s)
-        if t == s_ or t.startswith(s_ + os.sep) or s_.startswith(t + os.sep):
+    spark = SparkSession.active()
+    t = qualified(spark, target)
+    for s in [source] if isinstance(source, str) else source:
+        s_ = qualified(spark, s)
+        if t == s_ or t.startswith(s_ + "/") or s_.startswith(t + "/"):
             raise ValueError(f"target {target!r} overlaps source {s!r}")
 
 

@@ -56,3 +56,10 @@ def write_delimited_table_data(df: DataFrame, location: str, sep: str = " ") ->
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(location)
     )
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that the declared table ``name`` reads."""
+    check_table_name(name)
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"]

@@ -1,25 +1,23 @@
 """Exactly-once processing of redelivered topic messages.
 
-Within a topic partition offsets rise in arrival order, and a redelivered
-message is an identical copy of one already seen. So the state needed to drop
-redeliveries is one *high-water mark* per topic partition: the greatest offset
-already processed. A message is fresh when its offset is above its
-partition's mark; copies inside one micro-batch are dropped by key.
+A message is known by its topic, partition and offset. The offsets processed so
+far are kept as runs without gaps, so the record is exact, whatever order
+messages arrive in, and stays small: a partition read from its start is one run.
 
 Each micro-batch (``foreachBatch``) then
 
-1. reads the newest marks snapshot written by an earlier batch (one tiny row
-   per topic partition, broadcast),
-2. keeps the fresh messages and hands them to the job's handler, which writes
-   its output under ``batch_id=<id>`` with overwrite,
-3. writes the updated snapshot (earlier marks merged with the batch's, tagged
-   with the batch id) into slot ``batch_id % MARK_SLOTS`` with overwrite.
-
-Snapshots rotate through a fixed number of slots, so reading them costs the
-same after a million batches as after one. A batch replayed after a failure
-rewrites exactly its own folders and ignores its own earlier snapshot; a
-crash while writing a slot leaves the previous batch's slot intact. Progress
-through the source is kept in the query checkpoint.
+1. reads the newest record written by an earlier batch,
+2. drops the messages in it, before anything is shuffled, and hands one copy of
+   each other message to the job's handler, which writes its output under
+   ``batch_id=<id>`` with overwrite,
+3. writes the record with the batch's own offsets added into slot
+   ``batch_id % SLOTS`` with overwrite.
+
+Records rotate through a fixed number of slots, so reading them costs the same
+after a million batches as after one. A batch replayed after a failure rewrites
+exactly its own folders and ignores its own earlier record; a crash while
+writing a slot leaves the previous batch's slot intact. Progress through the
+source is kept in the query checkpoint.
 """
 
 from __future__ import annotations
@@ -27,84 +25,99 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsmith.sources.paths import exists
 from rowsmith.sources.topics import MESSAGE_ID
 
 Handler = Callable[[DataFrame, int], None]
 _BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
-_MARKS_SCHEMA = "topic STRING, partition INT, mark BIGINT, batch BIGINT"
-MARK_SLOTS = 3
+_RUNS_SCHEMA = "topic STRING, partition INT, first BIGINT, last BIGINT, batch BIGINT"
+SLOTS = 3
+#: Offsets of a partition that are compared with processed runs at a time.
+BLOCK = 100_000
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def _slot_folder(marks_root: str, batch_id: int) -> str:
-    return f"{marks_root.rstrip('/')}/slot={int(batch_id) % MARK_SLOTS}"
+def _slot_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/slot={int(batch_id) % SLOTS}"
 
 
 def written_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
-    try:
-        # a fixed-schema reader only lists the files; nothing is opened
-        files = spark.read.format("text").load(root).inputFiles()
-    except Exception:
+    if not exists(spark, root):
         return []
+    # a fixed-schema reader only lists the files; nothing is opened
+    files = spark.read.format("text").load(root).inputFiles()
     ids = {int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))}
     return sorted(ids)
 
 
-def read_marks(spark: SparkSession, marks_root: str, before_batch: int) -> DataFrame:
-    """``(topic, partition, mark)``: greatest processed offset per topic partition,
-    from the newest snapshot written before ``before_batch``.
-
-    Snapshots are cumulative, so the newest earlier one holds every mark. Batch 0
-    of a fresh checkpoint has no earlier snapshot; every later batch finds at
-    least the slot batch 0 wrote.
-    """
-    if before_batch <= 0:
-        return spark.createDataFrame([], _MARKS_SCHEMA).select("topic", "partition", "mark")
-    slots = spark.read.schema(_MARKS_SCHEMA).parquet(marks_root)
-    newest = slots.where(F.col("batch") < before_batch).agg(F.max("batch")).first()[0]
+def read_runs(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
+    """``(topic, partition, first, last)``: runs of processed offsets, from the newest
+    record written before ``before_batch``; None if there is none."""
+    if before_batch <= 0 or not exists(spark, root):
+        return None
+    newest = spark.read.schema(_RUNS_SCHEMA).parquet(root).where(F.col("batch") < before_batch).agg(F.max("batch")).first()[0]
     if newest is None:
-        return spark.createDataFrame([], _MARKS_SCHEMA).select("topic", "partition", "mark")
+        return None
     # only the newest slot is read; it is never the slot this batch overwrites
-    snapshot = spark.read.schema(_MARKS_SCHEMA).parquet(_slot_folder(marks_root, newest))
-    return snapshot.where(F.col("batch") == newest).select("topic", "partition", "mark")
+    runs = spark.read.schema(_RUNS_SCHEMA).parquet(_slot_folder(root, newest))
+    return runs.where(F.col("batch") == newest).drop("batch")
+
+
+def _block(offset: str) -> Column:
+    return F.floor(F.col(offset) / BLOCK)
+
+
+def merge_runs(runs: DataFrame, *within: str) -> DataFrame:
+    """Join runs (topic, partition, first, last) that overlap or touch, per partition and ``within``."""
+    by = Window.partitionBy("topic", "partition", *within).orderBy("first", "last")
+    reached = F.max("last").over(by.rowsBetween(Window.unboundedPreceding, -1))
+    starts = runs.withColumn("starts", F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1)))
+    return (
+        starts.withColumn("run", F.sum("starts").over(by))
+        .groupBy("topic", "partition", *within, "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select("topic", "partition", "first", "last")
+    )
 
 
-def fresh_messages(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Messages of ``batch`` not processed before: one per id, above the partition mark."""
-    distinct = batch.dropDuplicates(MESSAGE_ID)
-    if marks is None:
-        return distinct
-    # one row per topic partition: bounded by the number of partitions of the topics
-    joined = distinct.join(F.broadcast(marks), ["topic", "partition"], "left")
-    return joined.where(F.col("offset") > F.coalesce(F.col("mark"), F.lit(-1))).drop("mark")
+def fresh_messages(batch: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """One copy of each message of ``batch`` that lies in none of the processed ``runs``."""
+    if runs is None:
+        return batch.dropDuplicates(MESSAGE_ID)
+    touched = batch.select("topic", "partition", _block("offset").alias("block")).distinct()
+    # runs can be long; each is looked at in the blocks of this batch alone
+    held = touched.join(runs, ["topic", "partition"]).where(
+        (F.col("block") >= _block("first")) & (F.col("block") <= _block("last"))
+    )
+    held = held.select(*[F.col(c).alias(f"held_{c}") for c in ("topic", "partition", "block", "first", "last")])
+    seen = (
+        (F.col("topic") == F.col("held_topic"))
+        & (F.col("partition") == F.col("held_partition"))
+        & (_block("offset") == F.col("held_block"))
+        & F.col("offset").between(F.col("held_first"), F.col("held_last"))
+    )
+    return batch.join(held, seen, "left_anti").dropDuplicates(MESSAGE_ID)
 
 
 def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function applying ``handler`` to fresh messages only."""
-    marks_root = f"{state_root.rstrip('/')}/marks"
+    root = f"{state_root.rstrip('/')}/processed"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = read_marks(spark, marks_root, batch_id)
-        fresh = fresh_messages(batch, marks).persist()
-        try:
-            handler(fresh, batch_id)
-            new_marks = (
-                fresh.groupBy("topic", "partition").agg(F.max("offset").alias("mark"))
-                .unionByName(marks)
-                .groupBy("topic", "partition").agg(F.max("mark").alias("mark"))
-                .withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            )
-            new_marks.coalesce(1).write.mode("overwrite").parquet(_slot_folder(marks_root, batch_id))
-        finally:
-            fresh.unpersist()
+        runs = read_runs(batch.sparkSession, root, batch_id)
+        handler(fresh_messages(batch, runs), batch_id)
+        own = batch.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
+        own = merge_runs(own.withColumn("block", _block("first")), "block")
+        merged = merge_runs(own if runs is None else own.unionByName(runs))
+        merged = merged.withColumn("batch", F.lit(int(batch_id)).cast("long"))
+        merged.write.mode("overwrite").parquet(_slot_folder(root, batch_id))
 
     return on_batch
 

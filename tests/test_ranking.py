@@ -8,21 +8,21 @@ def _plan(df):
 
 
 def test_top_n_ties_cut_at_n(spark):
-    df = spark.createDataFrame([("a", 1), ("b", 3), ("c", 4), ("d", 5), ("e", 8), ("f", 8)], "item string, value int")
+    df = spark.createDataFrame([("k", 31), ("l", 7), ("m", 31), ("n", 12), ("o", 2)], "item string, value int")
     got = top_n(df, 3, [F.col("value").desc(), F.col("item")]).collect()
-    assert [(r.rank, r.item, r.value) for r in got] == [(1, "e", 8), (2, "f", 8), (3, "d", 5)]
+    assert [(r.rank, r.item, r.value) for r in got] == [(1, "k", 31), (2, "m", 31), (3, "n", 12)]
     assert "TakeOrderedAndProject" in _plan(top_n(df, 3, [F.col("value").desc(), F.col("item")]))
 
 
 def test_top_n_per_group_keeps_equal_prices(spark):
-    # made-up shops: id 1 has a tie across the cut, id 27 has fewer rows than n
+    # made-up shops: 1 has a tie across the cut, 5 a refund, 6 fewer rows than n
     rows = [(1, "x", 80.0), (1, "y", 60.0), (1, "z", 60.0), (1, "w", 50.0),
-            (11, "p", 10.0), (11, "q", 3.0), (11, "r", 1.0), (11, "s", 2.0), (27, "笔记本", 20999.0)]
+            (5, "lamp", 14.5), (5, "rug", -3.0), (5, "vase", 22.25), (6, "kettle", 35.9)]
     df = spark.createDataFrame(rows, "id long, item string, price double")
     ranked = top_n_per_group(df, ["id"], 2, [F.col("price").desc(), F.col("item")])
     got = sorted((r.id, r.rank, r.price, r.item) for r in ranked.collect())
-    assert got == [(1, 1, 80.0, "x"), (1, 2, 60.0, "y"), (11, 1, 10.0, "p"), (11, 2, 3.0, "q"),
-                   (27, 1, 20999.0, "笔记本")]
+    assert got == [(1, 1, 80.0, "x"), (1, 2, 60.0, "y"), (5, 1, 22.25, "vase"), (5, 2, 14.5, "lamp"),
+                   (6, 1, 35.9, "kettle")]
     assert "WindowGroupLimit" in _plan(ranked)
 
 

@@ -8,14 +8,13 @@ from tests.oracle import assert_same_rows
 
 SCHEMA = "class_id int, name string, age int, sex string, subject string, score int"
 
-# six made-up students by three subjects: (name, class, age, sex, chinese, math, english)
+# made-up students by three subjects: (name, class, age, sex, chinese, math, english)
 BASE = [
-    ("A", 12, 25, "男", 50, 60, 70),
-    ("B", 12, 20, "男", 50, 50, 50),
-    ("C", 12, 19, "女", 70, 70, 70),
-    ("D", 13, 25, "男", 60, 60, 70),
-    ("E", 13, 20, "男", 50, 60, 50),
-    ("F", 13, 19, "女", 70, 80, 70),
+    ("Noor", 12, 18, "女", 41, 77, 58),
+    ("Piet", 12, 21, "男", 64, 35, 92),
+    ("Quan", 13, 20, "男", 88, 81, 16),
+    ("Rosa", 13, 22, "女", 73, 69, 95),
+    ("Sami", 9, 19, "男", 52, 74, 47),
 ]
 
 
@@ -38,22 +37,22 @@ def test_mean_half_up_is_exact(spark):
 
 def test_fixed_reports(spark, scores_dir):
     counts = {r.criterion: r.n for r in P.score_row_counts(spark, scores_dir).collect()}
-    assert counts == {"age_under_20": 6, "age_20": 6, "age_over_20": 6, "male": 12,
-                      "female": 6, "class_12": 9, "class_13": 9}
+    assert counts == {"age_under_20": 6, "age_20": 3, "age_over_20": 6, "male": 9,
+                      "female": 6, "class_12": 6, "class_13": 6}
     subj = {r.subject: r.mean_score for r in P.subject_mean_scores(spark, scores_dir).collect()}
-    assert subj == {"chinese": 58.33, "math": 63.33, "english": 63.33}
+    assert subj == {"chinese": 63.6, "math": 67.2, "english": 61.6}
     stud = {r.name: r.mean_score for r in P.student_mean_scores(spark, scores_dir).collect()}
-    assert stud == {"A": 60.0, "B": 50.0, "C": 70.0, "D": 63.33, "E": 53.33, "F": 73.33}
+    assert stud == {"Noor": 58.67, "Piet": 63.67, "Quan": 61.67, "Rosa": 79.0, "Sami": 57.67}
     cls = {(r.class_id, r.sex): r.mean_score for r in P.class_sex_mean_scores(spark, scores_dir).collect()}
-    assert cls == {(12, "男"): 55.0, (12, "女"): 70.0, (13, "男"): 58.33, (13, "女"): 73.33}
+    assert cls == {(12, "女"): 58.67, (12, "男"): 63.67, (13, "男"): 61.67, (13, "女"): 79.0, (9, "男"): 57.67}
     rng = {(r.class_id, r.subject): (r.min_score, r.max_score)
            for r in P.class_subject_score_range(spark, scores_dir).collect()}
-    assert rng[(12, "chinese")][0] == 50 and rng[(13, "math")][1] == 80
+    assert rng[(12, "chinese")] == (41, 64) and rng[(13, "english")] == (16, 95)
     high = P.class12_female_high_totals(spark, scores_dir).collect()
-    assert [(r.name, r.total, r.n_qualified) for r in high] == [("C", 210, 1)]
+    assert [(r.name, r.total, r.n_qualified) for r in high] == [("Noor", 176, 1)]
     vetoed = sorted(P.senior_high_totals_math_veto(spark, scores_dir).collect())
     assert [(r.name, r.total, r.n_qualified, r.avg_total) for r in vetoed] == [
-        ("C", 210, 2, 215.0), ("F", 220, 2, 215.0)]
+        ("Quan", 185, 2, 179.0), ("Sami", 173, 2, 179.0)]
 
 
 def test_odd_rows(spark):

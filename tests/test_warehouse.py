@@ -37,6 +37,7 @@ def test_score_table_round_trip_and_declared_once(spark, tmp_path):
     df = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in SCORE_SCHEMA))
     first = store_score_table(spark, df, "scores_text_test", str(tmp_path / "t1"))
     assert sorted(map(tuple, first.collect()), key=repr) == sorted(rows, key=repr)
-    store_score_table(spark, df.limit(1), "scores_text_test", str(tmp_path / "t2"))
+    again = store_score_table(spark, df.where("class_id = 13"), "scores_text_test", str(tmp_path / "t2"))
+    assert again.count() == 2 and spark.table("scores_text_test").count() == 2
     location = spark.sql("DESCRIBE TABLE EXTENDED scores_text_test").where("col_name = 'Location'").first()
     assert str(tmp_path / "t1") in location.data_type
