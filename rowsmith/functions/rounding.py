@@ -21,12 +21,15 @@ def floor_div(a: Column, b: Column) -> Column:
     return (exact_multiple / b.cast("decimal(38,0)")).cast("long")
 
 
-def mean_half_up(total: Column, count: Column, places: int = 2) -> Column:
-    """Mean ``total / count`` rounded half-up to ``places`` decimals, as DOUBLE.
+def scaled_mean(total: Column, count: Column, places: int = 2) -> Column:
+    """Mean ``total / count`` in units of ``10^-places``, rounded half-up, as BIGINT.
 
     ``total`` and ``count`` are integer columns; a zero or NULL count gives NULL.
     """
-    scale = 10**places
-    a = F.lit(2 * scale) * total.cast("long") + count.cast("long")
-    b = F.lit(2) * count.cast("long")
-    return F.when(count > 0, floor_div(a, b) / F.lit(float(scale)))
+    a = F.lit(2 * 10**places) * total.cast("long") + count.cast("long")
+    return F.when(count > 0, floor_div(a, F.lit(2) * count.cast("long")))
+
+
+def mean_half_up(total: Column, count: Column, places: int = 2) -> Column:
+    """Mean ``total / count`` rounded half-up to ``places`` decimals, as DOUBLE (NULL without a count)."""
+    return scaled_mean(total, count, places) / F.lit(float(10**places))

@@ -64,6 +64,37 @@ def request_time(line: Column | str) -> Column:
     return F.to_timestamp(text, REQUEST_TIME_FORMAT)
 
 
+#: client, two fields, time, method, path, status, size and, where present, referer and agent with their quotes
+_REQUEST = (
+    r'^(\S*) \S+ \S+ \[([^\]\n]+)\] "(\S+) ([^"\n]*) [^" \n]+" (\d+) (\d+)( "([^"\n]*)" "([^\n]*)")?$'
+)
+
+
+def request_fields(line: Column | str) -> Column:
+    """A request as a struct, or NULL for a line of another form.
+
+    Fields: ip, time, method, path, status, bytes, referer and agent. The
+    pattern is matched once per line, into fields separated by line feeds.
+    """
+    c = _c(line)
+    parts = F.split(F.regexp_replace(c, _REQUEST, "$1\n$2\n$3\n$4\n$5\n$6\n$7\n$8\n$9"), "\n", -1)
+
+    def typed(p: Column) -> Column:
+        with_agent = p[6] != ""
+        time = F.try_to_timestamp(p[1], F.lit(REQUEST_TIME_FORMAT))
+        status, size = p[4].try_cast("int"), p[5].try_cast("long")
+        fields = F.struct(
+            p[0].alias("ip"), time.alias("time"), p[2].alias("method"), p[3].alias("path"),
+            status.alias("status"), size.alias("bytes"),
+            F.when(with_agent, p[7]).alias("referer"), F.when(with_agent, p[8]).alias("agent"),
+        )
+        return F.when((F.size(p) == 9) & time.isNotNull() & status.isNotNull() & size.isNotNull(), fields)
+
+    # a line feed inside the line would pass for a separator
+    whole = F.array(F.when(~F.contains(c, F.lit("\n")), parts).otherwise(F.array(F.lit(""))))
+    return F.get(F.transform(whole, lambda p: F.when(F.size(p) == 9, typed(p))), F.lit(0))
+
+
 def utc_hour(ts: Column) -> Column:
     """``ts`` truncated to its UTC clock hour, independent of the session time zone."""
     seconds = F.unix_seconds(ts)

@@ -9,12 +9,12 @@ explicit two-stage shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.salting import occurrence_salt
 from rowsmith.functions.weblog import (
-    client_of, request_time, transfer_fields, utc_day, utc_hour,
+    client_of, request_fields, request_time, transfer_fields, utc_day, utc_hour,
 )
 
 
@@ -113,3 +113,56 @@ def daily_traffic(lines: DataFrame, column: str = "value") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
         .withColumn("total", F.col("up") + F.col("down"))
     )
+
+
+def error_shares_by_hour(lines: DataFrame, column: str = "value") -> DataFrame:
+    """``(hour, requests, client_error_share, server_error_share)`` by the UTC hour of request.
+
+    Shares are the parts of the requests with a 4xx and a 5xx status, from 0 to 1.
+    """
+    status, _ = transfer_fields(column)
+    staged = lines.select(utc_hour(request_time(column)).alias("hour"), status.alias("status"))
+    requests = F.count(F.lit(1))
+    return staged.groupBy("hour").agg(
+        requests.alias("requests"),
+        (F.count_if(F.col("status").between(400, 499)) / requests).alias("client_error_share"),
+        (F.count_if(F.col("status").between(500, 599)) / requests).alias("server_error_share"),
+    )
+
+
+def client_visits(lines: DataFrame, gap_seconds: int = 1800, column: str = "value") -> DataFrame:
+    """``(ip, visit_start, visit_end, requests, bytes)``: requests at most ``gap_seconds`` apart.
+
+    Two requests of a client in the same slot of ``gap_seconds`` always belong to
+    one visit, so each slot is aggregated first. The window that joins slots into
+    visits thus sees one row per client and slot, however busy the client is.
+    """
+    _, size = transfer_fields(column)
+    time = request_time(column)
+    slots = (
+        lines.select(client_of(column).alias("ip"), time.alias("time"), size.alias("size"))
+        .groupBy("ip", F.floor(F.unix_seconds("time") / gap_seconds).alias("slot"))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"),
+             F.count(F.lit(1)).alias("requests"), F.sum("size").alias("bytes"))
+    )
+    by_time = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    starts = slots.withColumn("starts", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
+    return (
+        starts.withColumn("visit", F.sum("starts").over(by_time))
+        .groupBy("ip", "visit")
+        .agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"),
+             F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+        .drop("visit")
+    )
+
+
+def parse_requests(lines: DataFrame, column: str = "value", file_col: str = "log_file") -> DataFrame:
+    """Distinct lines per log file as ``(log_file, line, line_id, request, day)``.
+
+    ``request`` is NULL for lines that are no requests; ``line_id`` is a 128-bit
+    hash of the line.
+    """
+    once = lines.select(F.col(file_col).alias("log_file"), F.col(column).alias("line")).distinct()
+    parsed = once.select("log_file", "line", F.md5("line").alias("line_id"), request_fields("line").alias("request"))
+    return parsed.withColumn("day", utc_day(F.col("request.time")))

@@ -61,39 +61,44 @@ def sort_within_groups(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("_tie", _row_tiebreak()).orderBy(*order, "_tie").drop("_tie")
 
 
+def _sorted_runs(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in ``order``, with ``_part`` and ``_row``: the partition and the 0-based row in it.
+
+    The sorted rows are checkpointed (to the session's checkpoint folder), so
+    that all later steps see the same partitions.
+    """
+    sorted_rows = sort_within_groups(df, order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    row = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return sorted_rows.select(F.shiftright("_id", _LOCAL_BITS).alias("_part"), row.alias("_row"), *df.columns)
+
+
+def _before(runs: DataFrame, **totals: Column) -> DataFrame:
+    """Per ``_part``, the ``totals`` of all earlier partitions: one row per partition, whatever the data."""
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = runs.groupBy("_part").agg(*[t.alias(name) for name, t in totals.items()])
+    return sums.select("_part", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals])
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], pos: str = "pos") -> DataFrame:
     """Every row of ``df`` with ``pos``, its 1-based position in ``order``.
 
-    The sorted rows are checkpointed (to the session's checkpoint folder) so
-    that counting and numbering see the same partitions; the returned frame
-    keeps the sorted partitioning, so writing it yields files that each hold a
-    contiguous, sorted run of the order. Equal rows take consecutive positions.
+    The returned frame keeps the sorted partitioning, so writing it yields files
+    that each hold a contiguous, sorted run of the order. Equal rows take
+    consecutive positions.
     """
-    tagged = (
-        sort_within_groups(df, order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
-    local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    # one row per partition: bounded by the number of partitions, never by the data
-    starts = (
-        tagged.groupBy(part.alias("_part"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn(
-            "_start",
-            F.coalesce(
-                F.sum("_rows").over(
-                    Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_part", "_start")
-    )
-    numbered = tagged.withColumn("_part", part).join(F.broadcast(starts), "_part")
-    return numbered.select(
-        (F.col("_start") + local + 1).alias(pos), *df.columns
+    runs = _sorted_runs(df, order)
+    numbered = runs.join(F.broadcast(_before(runs, _start=F.count(F.lit(1)))), "_part")
+    return numbered.select((F.col("_start") + F.col("_row") + 1).alias(pos), *df.columns)
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], value: str, pos: str = "rank",
+                   total: str = "running_total") -> DataFrame:
+    """Every row of ``df`` with its position in ``order`` and the sum of ``value`` up to it."""
+    runs = _sorted_runs(df, order)
+    before = _before(runs, _start=F.count(F.lit(1)), _sum=F.sum(value))
+    so_far = F.sum(value).over(Window.partitionBy("_part").orderBy("_row"))
+    return runs.withColumn("_so_far", so_far).join(F.broadcast(before), "_part").select(
+        (F.col("_start") + F.col("_row") + 1).alias(pos), *df.columns, (F.col("_sum") + F.col("_so_far")).alias(total)
     )
 
 

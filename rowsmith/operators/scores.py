@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.functions.rounding import mean_half_up
+from rowsmith.functions.rounding import mean_half_up, scaled_mean
 from rowsmith.operators.ranking import top_n_per_group
 
 MALE = "男"
@@ -118,3 +118,25 @@ def approx_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Mappin
     pct = F.percentile_approx(value, list(probs.values()), accuracy)
     staged = rows.groupBy(*by).agg(pct.alias("_p"))
     return staged.select(*by, *[F.col("_p")[i].alias(name) for i, name in enumerate(probs)])
+
+
+def report_cards(df: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """``(class_id, name, <subjects...>, total, class_rank)``: one row per student and class.
+
+    Each subject has the mean score, rounded half-up to two decimals, or NULL.
+    ``total`` sums the rounded means and ``class_rank`` is shared by equal totals.
+    Other subjects and NULL scores are ignored. Ranks come from the number of
+    students per total, so no task holds all students of a class.
+    """
+    student = ["class_id", "name"]
+    rows = df.where(F.col("subject").isin(*subjects) & F.col("score").isNotNull())
+    scores = {s: F.when(F.col("subject") == s, F.col("score")) for s in subjects}
+    cents = rows.groupBy(*student).agg(*[scaled_mean(F.sum(v), F.count(v)).alias(s) for s, v in scores.items()])
+    cents = cents.withColumn("total", sum((F.coalesce(s, F.lit(0)) for s in subjects), F.lit(0)))
+    better = Window.partitionBy("class_id").orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = cents.groupBy("class_id", "total").count().select(
+        "class_id", "total", (F.coalesce(F.sum("count").over(better), F.lit(0)) + 1).cast("int").alias("class_rank")
+    )
+    return cents.join(ranks, ["class_id", "total"]).select(
+        *student, *[(F.col(c) / 100).alias(c) for c in (*subjects, "total")], "class_rank"
+    )

@@ -9,13 +9,11 @@ per occurrence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rowsmith.functions.text import split_fields
 from rowsmith.functions.lookup import list_position
@@ -47,80 +45,19 @@ def vocabulary_buckets(
     return counts.withColumn("bucket", list_position(word, vocabulary, strict))
 
 
-# --- heavy hitters --------------------------------------------------------------
+def heavy_tokens(tokens: DataFrame, phi: float, word: str = "word") -> DataFrame:
+    """``(word, n_est)`` for every token with count >= ``phi * T`` in one bounded pass (T: all tokens).
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
-     T.StructField("is_total", T.BooleanType())]
-)
-
-
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches of weighted tokens ``(word, n)``.
-
-    Keeps at most ``capacity`` counters; every token's counter undercounts its
-    true count in the task by at most ``task_tokens / (capacity + 1)``. Memory is
-    bounded by ``capacity`` plus one batch, whatever the number of distinct
-    tokens. Emits the counters and one row with the task's token total.
+    A frequent-items sketch of fixed size is aggregated together with T. Its
+    estimates exceed the counts by ``phi / 4 * T`` at most and never fall below
+    them, so no token with a count below ``phi * T / 2`` is reported.
     """
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            total += int(batch["n"].sum())
-            weights = batch.groupby("word", sort=False)["n"].sum()
-            counters = counters.add(weights, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = np.partition(counters.to_numpy(), len(counters) - capacity - 1)[
-                    len(counters) - capacity - 1
-                ]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame(
-            {"word": counters.index.astype(object), "n": counters.to_numpy(dtype="int64"),
-             "is_total": False}
-        )
-        yield pd.DataFrame({"word": [None], "n": [total], "is_total": [True]})
-
-    return summarize
-
-
-def heavy_tokens(tokens: DataFrame, phi: float, error: float | None = None, word: str = "word") -> DataFrame:
-    """``(word, n_est)`` for every token with count >= ``phi * T`` in one bounded pass.
-
-    Each task keeps a Misra-Gries summary of ``ceil(1/error) - 1`` counters
-    (``error`` defaults to ``phi / 4``); summaries of all tasks are added up by
-    an ordinary aggregation, which keeps the guarantee
-    ``n - error * T <= n_est <= n`` (T = number of tokens). Reporting every
-    token with ``n_est >= (phi - error) * T`` therefore finds all tokens with
-    ``n >= phi * T`` and none with ``n < (phi - 2 * error) * T``.
-
-    Tokens are first counted per (token, task) inside the JVM (partial
-    aggregation before the shuffle), so the sketch reads distinct pairs, not
-    every occurrence. The summaries are checkpointed so that the one pass over
-    the tokens is shared by the total and the final filter.
-    """
-    if not 0 < phi < 1:
-        raise ValueError("phi must lie in (0, 1)")
-    err = error if error is not None else phi / 4
-    if not 0 < err < phi / 2:
-        raise ValueError("error must lie in (0, phi / 2)")
-    capacity = int(np.ceil(1.0 / err)) - 1
-    per_task = tokens.groupBy(
-        F.col(word).alias("word"), F.spark_partition_id().alias("_task")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    summaries = (
-        per_task.select("word", "n")
-        .mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-        .groupBy("word", "is_total")
-        .agg(F.sum("n").alias("n"))
-        .checkpoint(eager=True)
-    )
-    total = summaries.where(F.col("is_total")).agg(F.sum("n")).scalar()
-    threshold = (F.lit(phi - err) * total)
-    return summaries.where(~F.col("is_total") & (F.col("n") >= threshold) & (F.col("n") > 0)).select(
-        "word", F.col("n").alias("n_est")
+    if not 1e-4 <= phi < 1:
+        raise ValueError("phi must lie between 0.0001 and 1")
+    reported = math.ceil(2 / phi)  # more tokens than can reach the threshold
+    tracked = max(reported, math.ceil(14 / phi))  # the sketch's error is below 3.5 / tracked
+    top = F.expr(f"approx_top_k(`{word}`, {reported}, {tracked})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * phi).select(
+        F.col("item").alias("word"), F.col("count").alias("n_est")
     )

@@ -14,11 +14,6 @@ from rowsmith.sources.topics import MESSAGE_ID
 DEFAULT_CHUNK = 1 << 20
 
 
-def distinct_messages(records: DataFrame) -> DataFrame:
-    """One row per message; copies are identical, so any copy represents it."""
-    return records.dropDuplicates(MESSAGE_ID)
-
-
 def offset_ranges(records: DataFrame) -> DataFrame:
     """``(topic, partition, min_offset, max_offset, messages, deliveries, null_keys)``."""
     per_message = records.groupBy(*MESSAGE_ID).agg(
@@ -77,3 +72,20 @@ def late_messages(records: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         F.count_if("_late").alias("late"),
         F.coalesce(F.max("_lateness"), F.lit(0)).cast("long").alias("max_lateness_s"),
     )
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """``(consumer_group, topic, partition, last_offset, next_offset, lag)`` from each group's last commit.
+
+    The last commit is the one with the greatest ``commit_id``. ``lag`` is the number
+    of offsets from ``next_offset`` to the last message; it is negative for a commit beyond
+    that message and NULL where the partition has none.
+    """
+    last = records.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
+    committed = commits.groupBy("consumer_group", "topic", "partition").agg(
+        F.max_by("next_offset", "commit_id").alias("next_offset")
+    )
+    return committed.join(last, ["topic", "partition"], "left").select(
+        "consumer_group", "topic", "partition", "last_offset", "next_offset",
+        (F.col("last_offset") + 1 - F.col("next_offset")).alias("lag"),
+    )

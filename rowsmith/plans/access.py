@@ -9,6 +9,7 @@ from rowsmith.operators import access as ops
 from rowsmith.operators.ranking import top_n
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.text import refuse_overlap, write_delimited
+from rowsmith.sources.paths import exists
 from rowsmith.sources.tables import read_table, table_path
 from rowsmith.sources.text import read_delimited, read_lines
 
@@ -141,3 +142,85 @@ FROM p GROUP BY day, ip
 def daily_client_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Lines and transfer totals per UTC day of request and client."""
     return ops.daily_traffic(_lines(spark, base).select("value"))
+
+
+ACCESS_STATUS_SHARE_BY_HOUR_SQL = f"""
+WITH p AS (
+  SELECT date_trunc('hour', strptime(regexp_extract(value, '\\[([^\\]]+)\\]', 1), '%d/%b/%Y:%H:%M:%S %z')) AS hour, up
+  FROM ({PARSE_ACCESS_LOG_SQL.replace('SELECT log_file, ip,', 'SELECT log_file, value, ip,')})
+)
+SELECT hour, count(*) AS requests, count(*) FILTER (WHERE up BETWEEN 400 AND 499) / count(*) AS client_error_share,
+       count(*) FILTER (WHERE up BETWEEN 500 AND 599) / count(*) AS server_error_share
+FROM p GROUP BY hour
+"""
+
+CLIENT_VISITS_SQL = f"""
+WITH p AS (
+  SELECT strptime(regexp_extract(value, '\\[([^\\]]+)\\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS time, *
+  FROM ({PARSE_ACCESS_LOG_SQL.replace('SELECT log_file, ip,', 'SELECT log_file, value, ip,')})
+), s AS (
+  SELECT *, coalesce(time - lag(time) OVER (PARTITION BY ip ORDER BY time) > INTERVAL 30 MINUTE, true) AS starts
+  FROM p
+), v AS (
+  SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY time) AS visit FROM s
+)
+SELECT ip, min(time) AS visit_start, max(time) AS visit_end, count(*) AS requests,
+       CAST(sum(down) AS BIGINT) AS bytes
+FROM v GROUP BY ip, visit
+"""
+
+ACCESS_LOG_LOAD_SQL = """
+WITH m AS (
+  SELECT log_file, regexp_extract(value,
+    '^(\\S*) \\S+ \\S+ \\[([^\\]]+)\\] "(\\S+) ([^"]*) [^" ]+" (\\d+) (\\d+)( "([^"]*)" "(.*)")?$',
+    ['ip', 'time', 'method', 'path', 'status', 'bytes', 'rest', 'referer', 'agent']) AS r
+  FROM (SELECT DISTINCT log_file, value FROM access_lines)
+), t AS (SELECT *, strptime(r.time, '%d/%b/%Y:%H:%M:%S %z') AS time FROM m WHERE r.time != '')
+SELECT log_file, r.ip, time, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, r.method, r.path,
+       CAST(r.status AS INTEGER) AS status, CAST(r.bytes AS BIGINT) AS bytes,
+       CASE WHEN r.rest != '' THEN r.referer END AS referer,
+       CASE WHEN r.rest != '' THEN r.agent END AS agent
+FROM t
+"""
+
+REQUEST_COLUMNS = ["log_file", "ip", "time", "day", "method", "path", "status", "bytes", "referer", "agent"]
+REQUEST_TABLE = ("log_file STRING, line_id STRING, ip STRING, time TIMESTAMP, method STRING, path STRING, "
+                 "status INT, bytes BIGINT, referer STRING, agent STRING, day DATE")
+REJECT_TABLE = "log_file STRING, line_id STRING, line STRING"
+
+
+def load_requests_job(spark: SparkSession, lines: DataFrame, table: str, rejects: str) -> DataFrame:
+    """Add the requests in ``lines`` (log_file, value) to the Parquet table at ``table``.
+
+    The table is partitioned by ``day`` (UTC). A line that its log file holds
+    several times, or that an earlier run has loaded, is not loaded again, so a
+    run can be repeated after a failure. Lines that are no requests go to
+    ``rejects`` with their log file. Returns the whole table.
+    """
+    parsed = ops.parse_requests(lines)
+    good = parsed.where("request is not null").select("log_file", "line_id", "request.*", "day")
+    bad = parsed.where("request is null").select("log_file", "line_id", "line")
+    for rows, path, schema, by in ((bad, rejects, REJECT_TABLE, []), (good, table, REQUEST_TABLE, ["day"])):
+        if exists(spark, path):
+            known = spark.read.schema(schema).parquet(path).select("log_file", "line_id", *by)
+            rows = rows.join(known, ["log_file", "line_id", *by], "left_anti")
+        # evens out the files of each day, also where one day holds most lines
+        rows = rows.hint("rebalance", *by)
+        rows.write.mode("append").partitionBy(*by).parquet(path)
+    return spark.read.schema(REQUEST_TABLE).parquet(table).select(*REQUEST_COLUMNS)
+
+
+def access_log_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """All access lines loaded into a new request table."""
+    folder = new_run_folder(spark, "requests")
+    return load_requests_job(spark, _lines(spark, base), f"{folder}/table", f"{folder}/rejects")
+
+
+def access_status_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Requests and the shares of 4xx and 5xx responses per UTC hour."""
+    return ops.error_shares_by_hour(_lines(spark, base).select("value"))
+
+
+def client_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Visits of each client, half an hour without a request apart."""
+    return ops.client_visits(_lines(spark, base).select("value"))

@@ -129,3 +129,22 @@ def block_fill_report(spark: SparkSession, base: str) -> DataFrame:
 def compaction_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Folders holding at least two small files, with counts and bytes."""
     return mf.compaction_candidates(read_table(spark, base, "file_manifest"))
+
+
+DIRECTORY_USAGE_SQL = """
+WITH f AS (SELECT string_split(path, '/') AS names, length FROM file_manifest),
+d AS (SELECT unnest(range(1, len(names))) AS depth, names, length FROM f)
+SELECT CASE WHEN depth = 1 THEN '/' ELSE array_to_string(names[1:depth], '/') END AS dir,
+       count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes
+FROM d GROUP BY 1
+"""
+
+
+def directory_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Files and bytes in each folder and everything below it."""
+    return mf.directory_usage(read_table(spark, base, "file_manifest"))
+
+
+def compaction_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Per folder, which small files go into which output of at most 128 MiB."""
+    return mf.compaction_plan(read_table(spark, base, "file_manifest"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ranking import (
-    positions_of_written_runs, sort_within_groups, top_n, top_n_per_group,
+    positions_of_written_runs, running_totals, sort_within_groups, top_n, top_n_per_group,
 )
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.layout import ensure_column, write_fanout, write_sorted_runs
@@ -129,3 +129,32 @@ def first_field_fanout_job(spark: SparkSession, base: str) -> DataFrame:
     """Distinct shop ids written to outputs l1, l2 and l3."""
     return fanout_ids_job(spark, read_table(spark, base, "purchases"),
                           new_run_folder(spark, "first_field_fanout"))
+
+
+SHOP_REVENUE_SHARES_SQL = """
+WITH r AS (
+  SELECT id, sum(CAST(price AS DECIMAL(18, 2))) AS revenue FROM purchases WHERE price IS NOT NULL GROUP BY id
+)
+SELECT row_number() OVER by_revenue AS rank, id, revenue,
+       CAST(sum(revenue) OVER by_revenue AS DOUBLE) / CAST(nullif(sum(revenue) OVER (), 0) AS DOUBLE) AS running_share
+FROM r WINDOW by_revenue AS (ORDER BY revenue DESC, id)
+"""
+
+
+def revenue_shares(purchases: DataFrame) -> DataFrame:
+    """``(rank, id, revenue, running_share)``: shops by revenue, ties by id.
+
+    Revenue is the exact sum of the prices, which have two decimals; refunds lower it.
+    ``running_share`` is NULL if all shops together have a revenue of 0.
+    """
+    priced = purchases.where(F.col("price").isNotNull())
+    revenue = priced.groupBy("id").agg(F.sum(F.col("price").cast("decimal(18,2)")).alias("revenue"))
+    ranked = running_totals(revenue, [F.col("revenue").desc(), F.col("id").asc()], "revenue")
+    whole = priced.agg(F.sum(F.col("price").cast("decimal(18,2)"))).scalar().cast("double")
+    share = F.when(whole != 0, F.col("running_total").cast("double") / whole)
+    return ranked.select("rank", "id", "revenue", share.alias("running_share"))
+
+
+def shop_revenue_shares(spark: SparkSession, base: str) -> DataFrame:
+    """All shops by revenue with the running share of the total."""
+    return revenue_shares(read_table(spark, base, "purchases"))

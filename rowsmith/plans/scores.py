@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.scores import (
     FEMALE, MALE, approx_quantiles, count_where, extremes_by, head_counts, mean_by,
-    qualifying_totals, top_totals_per_group,
+    qualifying_totals, report_cards, top_totals_per_group,
 )
 from rowsmith.sources.tables import read_table
 
@@ -202,3 +202,27 @@ def subject_score_bands(spark: SparkSession, base: str) -> DataFrame:
         (band * 10).alias("band_start"),
         F.when(band == 9, F.lit(100)).otherwise(band * 10 + 9).alias("band_end"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+SUBJECTS = ["chinese", "math", "english"]
+
+STUDENT_REPORT_CARDS_SQL = f"""
+WITH m AS (
+  SELECT class_id, name, subject, {_half_up('sum(score)', 'count(score)')} AS mean
+  FROM exam_scores WHERE subject IN ('chinese', 'math', 'english') AND score IS NOT NULL
+  GROUP BY class_id, name, subject
+), c AS (
+  SELECT class_id, name, max(mean) FILTER (WHERE subject = 'chinese') AS chinese,
+         max(mean) FILTER (WHERE subject = 'math') AS math, max(mean) FILTER (WHERE subject = 'english') AS english,
+         sum(CAST(mean AS DECIMAL(18, 2))) AS total
+  FROM m GROUP BY class_id, name
+)
+SELECT class_id, name, chinese, math, english, CAST(total AS DOUBLE) AS total,
+       CAST(rank() OVER (PARTITION BY class_id ORDER BY total DESC) AS INTEGER) AS class_rank
+FROM c
+"""
+
+
+def student_report_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score of each student in each main subject, their total and the rank in class."""
+    return report_cards(_scores(spark, base), SUBJECTS)

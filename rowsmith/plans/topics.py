@@ -44,6 +44,15 @@ SELECT topic, partition, count(*) AS messages, count(*) FILTER (WHERE timestamp
 FROM w GROUP BY topic, partition
 """
 
+TOPIC_CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT consumer_group, topic, partition, arg_max(next_offset, commit_id) AS next_offset
+  FROM topic_commits GROUP BY ALL
+), r AS (SELECT topic, partition, max("offset") AS last_offset FROM topic_records GROUP BY ALL)
+SELECT consumer_group, topic, partition, last_offset, next_offset, last_offset + 1 - next_offset AS lag
+FROM c LEFT JOIN r USING (topic, partition)
+"""
+
 TOPIC_INGEST_SQL = """
 SELECT partition, "offset", decode(key) AS key, decode(value) AS value, timestamp
 FROM topic_records WHERE topic = 'access-log' AND partition IN (0)
@@ -105,6 +114,11 @@ def topic_late_messages(spark: SparkSession, base: str) -> DataFrame:
     return ops.late_messages(_records(spark, base))
 
 
+def topic_consumer_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per consumer group and topic partition, how far its last commit lies behind the last message."""
+    return ops.consumer_lag(_records(spark, base), read_table(spark, base, "topic_commits"))
+
+
 def topic_publish_job(spark: SparkSession, base: str) -> DataFrame:
     """Publish every access line keyed by its client; returns the records read back."""
     lines = read_table(spark, base, "access_lines")

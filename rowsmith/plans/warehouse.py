@@ -1,8 +1,8 @@
 """Moving tables between a database, delimited text and the catalog.
 
-The department jobs read and write through JDBC when given a URL and the
-caller's credentials; given a DataFrame instead (for example a Parquet copy of
-the table), they run the same steps without a database.
+``export_jdbc`` and ``load_delimited`` reach a database by URL with the caller's
+credentials. ``export_delimited`` takes any DataFrame, for example a Parquet copy
+of the table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from rowsmith.sinks.text import delimited_line
 from rowsmith.sources.catalog import (
     declare_delimited_table, sql_text, table_location, write_delimited_table_data,
 )
-from rowsmith.sources.jdbc import append_jdbc
+from rowsmith.sources.jdbc import append_jdbc, read_jdbc
 from rowsmith.sources.tables import read_table
 from rowsmith.sources.text import parse_delimited
 
@@ -46,14 +46,21 @@ def export_delimited(table: DataFrame, output_path: str, columns=tuple(DEPARTMEN
     return spark.read.text(output_path).select(F.col("value").alias("line"))
 
 
+def export_jdbc(spark: SparkSession, url: str, table: str, output_path: str,
+                columns=tuple(DEPARTMENT_COLUMNS), sep: str = "\t", **jdbc) -> DataFrame:
+    """``export_delimited`` of a database table; ``jdbc`` takes the further arguments of ``read_jdbc``."""
+    return export_delimited(read_jdbc(spark, url, table, columns, **jdbc), output_path, columns, sep)
+
+
 def load_delimited(spark: SparkSession, lines: DataFrame, target: str, schema=tuple(DEPARTMENT_SCHEMA),
                    sep: str = "\t", jdbc_url: str | None = None,
                    properties: dict | None = None) -> None:
     """Parse ``sep``-separated lines and append each as one row of ``target``.
 
-    An empty last field loads as an empty string; a line that does not parse
-    fails the load before anything is inserted. ``target`` is a JDBC table
-    when ``jdbc_url`` is given, else an existing catalog table.
+    An empty last field loads as an empty string. ``target`` is a JDBC table when
+    ``jdbc_url`` is given, else an existing catalog table. A line that does not
+    parse fails the load. A catalog table then stays as it was; in a database,
+    rows of other tasks may already be there.
     """
     rows = parse_delimited(lines, list(schema), sep=sep, keep_trailing_empty=True)
     if jdbc_url:

@@ -2,8 +2,8 @@
 
 The target is a catalog table (created if absent, at an optional location) or,
 with ``jdbc_url``, a database table written through JDBC with the caller's
-credentials; Spark creates a missing JDBC table on the first append. Rows are
-only ever appended; a failed write raises.
+credentials (also created if absent). Rows are only ever appended; a failed
+write raises.
 """
 
 from __future__ import annotations
@@ -27,8 +27,17 @@ class AuditTarget:
     jdbc_url: str | None = None
     jdbc_properties: dict = field(default_factory=dict)
 
+    def append(self, rows: DataFrame) -> None:
+        if self.jdbc_url:
+            # a text column without a length cannot be compared or indexed in some databases
+            writer = rows.write.option("createTableColumnTypes", "run_id VARCHAR(255)")
+            writer.jdbc(self.jdbc_url, self.table, mode="append", properties=self.jdbc_properties)
+        else:
+            rows.write.insertInto(self.table)
+
     def ensure(self, spark: SparkSession) -> None:
         if self.jdbc_url:
+            self.append(spark.createDataFrame([], AUDIT_COLUMNS))
             return
         check_table_name(self.table)
         loc = f" LOCATION '{sql_text(self.location)}'" if self.location else ""
@@ -50,9 +59,5 @@ def append_audit(spark: SparkSession, target: AuditTarget, run_id: str, all_coun
         F.current_timestamp().alias("created_at"),
     )
     target.ensure(spark)
-    if target.jdbc_url:
-        row.write.jdbc(target.jdbc_url, target.table, mode="append",
-                       properties=target.jdbc_properties)
-    else:
-        row.write.insertInto(target.table)
+    target.append(row)
     return target.read(spark).where(F.col("run_id") == run_id)

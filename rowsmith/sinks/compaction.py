@@ -16,18 +16,25 @@ from pyspark.sql import functions as F
 from rowsmith.operators.ranking import number_rows
 from rowsmith.sinks.text import refuse_overlap
 
+COPIES_AT_ONCE = 1000
+
 
 def redistribute(lines: DataFrame, target: str, sources: str | Sequence[str], n: int = 10,
                  column: str = "value") -> None:
     """Write all lines into ``n`` hash-partitioned text files, each sorted.
 
-    All copies of a line land in the same file.
+    All copies of a line land in the same file. They are counted first, so that a
+    line crosses the shuffle once however often it occurs, and written out again
+    in pieces of ``COPIES_AT_ONCE``.
     """
     refuse_overlap(sources, target)
+    counted = lines.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+    pieces = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(COPIES_AT_ONCE).cast("long"))
     (
-        lines.select(F.col(column).alias("value"))
-        .repartition(n, "value")
+        counted.repartition(n, "value")
         .sortWithinPartitions("value")
+        .select("value", "copies", F.explode(pieces).alias("written"))
+        .select(F.explode(F.array_repeat("value", F.least(F.lit(COPIES_AT_ONCE), F.col("copies") - F.col("written")).cast("int"))).alias("value"))
         .write.mode("overwrite").text(target)
     )
 

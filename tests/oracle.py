@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "access_lines", "word_lines", "exam_scores", "site_lines", "purchases", "topic_records",
-    "partial_counts", "file_lines", "file_manifest", "departments",
+    "partial_counts", "file_lines", "file_manifest", "departments", "topic_commits",
 ]
 
 

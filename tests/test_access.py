@@ -79,3 +79,24 @@ def test_client_traffic_job_writes_text(spark, tmp_path, lines):
     assert all(len(r.value.split("\t")) == 4 for r in text)
     with pytest.raises(ValueError):
         plans.client_traffic_to_text_job(spark, str(src), str(src / "nested"))
+
+
+def test_loading_again_adds_nothing(spark, workdir):
+    # made-up lines: a retry, the same line in another file, no agent, an empty referer, and no requests
+    time = "[02/Mar/2026:23:59:59 +0000]"
+    short, full = f'a - - {time} "GET /x?q=1 HTTP/1.1" 200 5', f'b - - {time} "GET / HTTP/1.1" 404 0 "" "agent, (x)"'
+    rows = [("f", short), ("f", short), ("g", short), ("f", full), ("f", "no request"), ("g", f"{full}\n"), ("f", full.replace("Mar", "Xyz"))]
+    lines = spark.createDataFrame(rows, "log_file string, value string")
+    for _ in range(2):
+        got = plans.load_requests_job(spark, lines, f"{workdir}/table", f"{workdir}/rejects").collect()
+        assert sorted((r.log_file, r.ip, r.path, r.status, r.referer, r.agent) for r in got) == [
+            ("f", "a", "/x?q=1", 200, None, None), ("f", "b", "/", 404, "", "agent, (x)"), ("g", "a", "/x?q=1", 200, None, None)]
+        assert {str(r.day) for r in got} == {"2026-03-02"}
+        assert spark.read.parquet(f"{workdir}/rejects").count() == 3
+
+
+def test_visits_end_after_a_longer_pause(spark):
+    times = ["10:00:00", "10:30:00", "11:00:00", "11:30:01", "11:30:01"]
+    rows = [(f'a - - [02/Mar/2026:{t} +0000] "GET / HTTP/1.1" 200 1',) for t in times]
+    got = ops.client_visits(spark.createDataFrame(rows, "value string")).collect()
+    assert sorted(r.requests for r in got) == [2, 3]

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -127,3 +128,26 @@ def test_manifest_from_a_listing(spark, file_root):
     assert got == want
     plan = read_manifest(spark, file_root)._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+@pytest.mark.parametrize("chunk", [100_000, 7])
+def test_no_two_outputs_of_a_plan_fit_together(spark, chunk):
+    rng = random.Random(5)
+    rows = [(f"/{d}/{i}.txt", rng.choice([rng.randint(1, 99), rng.randint(1, 12), 100, 0])) for d in "abcdefgh" for i in range(rng.randint(1, 60))]
+    rows += [("/z/1", 60), ("/z/2", 30), ("/y/1", 5), ("/x/_SUCCESS", 5), ("/x/1", 5)]
+    small = Counter(os.path.dirname(p) for p, n in rows if 0 < n < 100 and "_" not in p)
+    plan = mf.compaction_plan(spark.createDataFrame(rows, "path string, length long"), most=100, chunk=chunk).collect()
+    assert sorted(r.path for r in plan) == sorted(p for p, n in rows if 0 < n < 100 and "_" not in p and small[os.path.dirname(p)] > 1)
+    sizes = {}
+    for r in plan:
+        sizes.setdefault(r.dir, Counter())[r.output_no] += r.length
+    for outputs in sizes.values():
+        assert sorted(outputs) == list(range(1, len(outputs) + 1)) and max(outputs.values()) <= 100
+        assert len(outputs) == 1 or sum(sorted(outputs.values())[:2]) > 100
+    assert len(sizes["/z"]) == 1
+
+
+def test_redistribute_writes_every_copy_of_a_frequent_line(spark, workdir):
+    lines = spark.range(25_001).selectExpr("if(id = 7, 'a', 'b') as value")
+    redistribute(lines, f"{workdir}/out", f"{workdir}/in", 3)
+    assert {r.value: r["count"] for r in spark.read.text(f"{workdir}/out").groupBy("value").count().collect()} == {"a": 1, "b": 25_000}

@@ -53,6 +53,13 @@ CASES = [
     (sites.clean_route_audit_job, sites.CLEAN_ROUTE_AUDIT_SQL),
     (skew.salted_word_count_job, skew.SALTED_WORD_COUNT_SQL),
     (skew.merge_salted_counts_job, skew.MERGE_SALTED_COUNTS_SQL),
+    (access.access_log_load_job, access.ACCESS_LOG_LOAD_SQL),
+    (access.access_status_share_by_hour, access.ACCESS_STATUS_SHARE_BY_HOUR_SQL),
+    (access.client_visits, access.CLIENT_VISITS_SQL),
+    (topics.topic_consumer_lag, topics.TOPIC_CONSUMER_LAG_SQL),
+    (scores.student_report_cards, scores.STUDENT_REPORT_CARDS_SQL),
+    (files.directory_usage, files.DIRECTORY_USAGE_SQL),
+    (purchases.shop_revenue_shares, purchases.SHOP_REVENUE_SHARES_SQL),
 ]
 
 

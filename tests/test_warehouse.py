@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.plans.warehouse import (
-    SCORE_SCHEMA, export_delimited, load_delimited, store_score_table,
+    SCORE_SCHEMA, export_delimited, export_jdbc, load_delimited, store_score_table,
 )
+from rowsmith.sinks.audit import AuditTarget
 
 
 def test_export_then_load_doubles_on_second_load(spark, tmp_path):
@@ -41,3 +42,23 @@ def test_score_table_round_trip_and_declared_once(spark, tmp_path):
     assert again.count() == 2 and spark.table("scores_text_test").count() == 2
     location = spark.sql("DESCRIBE TABLE EXTENDED scores_text_test").where("col_name = 'Location'").first()
     assert str(tmp_path / "t1") in location.data_type
+
+
+def test_database_options(spark, workdir, monkeypatch):
+    """A stand-in for the database, which records what Spark would be asked to do."""
+    calls = []
+
+    def read(self, url, table, **options):
+        calls.append(("read", url, table, options["properties"]))
+        return spark.createDataFrame([(1, "A", None, "x")], "deptno int, dname string, loc string, more string")
+
+    def write(self, url, table, mode, properties):
+        calls.append(("write", url, table, mode))
+
+    monkeypatch.setattr("pyspark.sql.DataFrameReader.jdbc", read)
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.jdbc", write)
+    lines = export_jdbc(spark, "jdbc:x", "dept", f"{workdir}/out", properties={"user": "u"})
+    assert [r.line for r in lines.collect()] == ["1\tA\t"]
+    load_delimited(spark, lines.withColumnRenamed("line", "value"), "copy", jdbc_url="jdbc:x")
+    AuditTarget("audit", jdbc_url="jdbc:x").ensure(spark)
+    assert calls == [("read", "jdbc:x", "dept", {"user": "u"}), ("write", "jdbc:x", "copy", "append"), ("write", "jdbc:x", "audit", "append")]
