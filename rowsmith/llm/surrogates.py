@@ -3,7 +3,8 @@
 A surrogate is drawn from a keyed hash of the original, so the same value gets the
 same surrogate in every document, and nobody without the key can go back. Digits
 are replaced by digits and letters by letters in the same places; names keep
-their gender and script and their number of parts. Different values must stay
+their gender and script and their number of parts. Card numbers are told from other
+long numbers by their check digit, and surrogates have valid ones. Different values must stay
 different, so the values of the whole corpus are compared on the cluster: one
 whose surrogate is taken by another, or is itself somebody's real value, gets
 the next draw until all are distinct.
@@ -83,10 +84,27 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _digit_sum(number: str) -> int:
+    """The sum modulo 10 that is 0 for a valid card number: every second digit from the right counts double."""
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10
+
+
+def _account_check(iban: str) -> str:
+    """The two check digits of an account number."""
+    plain = iban.replace(" ", "")
+    return f"{98 - int(''.join(str(int(c, 36)) for c in plain[4:] + plain[:2] + '00')) % 97:02d}"
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, value) of the personal data in ``text``; the kind of a name includes its gender."""
     text = text or ""
-    out = [(*m.span(), m.lastgroup, m[0]) for a, b in _stretches(text) for m in _NUMBERED.finditer(text, a, b)]
+    out = [
+        (*m.span(), m.lastgroup, m[0])
+        for a, b in _stretches(text)
+        for m in _NUMBERED.finditer(text, a, b)
+        if not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0
+    ]
     for m in _TITLED.finditer(text):
         if not (m.start() and text[m.start() - 1].isalnum()):
             out.append((*m.span("name"), "name-f" if m["title"] in TITLES["f"] else "name-m", m["name"]))
@@ -123,9 +141,11 @@ def surrogate(key: bytes, kind: str, value: str, turn: int = 0) -> str:
     if kind == "ip" and "." in value:
         return ".".join(str(draw.below(254) + 1) for _ in range(4))
     out = []
+    country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value) if kind == "phone" else None
+    kept = country.end() if country else {"iban": 2, "card": 1}.get(kind, 0)
     for i, c in enumerate(value):
-        if kind == "phone" and value[0] == "+" and i < 2 or kind == "iban" and i < 2:
-            out.append(c)  # the country stays
+        if i < kept:
+            out.append(c)  # the country of a phone number or account, or the network of a card
         elif hexadecimal and not re.search("[^0-9a-fA-F:]", value) and c != ":":
             out.append("0123456789abcdef"[draw.below(16)].upper() if value.isupper() else "0123456789abcdef"[draw.below(16)])
         elif c.isdigit():
@@ -134,7 +154,10 @@ def surrogate(key: bytes, kind: str, value: str, turn: int = 0) -> str:
             out.append(chr((65 if c.isupper() else 97) + draw.below(26)))
         else:
             out.append(c)
-    return "".join(out)
+    made = "".join(out)
+    if kind == "card":
+        return made[:-1] + str(-_digit_sum(made[:-1] + "0") % 10)
+    return made[:2] + _account_check(made) + made[4:] if kind == "iban" else made
 
 
 def find_entities(docs: DataFrame) -> DataFrame:

@@ -137,6 +137,18 @@ def test_surrogates_keep_form_identity_and_distinctness(spark, monkeypatch):
     assert len({r.surrogate for r in drawn}) == len(drawn) == 12 and "5" not in {r.surrogate for r in drawn}
 
 
+def test_surrogates_have_valid_check_digits():
+    # made-up numbers: the usual test card and account, and an order number without a valid check digit
+    text = "4111 1111 1111 1111, 4111 1111 1111 1112, GB82 WEST 1234 5698 7654 32, +49 30 1234567"
+    found = [(k, v) for _, _, k, v in surrogates.entities(text)]
+    assert found == [("card", "4111 1111 1111 1111"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("phone", "+49 30 1234567")]
+    card, account, phone = (surrogates.surrogate(b"key", *f) for f in found)
+    assert card[0] == "4" and card[4] == " " and [k for _, _, k, _ in surrogates.entities(card)] == ["card"] and card != found[0][1]
+    plain = account.replace(" ", "")
+    assert account[:2] == "GB" and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert phone.startswith("+49 ") and len(phone) == len(found[2][1])
+
+
 def test_pieces_round_trip_and_parity(spark, sf01):
     model = file("piece_bpe_32k.model")
     texts = ["Two  words\n", None, "", "naïve \U0001f9ea 日本", " x"]
