@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rowsmith.llm.words import plain_words, runs
 
-#: Usual short notices by SPDX identifier.
+#: Usual short notices by SPDX identifier; the last one grants nothing and so has an identifier of its own.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license. See the LICENSE file in the project root for license information."),
@@ -44,6 +44,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
 

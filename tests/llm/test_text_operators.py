@@ -87,9 +87,9 @@ def test_items_inside_long_documents(spark):
 
 
 def test_licence_notices(spark):
-    texts = ["Text.\nreleased under the MIT license\nMore text.", "This MIT is far away.", None, "", "Licensed under CC BY-NC 4.0."]
+    texts = ["Text.\nreleased under the MIT license\nMore text.", "This MIT is far away.", None, "", "Licensed under CC BY-NC 4.0.", "Text.\nALL RIGHTS RESERVED\n", "Nearly all rights are reserved for now."]
     got = licence_notices(table(spark, texts), notices(spark)).collect()
-    assert {(r.doc_id, r.licence, r.dice) for r in got} == {(0, "MIT", 1.0), (4, "CC-BY-NC-4.0", 1.0)}
+    assert {(r.doc_id, r.licence, r.dice) for r in got} == {(0, "MIT", 1.0), (4, "CC-BY-NC-4.0", 1.0), (5, "LicenseRef-All-Rights-Reserved", 1.0)}
 
 
 def test_chats_that_begin_longer_ones_go(spark):
