@@ -30,7 +30,7 @@ def tokenize(df: DataFrame, column: str = "value", sep: str = "\t", keep: Sequen
 
 def word_count(df: DataFrame, column: str = "value", sep: str = "\t") -> DataFrame:
     """``(word, n)``: occurrences of every distinct token over all lines."""
-    return tokenize(df, column, sep).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return df.select(F.explode(split_fields(F.col(column), sep)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def vocabulary_buckets(

@@ -44,7 +44,7 @@ def late_messages(records: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     )
     msgs = chunked.dropDuplicates(["topic", "partition", "_chunk", "offset"])
     by_chunk = (
-        msgs.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
+        chunked.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_chunk_max"))
         .withColumn(
             "_before",
             F.max("_chunk_max").over(

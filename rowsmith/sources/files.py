@@ -9,11 +9,14 @@ settings plus the packing limits; the caller's session is left untouched.
 from __future__ import annotations
 
 import os
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.sources.paths import qualified
+
 MiB = 1024 * 1024
 
 
@@ -41,18 +44,16 @@ def packing_session(spark: SparkSession, max_bytes: int, open_cost_bytes: int) -
     return child
 
 
-def _path_part(path: str) -> str:
-    parsed = urlparse(path)
-    return os.path.normpath(parsed.path if parsed.scheme else path)
+def relative_path(path: Column, root: str) -> Column:
+    """``/...`` part of a full ``path`` below ``root``."""
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root_path = re.sub(scheme, "", qualified(SparkSession.active(), root))
+    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(root_path) + 1))
 
 
-def relative_path(file_uri: Column, root: str) -> Column:
-    """``/...`` path of a file below ``root``, decoded from its URI form."""
-    root_path = _path_part(root).rstrip("/")
-    at = F.instr(file_uri, root_path)
-    raw = F.substr(file_uri, at + len(root_path))
-    decoded = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    return F.when(F.instr(raw, "%") > 0, decoded).otherwise(raw)
+def _file_path() -> Column:
+    """The full path of each row's file, which Spark gives as an encoded URI."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def read_small_files(spark: SparkSession, root: str, max_bytes: int = 32 * MiB,
@@ -65,7 +66,7 @@ def read_small_files(spark: SparkSession, root: str, max_bytes: int = 32 * MiB,
     """
     session = packing_session(spark, max_bytes, open_cost_bytes)
     lines = session.read.option("recursiveFileLookup", "true").text(root)
-    return lines.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), "value")
+    return lines.select(relative_path(_file_path(), root).alias("path"), "value")
 
 
 def har_uri(archive_path: str) -> str:

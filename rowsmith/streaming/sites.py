@@ -10,7 +10,7 @@ committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.quality import classify
@@ -26,20 +26,15 @@ def clean_route_audit_stream(stream: DataFrame, checkpoint: str, output: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = classify(batch, domain, column).persist()
-        try:
-            write_routed(classified.where(F.col("reason").isNull()), batch_folder(output, batch_id),
-                         line_sep="\r\n")
-            run_id = f"{stream_name}:{batch_id}"
-            audit.ensure(spark)
-            if audit.read(spark).where(F.col("run_id") == run_id).limit(1).count() == 0:
-                counts = classified.agg(
-                    F.count(F.lit(1)).alias("all_count"),
-                    F.count_if(F.col("reason").isNotNull()).alias("dirty_count"),
-                ).first()
-                append_audit(spark, audit, run_id, counts["all_count"], counts["dirty_count"])
-        finally:
-            classified.unpersist()
+        counts = Observation()
+        classified = classify(batch, domain, column).observe(
+            counts, F.count(F.lit(1)).alias("all_count"), F.count_if(F.col("reason").isNotNull()).alias("dirty_count")
+        )
+        write_routed(classified.where(F.col("reason").isNull()), batch_folder(output, batch_id), line_sep="\r\n")
+        run_id = f"{stream_name}:{batch_id}"
+        audit.ensure(spark)
+        if audit.read(spark).where(F.col("run_id") == run_id).isEmpty():
+            append_audit(spark, audit, run_id, counts.get["all_count"], counts.get["dirty_count"])
 
     run_until_caught_up(stream, checkpoint, on_batch)
 

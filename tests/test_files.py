@@ -15,12 +15,13 @@ FILES = {
     "/a/2.txt": ["y", "", "z"],
     "/b/c/3.txt": ["Z", "x", "café"],
     "/b/4.txt": ["solo"],
+    "/b/50% + a%20b é.txt": ["odd name"],
 }
 
 
 @pytest.fixture()
 def file_root(tmp_path):
-    root = tmp_path / "files"
+    root = tmp_path / "my files"
     for path, lines in FILES.items():
         target = root / path.lstrip("/")
         target.parent.mkdir(parents=True, exist_ok=True)
