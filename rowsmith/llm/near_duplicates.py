@@ -38,6 +38,10 @@ SKETCH_LIKENESS = 0.5
 #: Rows of a bucket, and shingles of a family, that one side of a comparison holds at most (a single row may hold more).
 BUCKET_BLOCK = 8192
 FAMILY_BLOCK = 500_000
+#: Sets of a family that one side of a comparison holds at most, about; short texts reach it before ``FAMILY_BLOCK``.
+FAMILY_SETS = 4096
+#: Pairs of sets whose intersections are held at a time.
+STRIP_CELLS = 4_000_000
 
 _U64 = np.uint64
 _EMPTY = _U64(2**64 - 1)
@@ -157,27 +161,41 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_groups(near)
 
 
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections of a family's sets."""
+def _joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of a family, the first one that links lead to.
+
+    A strip of rows is compared with all later ones at a time, and it ends when all
+    that are left are in one group.
+    """
+    size, label = np.array([len(s) for s in sets]), np.arange(len(sets))
     if len(sets) == 2:
-        n = len(np.intersect1d(*sets, assume_unique=True))
-        return np.array([[len(sets[0]), n], [n, len(sets[1])]])
-    sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return label * (100 * both < percent * (size.sum() - both))
+    row = np.repeat(label, size)
     _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = copies > 1
     keep = shared[column]
     row, column = row[keep], (np.cumsum(shared) - 1)[column[keep]]
     by = np.argsort(column, kind="stable")
     row, column = row[by], column[by]
-    out = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(64, 4_000_000 // len(sets))
-    for at in range(0, int(shared.sum()), width):
-        a, b = np.searchsorted(column, [at, at + width])
-        has = np.zeros((len(sets), min(width, int(shared.sum()) - at)), np.float32)
-        has[row[a:b], column[a:b] - at] = 1
-        out += has @ has.T
-    return out.astype(np.int64)
+    height = width = max(64, STRIP_CELLS // len(sets))
+    for top in range(0, len(sets), height):
+        if (label[top:] == label[top]).all():
+            break
+        both = np.zeros((min(height, len(sets) - top), len(sets) - top), np.float32)
+        for at in range(0, int(shared.sum()), width):
+            a, b = np.searchsorted(column, [at, at + width])
+            later = row[a:b] >= top
+            has = np.zeros((len(sets) - top, min(width, int(shared.sum()) - at)), np.float32)
+            has[row[a:b][later] - top, column[a:b][later] - at] = 1
+            both += has[:height] @ has.T
+        linked = (100 + percent) * both.astype(np.int64) >= percent * (size[top : top + height, None] + size[top:])
+        for i, near in enumerate(linked, top):
+            new = np.unique(label[top:][near & (label[top:] != label[i])])
+            if len(new):
+                new = np.append(new, label[i])
+                label[np.isin(label, new)] = new.min()
+    return label
 
 
 def _confirmed(percent: int):
@@ -193,14 +211,10 @@ def _confirmed(percent: int):
             one.append(s)
             if i in ends:
                 if len(one) > 1:
-                    size = np.array([len(x) for x in one])
-                    both = _common(one)
-                    x, y = np.nonzero(np.triu(100 * both >= percent * (size[:, None] + size - both), 1))
-                    if len(x):
-                        node, least = union_find(x, y)
-                        first = i + 1 - len(one)
-                        a.append(ids[first + node])
-                        b.append(ids[first + least])
+                    least, first = _joined(one, percent), i + 1 - len(one)
+                    node = np.flatnonzero(least != np.arange(len(one)))
+                    a.append(ids[first + node])
+                    b.append(ids[first + least[node]])
                 one = []
         none = np.empty(0, np.int64)
         return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
@@ -232,7 +246,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     families = _families(sets)
     members = families.select(F.col("node").alias("id"), F.col("group").alias("family")).join(sets.select("id", "n_shingles"), "id")
-    weights = members.groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+    weight = F.greatest("n_shingles", F.lit(FAMILY_BLOCK // FAMILY_SETS))
+    weights = members.groupBy("family").agg(F.sum(weight).alias("weight"))
     placed = _blocks(members.select("id", "family"), weights, "family", "weight", FAMILY_BLOCK)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     links = placed.join(texts, "id").groupBy("pack", "part").applyInArrow(_confirmed(percent), "a long, b long")

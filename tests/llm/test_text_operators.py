@@ -1,8 +1,10 @@
 """Text operators on small made-up rows: nulls, empty and repeated texts, extra columns, empty tables."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,19 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     assert near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_many_near_copies_of_a_short_text_take_little_memory():
+    # made-up form letters that differ in one number
+    text = " ".join(f"w{i}" for i in range(50))
+    n = 5000
+    rows = pa.table({"family": [1] * n, "id": range(n), "text": [f"{text} {i}" for i in range(n)]})
+    tracemalloc.start()
+    links = near_duplicates._confirmed(75)((), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links.column("a").to_pylist()) | {0} == set(range(n)) and set(links.column("b").to_pylist()) == {0}
+    assert peak < 400e6
+
+
 def test_signature_estimates_similarity():
     a, b = np.arange(600, dtype=np.uint64), np.arange(150, 750, dtype=np.uint64)
     from rowsmith.llm.shingles import mix
