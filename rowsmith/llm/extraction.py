@@ -3,23 +3,28 @@
 The path of block elements from the root to a piece of text says which part of
 the layout it belongs to. For each path, text length and punctuation per block
 are aggregated and smoothed with those of its neighbours under the same parent;
-paths with a high product of both, compared with the best path of the page, hold
-the article. Parts of the page that their element or class names declare to be
-no article take no part.
+paths with a high product of both, compared with the best path of the page, show
+where the article is. The element around them is kept as a whole, with its short
+blocks such as list items and table cells; an article or main element needs no
+search. Parts of the page that their element or class names declare to be no
+article take no part.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 #: Part of the best path's score from which a path counts as content.
 LEAST_SCORE = 0.1
+#: The article's element is the smallest that holds this share of the text on content paths.
+CONTAINED = 0.9
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,17 +44,24 @@ _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|displ
 _SPACE = re.compile(r"\s+")
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each block of text in page order, without the parts that are no article."""
-    stack: list[tuple[str, bool]] = []
+class Element(NamedTuple):
+    number: int
+    name: str
+    out: bool  # no content by its tag, or within such an element
+    aside: bool  # no article by its class, id or role
+
+
+def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str]]:
+    """(elements from the root, text) of each block of text in page order, without the parts that have no content."""
+    stack: list[Element] = []
     words: list[str] = []
-    at, end = 0, len(page)
+    at, end, number = 0, len(page), 0
 
-    def ended() -> Iterator[tuple[str, str]]:
+    def ended() -> Iterator[tuple[tuple[Element, ...], str]]:
         text = _SPACE.sub(" ", html.unescape("".join(words))).strip()
         words.clear()
-        if text and not (stack and stack[-1][1]):
-            yield "/".join(name for name, _ in stack), text
+        if text and not (stack and stack[-1].out):
+            yield tuple(stack), text
 
     while at < end:
         tag = _TAG.search(page, at)
@@ -67,13 +79,13 @@ def _blocks(page: str) -> Iterator[tuple[str, str]]:
         yield from ended()
         if tag[1] or tag[4]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
+                if stack[i].name == name:
                     del stack[i:]
                     break
             continue
-        if stack and (stack[-1][0] == "p" and name in CLOSED_BY_BLOCK or stack[-1][0] in ENDS.get(name, ())):
+        if stack and (stack[-1].name == "p" and name in CLOSED_BY_BLOCK or stack[-1].name in ENDS.get(name, ())):
             stack.pop()
-            if name == "tr" and stack and stack[-1][0] == "tr":
+            if name == "tr" and stack and stack[-1].name == "tr":
                 stack.pop()
         if name in VOID:
             continue
@@ -82,20 +94,32 @@ def _blocks(page: str) -> Iterator[tuple[str, str]]:
             close = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else end
             continue
-        named = " ".join(_NAMES.findall(attributes)).lower() if attributes else ""
-        out = name in NO_CONTENT or bool(named and name not in ("html", "body") and NO_ARTICLE.search(named)) or bool(attributes and _HIDDEN.search(attributes))
-        stack.append((name, out or bool(stack and stack[-1][1])))
+        named = " ".join(_NAMES.findall(attributes)).lower() if attributes and name not in ("html", "body") else ""
+        out = name in NO_CONTENT or bool(attributes and _HIDDEN.search(attributes)) or bool(stack and stack[-1].out)
+        number += 1
+        stack.append(Element(number, name, out, bool(named and NO_ARTICLE.search(named))))
     yield from ended()
 
 
+def _held(blocks: list[tuple[tuple[Element, ...], str]]) -> Counter[Element]:
+    """Length of the text in each element."""
+    held: Counter[Element] = Counter()
+    for elements, text in blocks:
+        for e in elements:
+            held[e] += len(text)
+    return held
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article in page order, joined by an empty line; an empty text if there are none."""
-    blocks = list(_blocks(page or ""))
-    article = [b for b in blocks if re.search(r"(?:^|/)(?:article|main)(?:/|$)", b[0])]
-    blocks = article or blocks
+    blocks = [b for b in _blocks(page or "") if not any(e.aside for e in b[0])]
+    article = [text for elements, text in blocks if any(e.name in ("article", "main") for e in elements)]
+    if article or not blocks:
+        return "\n\n".join(article)
     paths: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
     parents: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    path_of = ["/".join(e.name for e in elements) for elements, _ in blocks]
+    for path, (_, text) in zip(path_of, blocks, strict=True):
         marks = sum(map(text.count, ".,;:!?。，、！？"))
         for total in (paths[path], parents[path.rpartition("/")[0]]):
             for i, n in enumerate((1, len(text), marks)):
@@ -105,8 +129,11 @@ def main_text(page: str | None) -> str:
         around = parents[path.rpartition("/")[0]]
         length, marks = (own[i] / own[0] / 2 + around[i] / around[0] / 2 for i in (1, 2))
         score[path] = length * (1 + marks)
-    least = LEAST_SCORE * max(score.values(), default=0)
-    return "\n\n".join(text for path, text in blocks if score[path] >= least)
+    least = LEAST_SCORE * max(score.values())
+    content = [b for path, b in zip(path_of, blocks, strict=True) if score[path] >= least]
+    enough = CONTAINED * sum(len(text) for _, text in content)
+    container = max((e for e, n in _held(content).items() if n >= enough), default=None)
+    return "\n\n".join(text for path, (elements, text) in zip(path_of, blocks, strict=True) if score[path] >= least or container in elements)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

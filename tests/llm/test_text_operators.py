@@ -126,6 +126,13 @@ def test_main_text_without_the_frame_of_the_page(spark):
     assert {r.page_id: r.n_chars for r in extract_main_text(pages).collect()} == {1: 52, 2: 0, 3: 0, 4: 3}
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_keeps_short_blocks_of_the_article(tag):
+    long = "Some words, and more of them. " * 16
+    page = f"<body><ul><li>Home</li></ul><{tag}><h1>Head</h1><p>{long}</p><ul><li>salt</li></ul><table><tr><td>1<td>2</table><pre>x = 1</pre><p>{long}</p></{tag}>"
+    assert main_text(page).split("\n\n") == ["Head", long.strip(), "salt", "1", "2", "x = 1", long.strip()]
+
+
 def test_fingerprints_outlast_edits():
     rng = np.random.default_rng(1)
     words = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(3000)]
