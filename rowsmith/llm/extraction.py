@@ -7,7 +7,7 @@ paths with a high product of both, compared with the best path of the page, show
 where the article is. The element around them is kept as a whole, with its short
 blocks such as list items and table cells; an article or main element needs no
 search. Parts of the page that their element or class names declare to be no
-article take no part.
+article take no part, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ NO_ARTICLE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
 )
+#: Names that tell how a page is laid out, not what an element is.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)-[\w-]+|[\w-]+-(?:open|closed)\b")
+#: Names of readers' comments, which may be longer than the article.
+_THREAD = re.compile(r"(?<![\w-])(?:comments?|disqus|replies)(?![\w-])")
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -49,6 +53,7 @@ class Element(NamedTuple):
     name: str
     out: bool  # no content by its tag, or within such an element
     aside: bool  # no article by its class, id or role
+    thread: bool  # the comments of readers
 
 
 def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str]]:
@@ -94,10 +99,10 @@ def _blocks(page: str) -> Iterator[tuple[tuple[Element, ...], str]]:
             close = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = close.end() if close else end
             continue
-        named = " ".join(_NAMES.findall(attributes)).lower() if attributes and name not in ("html", "body") else ""
+        named = _LAYOUT.sub(" ", " ".join(_NAMES.findall(attributes)).lower()) if attributes and name not in ("html", "body") else ""
         out = name in NO_CONTENT or bool(attributes and _HIDDEN.search(attributes)) or bool(stack and stack[-1].out)
         number += 1
-        stack.append(Element(number, name, out, bool(named and NO_ARTICLE.search(named))))
+        stack.append(Element(number, name, out, bool(named and NO_ARTICLE.search(named)), bool(named and _THREAD.search(named))))
     yield from ended()
 
 
@@ -110,9 +115,22 @@ def _held(blocks: list[tuple[tuple[Element, ...], str]]) -> Counter[Element]:
     return held
 
 
+def _without_asides(blocks: list[tuple[tuple[Element, ...], str]]) -> list[tuple[tuple[Element, ...], str]]:
+    """The blocks outside elements that are named as no article, but for those that hold the article or most of the text."""
+    if not any(e.aside for elements, _ in blocks for e in elements):
+        return blocks
+    held = _held(blocks)
+    marked = [e for e in held if e.name == "article"] or [e for e in held if e.name == "main"]
+    article = max(marked, key=lambda e: (not e.aside, held[e]), default=None)
+    core = [b for b in blocks if article in b[0]] if article else blocks
+    total = sum(len(text) for _, text in core)
+    wraps = {e for e, n in _held(core).items() if 2 * n > total and (not e.thread or article and n == total)}
+    return [b for b in blocks if not any(e.aside and e not in wraps for e in b[0])]
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the article in page order, joined by an empty line; an empty text if there are none."""
-    blocks = [b for b in _blocks(page or "") if not any(e.aside for e in b[0])]
+    blocks = _without_asides(list(_blocks(page or "")))
     article = [text for elements, text in blocks if any(e.name in ("article", "main") for e in elements)]
     if article or not blocks:
         return "\n\n".join(article)

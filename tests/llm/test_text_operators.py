@@ -133,6 +133,13 @@ def test_main_text_keeps_short_blocks_of_the_article(tag):
     assert main_text(page).split("\n\n") == ["Head", long.strip(), "salt", "1", "2", "x = 1", long.strip()]
 
 
+@pytest.mark.parametrize("name", ["container has-sidebar", "no-sidebar", "with-header", "comments-open", "sidebar-right", "widget"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_within_a_wrapper_named_after_its_layout(name, tag):
+    page = f'<body><div class="{name}"><{tag}><p>The story, as it was told.</p></{tag}><div class="sidebar"><p>Links.</p></div></div><div id="comments"><p>Nice!</p></div>'
+    assert main_text(page) == "The story, as it was told."
+
+
 def test_fingerprints_outlast_edits():
     rng = np.random.default_rng(1)
     words = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(3000)]
