@@ -64,6 +64,10 @@ _DIGIT_OR_AT = re.compile(r"[0-9@]+")
 _GAP = re.compile(r"\s")
 #: No value has so many characters without a digit or an at sign between them, but for those within one word.
 REACH = 100
+#: Shorter numbers after a plus sign are no phone numbers.
+PHONE_DIGITS = 7
+#: After so many refused draws a surrogate gets one more character, so that a free one always exists.
+REFUSED = 8
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -103,7 +107,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         (*m.span(), m.lastgroup, m[0])
         for a, b in _stretches(text)
         for m in _NUMBERED.finditer(text, a, b)
-        if not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0
+        if (not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0) and (not m["phone"] or sum(map(str.isdigit, m[0])) >= PHONE_DIGITS)
     ]
     for m in _TITLED.finditer(text):
         if not (m.start() and text[m.start() - 1].isalnum()):
@@ -117,7 +121,7 @@ class _Draw:
 
     def __init__(self, key: bytes, kind: str, value: str, turn: int):
         seed = hmac.new(key, f"{kind}\0{turn}\0{value}".encode(), hashlib.sha256).digest()
-        self.rest = int.from_bytes(hashlib.shake_256(seed).digest(32 + 2 * len(value)), "big")
+        self.rest = int.from_bytes(hashlib.shake_256(seed).digest(32 + 2 * len(value) + turn), "big")
 
     def below(self, n: int) -> int:
         self.rest, out = divmod(self.rest, n)
@@ -125,25 +129,28 @@ class _Draw:
 
 
 def surrogate(key: bytes, kind: str, value: str, turn: int = 0) -> str:
-    """The replacement of ``value``; another ``turn`` gives another one."""
+    """The replacement of ``value``; another ``turn`` gives another one, and late turns longer ones."""
+    longer = turn // REFUSED
     if kind.startswith("name"):
         draw = _Draw(key, kind, value, turn)
         script = "cyrillic" if re.search("[А-яЁё]", value) else "latin"
         parts = value.split(" ")
         first = FIRST[script, kind[-1]]
-        family = "".join(SYLLABLES[script][draw.below(32)] for _ in range(4)).capitalize()
+        family = "".join(SYLLABLES[script][draw.below(32)] for _ in range(4 + longer)).capitalize()
         return " ".join([first[draw.below(len(first))] for _ in parts[1:]] + [family])
     if kind == "email":
         user = value.partition("@")[0]
         draw = _Draw(key, kind, value.lower(), turn)
-        return "".join("abcdefghijklmnopqrstuvwxyz"[draw.below(26)] for _ in range(max(10, min(len(user), 24)))) + "@example.org"
+        return "".join("abcdefghijklmnopqrstuvwxyz"[draw.below(26)] for _ in range(max(10, min(len(user), 24)) + longer)) + "@example.org"
     draw, hexadecimal = _Draw(key, kind, value, turn), kind in ("secret", "ip")
+    if kind == "ip" and "." in value and longer:
+        return ":".join(f"{draw.below(65536):x}" for _ in range(8))
     if kind == "ip" and "." in value:
         return ".".join(str(draw.below(254) + 1) for _ in range(4))
     out = []
     country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value) if kind == "phone" else None
     kept = country.end() if country else {"iban": 2, "card": 1}.get(kind, 0)
-    for i, c in enumerate(value):
+    for i, c in enumerate(value + "0" * longer):
         if i < kept:
             out.append(c)  # the country of a phone number or account, or the network of a card
         elif hexadecimal and not re.search("[^0-9a-fA-F:]", value) and c != ":":

@@ -166,6 +166,14 @@ def test_surrogates_keep_form_identity_and_distinctness(spark, monkeypatch):
     assert len({r.surrogate for r in drawn}) == len(drawn) == 12 and "5" not in {r.surrogate for r in drawn}
 
 
+def test_free_surrogates_exist_where_a_form_is_used_up():
+    # made-up numbers
+    assert surrogates.entities("@@ -1200,7 +1234,7 @@") == []
+    real = {f"+1{n}" for n in range(1000)} | {f"+1{n:03d}" for n in range(1000)}
+    assert any(surrogates.surrogate(b"key", "phone", "+1234", turn) not in real for turn in range(20))
+    assert ":" in surrogates.surrogate(b"key", "ip", "10.0.0.7", 8) and len(surrogates.surrogate(b"key", "ssn", "123-45-6789", 8)) == 12
+
+
 def test_surrogates_have_valid_check_digits():
     # made-up numbers: the usual test card and account, and an order number without a valid check digit
     text = "4111 1111 1111 1111, 4111 1111 1111 1112, GB82 WEST 1234 5698 7654 32, +49 30 1234567"
