@@ -1,9 +1,11 @@
 """Replace personal data in texts by surrogates of the same kind and form.
 
 A surrogate is drawn from a keyed hash of the original, so the same value gets the
-same surrogate in every document, and nobody without the key can go back. Digits
-are replaced by digits and letters by letters in the same places; names keep
-their gender and script and their number of parts. Card numbers are told from other
+same surrogate in every document, and nobody without the key can go back. All ways
+to write a value count as one: addresses in any case, numbers with any separators.
+Digits are replaced by digits and letters by letters in the same places. First and
+family names are replaced one by one, so that a person stays the same with and without
+the first name; they keep their gender and script. Card numbers are told from other
 long numbers by their check digit, and surrogates have valid ones. Different values must stay
 different, so the values of the whole corpus are compared on the cluster: one
 whose surrogate is taken by another, or is itself somebody's real value, gets
@@ -60,6 +62,11 @@ _NUMBERED = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w|[.-]\d))"
 )
+_BETWEEN = r"\(0\)|[ .()-]"
+_SEPARATORS = re.compile(_BETWEEN)
+_FORM = re.compile(rf"{_BETWEEN}|(.)")
+#: Country codes, none of which begins another one.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 _DIGIT_OR_AT = re.compile(r"[0-9@]+")
 _GAP = re.compile(r"\s")
 #: No value has so many characters without a digit or an at sign between them, but for those within one word.
@@ -100,8 +107,16 @@ def _account_check(iban: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in plain[4:] + plain[:2] + '00')) % 97:02d}"
 
 
+def _name_parts(m: re.Match) -> Iterator[tuple[int, int, str, str]]:
+    """The first names and the family name of a match."""
+    gender = "f" if m["title"] in TITLES["f"] else "m"
+    parts = list(re.finditer("[^ ]+", m["name"]))
+    for p in parts:
+        yield m.start("name") + p.start(), m.start("name") + p.end(), "family" if p is parts[-1] else f"first-{gender}", p[0]
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of the personal data in ``text``; the kind of a name includes its gender."""
+    """(start, end, kind, value) of the personal data in ``text``; the kind of a first name includes its gender."""
     text = text or ""
     out = [
         (*m.span(), m.lastgroup, m[0])
@@ -111,9 +126,21 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     ]
     for m in _TITLED.finditer(text):
         if not (m.start() and text[m.start() - 1].isalnum()):
-            out.append((*m.span("name"), "name-f" if m["title"] in TITLES["f"] else "name-m", m["name"]))
-    out.sort()
-    return [e for i, e in enumerate(out) if not i or e[0] >= out[i - 1][1]]
+            out += _name_parts(m)
+    apart, end = [], 0
+    for e in sorted(out):
+        if e[0] >= end:
+            apart.append(e)
+            end = e[1]
+    return apart
+
+
+def identity(kind: str, value: str) -> str:
+    """What all ways to write a value have in common, written as a value of its kind."""
+    if kind in ("phone", "card", "ssn", "iban"):
+        plain = _SEPARATORS.sub("", value)
+        return f"+1{plain}" if kind == "phone" and plain[0] != "+" else plain
+    return value.lower() if kind in ("email", "ip") or kind == "secret" and re.fullmatch("[0-9a-fA-F]+", value) else value
 
 
 class _Draw:
@@ -129,32 +156,38 @@ class _Draw:
 
 
 def surrogate(key: bytes, kind: str, value: str, turn: int = 0) -> str:
-    """The replacement of ``value``; another ``turn`` gives another one, and late turns longer ones."""
-    longer = turn // REFUSED
-    if kind.startswith("name"):
-        draw = _Draw(key, kind, value, turn)
-        script = "cyrillic" if re.search("[А-яЁё]", value) else "latin"
-        parts = value.split(" ")
+    """The replacement of ``value`` in its form; another ``turn`` gives another one, and late turns longer ones."""
+    made = _drawn(key, kind, identity(kind, value), turn)
+    if kind in ("phone", "card", "ssn", "iban"):
+        rest = iter(made[2:] if kind == "phone" and value[0] != "+" else made)
+        return _FORM.sub(lambda m: next(rest) if m[1] else m[0], value) + "".join(rest)
+    return made.upper() if kind in ("secret", "ip") and value.isupper() else made
+
+
+def _drawn(key: bytes, kind: str, value: str, turn: int) -> str:
+    """The replacement of an identity."""
+    draw, longer = _Draw(key, kind, value, turn), turn // REFUSED
+    script = "cyrillic" if re.search("[А-яЁё]", value) else "latin"
+    if kind.startswith("first"):
         first = FIRST[script, kind[-1]]
-        family = "".join(SYLLABLES[script][draw.below(32)] for _ in range(4 + longer)).capitalize()
-        return " ".join([first[draw.below(len(first))] for _ in parts[1:]] + [family])
+        return "-".join(first[draw.below(len(first))] for _ in range(turn + 1))
+    if kind == "family":
+        return "".join(SYLLABLES[script][draw.below(32)] for _ in range(4 + longer)).capitalize()
     if kind == "email":
         user = value.partition("@")[0]
-        draw = _Draw(key, kind, value.lower(), turn)
         return "".join("abcdefghijklmnopqrstuvwxyz"[draw.below(26)] for _ in range(max(10, min(len(user), 24)) + longer)) + "@example.org"
-    draw, hexadecimal = _Draw(key, kind, value, turn), kind in ("secret", "ip")
     if kind == "ip" and "." in value and longer:
         return ":".join(f"{draw.below(65536):x}" for _ in range(8))
     if kind == "ip" and "." in value:
         return ".".join(str(draw.below(254) + 1) for _ in range(4))
     out = []
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value) if kind == "phone" else None
-    kept = country.end() if country else {"iban": 2, "card": 1}.get(kind, 0)
+    hexadecimal = kind in ("secret", "ip") and not re.search("[^0-9a-f:]", value)
+    kept = _COUNTRY.match(value).end() if kind == "phone" else {"iban": 2, "card": 1}.get(kind, 0)
     for i, c in enumerate(value + "0" * longer):
         if i < kept:
             out.append(c)  # the country of a phone number or account, or the network of a card
-        elif hexadecimal and not re.search("[^0-9a-fA-F:]", value) and c != ":":
-            out.append("0123456789abcdef"[draw.below(16)].upper() if value.isupper() else "0123456789abcdef"[draw.below(16)])
+        elif hexadecimal and c != ":":
+            out.append("0123456789abcdef"[draw.below(16)])
         elif c.isdigit():
             out.append(str(draw.below(10)))
         elif c.isascii() and c.isalpha():
@@ -168,11 +201,11 @@ def surrogate(key: bytes, kind: str, value: str, turn: int = 0) -> str:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Each different value in the texts: kind, value and mentions."""
+    """Each different value in the texts, as its identity: kind, value and mentions."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [e[2:] for t in batch.column(0).to_pylist() for e in entities(t)]
+            rows = [(k, identity(k, v)) for t in batch.column(0).to_pylist() for _, _, k, v in entities(t)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["kind", "value"])
 
     return (
@@ -184,9 +217,10 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
-    """A surrogate for each row of ``values`` (kind, value; distinct): kind, value, surrogate and turn.
+    """A surrogate for each row of ``values`` (kind, value; distinct identities): kind, value, surrogate and turn.
 
     No two values of a kind share a surrogate, and none is a real value of its kind.
+    First names are too few for the latter: theirs differ from the name that they replace.
     """
 
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,10 +231,11 @@ def distinct_surrogates(values: DataFrame, key: bytes) -> DataFrame:
     columns = "kind string, value string, turn int, surrogate string"
     real = stored(values.select("kind", "value"), "values")
     done = stored(real.withColumn("turn", F.lit(0)).mapInArrow(drawn, columns), "surrogates")
+    real_value = F.when(F.col("kind").startswith("first"), F.col("surrogate") == F.col("value")).otherwise(F.col("real").isNotNull())
     while True:
         taken = real.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("real"))
         first = Window.partitionBy("kind", "surrogate").orderBy("turn", "value")
-        judged = done.join(taken, ["kind", "surrogate"], "left").withColumn("again", F.col("real").isNotNull() | (F.row_number().over(first) > 1))
+        judged = done.join(taken, ["kind", "surrogate"], "left").withColumn("again", real_value | (F.row_number().over(first) > 1))
         judged = stored(judged.select("kind", "value", "turn", "surrogate", "again"), "surrogates")
         if judged.where("again").isEmpty():
             return judged.select("kind", "value", "surrogate", "turn")
@@ -213,7 +248,7 @@ def _replaced(text: str | None, key: bytes, turns: dict[tuple[str, str], int]) -
         return None
     out, at = [], 0
     for start, end, kind, value in entities(text):
-        out += text[at:start], surrogate(key, kind, value, turns.get((kind, value), 0))
+        out += text[at:start], surrogate(key, kind, value, turns.get((kind, identity(kind, value)), 0))
         at = end
     return "".join(out) + text[at:]
 
@@ -239,7 +274,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     @F.pandas_udf("array<struct<kind:string,value:string>>")
     def values(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in {e[2:] for e in entities(t)}])
+        return texts.map(lambda t: [{"kind": k, "value": v} for k, v in {(k, identity(k, v)) for _, _, k, v in entities(t)}])
 
     text = F.col("text").cast("string")
     refused = stored(distinct_surrogates(find_entities(docs), key).where("turn > 0").select("kind", "value", "turn"), "refused")

@@ -174,6 +174,20 @@ def test_free_surrogates_exist_where_a_form_is_used_up():
     assert ":" in surrogates.surrogate(b"key", "ip", "10.0.0.7", 8) and len(surrogates.surrogate(b"key", "ssn", "123-45-6789", 8)) == 12
 
 
+def test_a_value_keeps_its_surrogate_in_every_form(spark):
+    # made-up personal data
+    texts = ["Ann@x.org ann@x.org", "+49 30 1234567|+49-30-123-4567|+49 (0)30 1234567", "(212) 555-0100|212.555.0100|+1 212 555 0100", "Mr John Smith|Mr Smith"]
+    got = [r.text for r in surrogates.replace_entities(table(spark, texts), b"key").orderBy("doc_id").collect()]
+    assert len(set(got[0].split())) == 1 and got[0] != texts[0]
+    for text, new, country in zip(texts[1:3], got[1:3], ("49", "1"), strict=True):
+        assert [c for c in text if not c.isdigit()] == [c for c in new if not c.isdigit()] and text != new
+        assert len({"".join(filter(str.isdigit, n.replace("(0)", ""))).removeprefix(country) for n in new.split("|")}) == 1
+    full, family = got[3].split("|")
+    assert full.split()[-1] == family.split()[-1] != "Smith" and "John" not in full
+    drawn = surrogates.distinct_surrogates(surrogates.find_entities(table(spark, texts)), b"key").collect()
+    assert sorted(r.kind for r in drawn) == ["email", "family", "first-m", "phone", "phone"]
+
+
 def test_surrogates_have_valid_check_digits():
     # made-up numbers: the usual test card and account, and an order number without a valid check digit
     text = "4111 1111 1111 1111, 4111 1111 1111 1112, GB82 WEST 1234 5698 7654 32, +49 30 1234567"
