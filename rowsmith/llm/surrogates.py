@@ -18,7 +18,7 @@ import hashlib
 import hmac
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -36,6 +36,25 @@ FIRST = {
     ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Ирина Мария Нина Ольга Софья".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Денис Иван Марк Олег Павел Роман Юрий".split(),
 }
+#: More first names by which names without a title are found; those that are also usual words are left out.
+KNOWN = {
+    "f": "Agnes Aisha Alexandra Alice Amanda Amelia Amy Andrea Angela Anita Ann Anne Annette Antonia Ashley Barbara Beatrice Bianca Birgit Brigitte Camille Carmen Carol Caroline Catherine "
+    "Charlotte Chiara Chloe Christina Christine Claudia Cristina Deborah Diana Donna Dorothy Elisabeth Elizabeth Emily Erika Fatima Fiona Francesca Françoise Gabriele Giulia Hannah Heather "
+    "Heike Helen Helena Ingrid Irene Isabel Isabelle Jacqueline Jane Janet Jennifer Jessica Joanna Juliane Julie Karen Karin Katharina Kathleen Katrin Kimberly Laila Linda Lisa Louise Lucy "
+    "Manuela Margaret Maria Marie María Martina Mary Megan Melissa Michelle Monica Monika Nancy Natalia Natalie Nathalie Nicole Olivia Pamela Patricia Petra Priya Rachel Rebecca Renate Sabine "
+    "Samantha Sandra Sarah Sharon Silvia Sophia Sophie Stefanie Stephanie Susan Susanne Teresa Theresa Ursula Valentina Valérie Veronica Victoria Virginia Yvonne "
+    "Александра Анастасия Екатерина Людмила Наталья Оксана Светлана Татьяна Юлия",
+    "m": "Aaron Abdul Adrian Ahmed Alberto Alejandro Alexander Alexandre Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernd Bernhard Brian Carlos Charles Christian Christoph Christopher "
+    "Dennis Dieter Diego Dirk Donald Douglas Eduardo Edward Eric Ernst Fernando Florian Francesco Francisco François Frank Franz Friedrich Gary George Georg Gerald Gerhard Giovanni Giuseppe "
+    "Gregory Günter Hans Harald Heinrich Heinz Helmut Henry Herbert Horst Ibrahim Jacob Jacques James Jan Jason Javier Jean Jeffrey Jeremy Jerry Joachim Joe Johann Johannes John Jonathan Jorge "
+    "Jose José Joseph Joshua Juan Jürgen Justin Kenneth Kevin Klaus Kurt Larry Lars Lorenzo Lucas Ludwig Luigi Luis Lukas Manfred Manuel Marcel Mario Markus Matteo Matthew Matthias Michael "
+    "Michel Miguel Mohamed Mohammed Muhammad Nicholas Nicolas Olivier Pablo Patrick Pedro Philip Philipp Philippe Pierre Rainer Ralf Raymond Richard Robert Roberto Roger Ronald Rüdiger Ryan "
+    "Samuel Scott Sebastian Sergio Stefan Stephen Steven Sven Theodor Thomas Thorsten Timothy Tobias Ulrich Uwe Vincent Walter Werner William Wolfgang "
+    "Александр Алексей Андрей Василий Владимир Дмитрий Евгений Игорь Константин Максим Михаил Николай Пётр Сергей",
+}
+GENDER = {n: g for g in "fm" for n in KNOWN[g].split() + FIRST["latin", g] + FIRST["cyrillic", g]}
+#: Capitalised words that follow a first name in headings and are no family names.
+NO_FAMILY = "And Of The In Is Was Or For On At To With Says Said Und Der Die Das Et Y И".split()
 #: Syllables from which family names are put together, so that there are enough of them.
 SYLLABLES = {
     "latin": "ba ber bor dal den dor fal fen gar hal hol kar kel lan len lin mar mel mor nel nor pal ran rel ron sal sel tan tor val ver wen".split(),
@@ -44,13 +63,24 @@ SYLLABLES = {
 TITLES = {
     "f": "Mrs Ms Miss Madam Frau Mme Madame Mademoiselle Sra Señora Señorita Doña Signora госпожа г-жа".split(),
     "m": "Mr Mister Sir Herr Herrn Monsieur Sr Señor Don Signor господин г-н".split(),
+    "any": "Dr Doctor Prof Professor Доктор Профессор".split(),
 }
 
 _UPPER, _LOWER = r"[A-ZÀ-ÖØ-ÞА-ЯЁ]", r"[a-zß-öø-ÿа-яё]"
 _PART = rf"{_UPPER}{_LOWER}+(?:[-’']{_UPPER}{_LOWER}+)?"
-_TITLED = re.compile(
-    rf"(?P<title>{'|'.join(sorted(map(re.escape, TITLES['f'] + TITLES['m']), key=len, reverse=True))})\.? (?P<name>{_PART}(?: {_PART}){{0,2}})"
+_INITIALS = rf"(?:{_UPPER}\. ?)*"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(sorted(map(re.escape, words), key=len, reverse=True))})"
+
+
+_TITLED = re.compile(rf"(?P<title>{_any_of(sum(TITLES.values(), []))})\.? (?:{_any_of(TITLES['any'])}\.? )*{_INITIALS}(?P<name>{_PART}(?: {_INITIALS}{_PART}){{0,2}})")
+_UNTITLED = re.compile(
+    rf"(?P<name>{_any_of(GENDER)}(?:[ -]{_any_of(GENDER)}(?= ))* {_INITIALS}(?:(?:von|van|de|der|den|di|da|del|dos|zu) )*(?!{_any_of(NO_FAMILY)}(?!\w)){_PART})(?!\w)"
 )
+_NAME_PART = re.compile(_PART)
+_CAPITALISED = re.compile(rf"{_UPPER}{_LOWER}+(?=[ -])")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERED = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w+%-][\w.+%-]*@[\w-]+(?:\.[\w-]+)+)"
@@ -107,12 +137,22 @@ def _account_check(iban: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in plain[4:] + plain[:2] + '00')) % 97:02d}"
 
 
-def _name_parts(m: re.Match) -> Iterator[tuple[int, int, str, str]]:
-    """The first names and the family name of a match."""
-    gender = "f" if m["title"] in TITLES["f"] else "m"
-    parts = list(re.finditer("[^ ]+", m["name"]))
-    for p in parts:
-        yield m.start("name") + p.start(), m.start("name") + p.end(), "family" if p is parts[-1] else f"first-{gender}", p[0]
+def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """All mentions of the first and family names that stand in ``text`` after a title or as a known first name and a family name."""
+    kinds: dict[str, str] = {}
+    known_first = (_UNTITLED.match(text, m.start()) for m in _CAPITALISED.finditer(text) if m[0] in GENDER)
+    for m in (*_TITLED.finditer(text), *known_first):
+        if not m or m.start() and text[m.start() - 1].isalnum():
+            continue
+        *first, family = _NAME_PART.findall(m["name"])
+        kinds.setdefault(family, "family")
+        title = m.groupdict().get("title")
+        for name in first:
+            known = GENDER.get(name.partition("-")[0], "m")
+            kinds.setdefault(name, "first-" + next((g for g in "fm" if title in TITLES[g]), known))
+    if kinds:
+        for m in re.finditer(rf"(?<!\w){_any_of(kinds)}(?!\w)", text):
+            yield *m.span(), kinds[m[0]], m[0]
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
@@ -124,11 +164,9 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         for m in _NUMBERED.finditer(text, a, b)
         if (not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0) and (not m["phone"] or sum(map(str.isdigit, m[0])) >= PHONE_DIGITS)
     ]
-    for m in _TITLED.finditer(text):
-        if not (m.start() and text[m.start() - 1].isalnum()):
-            out += _name_parts(m)
+    out += _names(text)
     apart, end = [], 0
-    for e in sorted(out):
+    for e in sorted(out, key=lambda e: (e[0], -e[1])):
         if e[0] >= end:
             apart.append(e)
             end = e[1]

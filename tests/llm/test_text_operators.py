@@ -188,6 +188,19 @@ def test_a_value_keeps_its_surrogate_in_every_form(spark):
     assert sorted(r.kind for r in drawn) == ["email", "family", "first-m", "phone", "phone"]
 
 
+def test_names_without_a_title_and_later_mentions():
+    # made-up people
+    def names(text):
+        return [v for _, _, k, v in surrogates.entities(text) if k.startswith(("first", "family"))]
+
+    assert names("Anna Schmidt, +49 30 1234567") == ["Anna", "Schmidt"]
+    assert names("Mr John Smith came. John Smith left, and Smith's dog too.") == ["John", "Smith", "John", "Smith", "Smith"]
+    assert names("Dr. Weber, Prof. Dr. K. Lang and Herr Dr. Vogt") == ["Weber", "Lang", "Vogt"]
+    assert names("Hans-Peter von Berg met John F. Kennedy") == ["Hans-Peter", "Berg", "John", "Kennedy"]
+    assert names("Peter And The Wolf. The Smith Company, Monday") == []
+    assert surrogates.entities("John.Smith@x.org, Mr John Smith")[0][2:] == ("email", "John.Smith@x.org")
+
+
 def test_surrogates_have_valid_check_digits():
     # made-up numbers: the usual test card and account, and an order number without a valid check digit
     text = "4111 1111 1111 1111, 4111 1111 1111 1112, GB82 WEST 1234 5698 7654 32, +49 30 1234567"
