@@ -12,14 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rowsmith.llm.chats import maximal_chats
+from rowsmith.llm.clusters import cluster_vectors
 from rowsmith.llm.contamination import contained_items
 from rowsmith.llm.extraction import extract_main_text
 from rowsmith.llm.languages import LanguageModel, fit_languages, held_out, identify_languages
 from rowsmith.llm.licences import licence_notices, notices
 from rowsmith.llm.near_duplicates import near_duplicate_groups
 from rowsmith.llm.pieces import encode_texts
+from rowsmith.llm.repeated_lines import without_repeated_lines
 from rowsmith.llm.surrogates import replace_entities
 from rowsmith.llm.token_counts import count_section_tokens
+from rowsmith.llm.whitening import whitened_components
 from rowsmith.sources.tables import read_table
 
 #: Key of the surrogates where the environment variable SURROGATE_KEY gives none. Anyone who has it can test guesses.
@@ -83,3 +86,22 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of each document, and whether the model could have learned from it."""
     found = identify_languages(read_table(spark, base, "documents"), language_model(spark, base))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of each embedding, with a hash of the cluster's centroid."""
+    found = cluster_vectors(read_table(spark, base, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid, "measurements")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share, as a hash."""
+    found = without_repeated_lines(read_table(spark, base, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The strongest whitened components of each embedding; a deviation too large for 64 bits is null."""
+    found = whitened_components(read_table(spark, base, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
