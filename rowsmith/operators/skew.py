@@ -5,9 +5,9 @@ removes most of a hot key's shuffle volume. The explicit two-stage form also
 spreads the *final* merge of a hot key over ``salts`` reducers and leaves a
 reusable intermediate (``word-salt TAB n`` text) for later merging.
 
-Salts are drawn from the occurrence (the number of its line and its position
-there), so equal lines draw different ones and a retried task draws the same;
-no count depends on them.
+Salts are drawn from the occurrence: the file of its line, the line's number in
+that file and the position there. So equal lines draw different ones, and every
+run over the same files draws the same, whatever its tasks; no count depends on them.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from rowsmith.functions.salting import occurrence_salt
 from rowsmith.operators.tokens import tokenize
 
 
+OCCURRENCE = ("file", "line", "pos")
+
+
 def numbered_tokens(lines: DataFrame) -> DataFrame:
-    """The tokens of ``lines`` (value) with the number of their ``line`` and their ``pos`` in it."""
-    return tokenize(lines.withColumn("line", F.monotonically_increasing_id()), keep=["line"])
+    """The tokens of ``lines`` (value, file, line) with their ``pos`` in the line."""
+    return tokenize(lines, keep=["file", "line"])
 
 
 def salted_partial_count(tokens: DataFrame, salts: int = 10, word: str = "word",
-                         identity=("line", "pos")) -> DataFrame:
+                         identity=OCCURRENCE) -> DataFrame:
     """``(word, salt, salted_key, n)`` with ``salted_key = word-salt``."""
     ident = [c for c in identity if c in tokens.columns] or [word]
     salted = tokens.select(F.col(word).alias("word"), occurrence_salt(salts, *ident).alias("salt"))
@@ -54,7 +57,7 @@ def salted_count(tokens: DataFrame, salts: int = 10, word: str = "word") -> Data
 
 
 def scatter_tokens(tokens: DataFrame, salts: int = 10000, word: str = "word",
-                   identity=("line", "pos")) -> DataFrame:
+                   identity=OCCURRENCE) -> DataFrame:
     """``(value)``: distinct ``r || word`` with ``r`` in ``[0, salts)`` per occurrence."""
     ident = [c for c in identity if c in tokens.columns] or [word]
     r = occurrence_salt(salts, *ident)

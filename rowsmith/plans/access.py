@@ -11,7 +11,7 @@ from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.text import refuse_overlap, write_delimited
 from rowsmith.sources.paths import exists
 from rowsmith.sources.tables import read_table, table_path
-from rowsmith.sources.text import read_delimited, read_lines
+from rowsmith.sources.text import LINE_FEED, read_delimited, read_lines
 
 TRAFFIC_SCHEMA = [("ip", "string"), ("up", "long"), ("down", "long"), ("total", "long")]
 
@@ -81,7 +81,7 @@ def client_traffic_to_text_job(spark: SparkSession, input_path: str, output_path
     refuse_overlap(input_path, output_path)
     parsed = ops.parse_access_log(read_lines(spark, input_path, fmt=input_format), keep=())
     write_delimited(ops.traffic_by_client(parsed), output_path, ["ip", "up", "down", "total"])
-    return read_delimited(spark, output_path, TRAFFIC_SCHEMA)
+    return read_delimited(spark, output_path, TRAFFIC_SCHEMA, line_sep=LINE_FEED)
 
 
 def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +194,8 @@ def load_requests_job(spark: SparkSession, lines: DataFrame, table: str, rejects
 
     The table is partitioned by ``day`` (UTC). A line that its log file holds
     several times, or that an earlier run has loaded, is not loaded again, so a
-    run can be repeated after a failure. Lines that are no requests go to
+    run can be repeated after a failure; of the table, only the days of the new lines
+    are read for that. Lines that are no requests go to
     ``rejects`` with their log file. Returns the whole table.
     """
     parsed = ops.parse_requests(lines)
@@ -203,6 +204,9 @@ def load_requests_job(spark: SparkSession, lines: DataFrame, table: str, rejects
     for rows, path, schema, by in ((bad, rejects, REJECT_TABLE, []), (good, table, REQUEST_TABLE, ["day"])):
         if exists(spark, path):
             known = spark.read.schema(schema).parquet(path).select("log_file", "line_id", *by)
+            if by:
+                # only the days of the new lines are read, one value per day
+                known = known.where(F.col("day").isin([r.day for r in rows.select("day").distinct().collect()]))
             rows = rows.join(known, ["log_file", "line_id", *by], "left_anti")
         # evens out the files of each day, also where one day holds most lines
         rows = rows.hint("rebalance", *by)

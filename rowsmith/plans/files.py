@@ -17,6 +17,7 @@ from rowsmith.sinks.compaction import compact, file_number, redistribute
 from rowsmith.sinks.text import refuse_overlap, write_lines
 from rowsmith.sources.files import MiB, read_archive, read_small_files
 from rowsmith.sources.tables import read_table, table_path
+from rowsmith.sources.text import LINE_FEED, read_lines
 
 SUFFIX = "java"
 
@@ -75,10 +76,13 @@ def read_small_files_job(spark: SparkSession, root: str, max_bytes: int = 32 * M
 
 
 def compact_small_files(spark: SparkSession, root: str, target: str, distinct: bool = True,
-                        max_bytes: int = 32 * MiB) -> DataFrame:
-    """Merge all files under ``root`` into one sorted file at ``target``; ``(pos, value)``."""
+                        max_bytes: int = 32 * MiB, n: int = 1) -> DataFrame:
+    """Merge all files under ``root`` into ``n`` files at ``target`` that are sorted one after another.
+
+    Returns ``(pos, file_no, value)``. Small files are packed into read tasks of up to ``max_bytes``.
+    """
     ensure_checkpoint_dir(spark)
-    return compact(read_small_files(spark, root, max_bytes=max_bytes), target, root, distinct)
+    return compact(read_small_files(spark, root, max_bytes=max_bytes), target, root, distinct, n=n)
 
 
 def archive_distinct_lines(spark: SparkSession, archive: str, target: str,
@@ -86,14 +90,15 @@ def archive_distinct_lines(spark: SparkSession, archive: str, target: str,
     """Write the distinct lines of an archive's members to ``target``; ``(value)`` read back."""
     refuse_overlap(archive, target)
     write_lines(ops.distinct_lines(read_archive(spark, archive, as_members)), target)
-    return spark.read.text(target)
+    return read_lines(spark, target, line_sep=LINE_FEED)
 
 
 def redistribute_lines(spark: SparkSession, lines: DataFrame, target: str, source: str,
                        n: int = 10) -> DataFrame:
-    """Rewrite ``lines`` into ``n`` sorted hash files; ``(file_no, value)`` read back."""
+    """Rewrite ``lines`` into ``n`` sorted files; ``(file_no, value)`` read back."""
+    ensure_checkpoint_dir(spark)
     redistribute(lines, target, source, n)
-    back = spark.read.text(target)
+    back = read_lines(spark, target, line_sep=LINE_FEED)
     return back.select(file_number(F.col("_metadata.file_name")).alias("file_no"), "value")
 
 
@@ -110,7 +115,7 @@ def duplicate_lines_across_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redistribute_lines_job(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """All small-file lines rewritten into ``n`` hash-partitioned sorted files."""
+    """All small-file lines rewritten into ``n`` sorted files of similar size."""
     lines = read_table(spark, base, "file_lines").select("value")
     return redistribute_lines(spark, lines, new_run_folder(spark, "redistribute_lines"),
                               table_path(base, "file_lines"), n)

@@ -17,6 +17,7 @@ from rowsmith.operators.ranking import (
 from rowsmith.plans.scratch import new_run_folder
 from rowsmith.sinks.layout import ensure_column, write_fanout, write_sorted_runs
 from rowsmith.sources.tables import read_table
+from rowsmith.sources.text import LINE_FEED, read_lines
 
 FANOUT_NAMES = ["l1", "l2", "l3"]
 
@@ -121,7 +122,7 @@ def fanout_ids_job(spark: SparkSession, purchases: DataFrame, output_path: str,
     """Write the distinct shop ids to each named output in one committed write."""
     ids = purchases.select("id").distinct()
     write_fanout(ids, output_path, list(names))
-    back = ensure_column(spark.read.text(output_path), "output", "string")
+    back = ensure_column(read_lines(spark, output_path, line_sep=LINE_FEED), "output", "string")
     return back.select(F.col("output").cast("string"), F.col("value").cast("long").alias("id"))
 
 

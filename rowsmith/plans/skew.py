@@ -10,7 +10,7 @@ from rowsmith.plans.scratch import new_run_folder
 from rowsmith.plans.tokens import WORD_COUNT_SCHEMA, WORD_COUNT_SQL
 from rowsmith.sinks.text import refuse_overlap, write_delimited, write_lines
 from rowsmith.sources.tables import table_path
-from rowsmith.sources.text import parse_fields, read_delimited, read_lines
+from rowsmith.sources.text import LINE_FEED, parse_fields, read_delimited, read_lines, read_numbered_lines
 
 SALTED_WORD_COUNT_SQL = WORD_COUNT_SQL
 
@@ -25,19 +25,19 @@ def count_words_salted(spark: SparkSession, input_path: str, output_path: str, s
                      input_format: str = "text") -> DataFrame:
     """Two-stage token count written as ``word TAB n``; equals the plain count."""
     refuse_overlap(input_path, output_path)
-    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
+    tokens = ops.numbered_tokens(read_numbered_lines(spark, input_path, fmt=input_format))
     write_delimited(ops.salted_count(tokens, salts), output_path, ["word", "n"])
-    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA)
+    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA, line_sep=LINE_FEED)
 
 
 def count_words_per_salt(spark: SparkSession, input_path: str, output_path: str,
                              salts: int = 10, input_format: str = "text") -> DataFrame:
     """First stage only: write ``word-salt TAB n`` and return ``(word, salt, salted_key, n)``."""
     refuse_overlap(input_path, output_path)
-    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
+    tokens = ops.numbered_tokens(read_numbered_lines(spark, input_path, fmt=input_format))
     partial = ops.salted_partial_count(tokens, salts)
     write_delimited(partial, output_path, ["salted_key", "n"], sort_by=["salted_key"])
-    back = read_delimited(spark, output_path, [("salted_key", "string"), ("n", "long")])
+    back = read_delimited(spark, output_path, [("salted_key", "string"), ("n", "long")], line_sep=LINE_FEED)
     return back.select(
         ops.unsalt_key("salted_key").alias("word"),
         F.regexp_extract("salted_key", r"-([0-9]+)\z", 1).cast("int").alias("salt"),
@@ -60,7 +60,7 @@ def merge_partial_counts(spark: SparkSession, input_path: str, output_path: str,
                      what="partial count")[0],
     )
     write_delimited(ops.merge_salted(parts), output_path, ["word", "n"])
-    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA)
+    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA, line_sep=LINE_FEED)
 
 
 def scatter_tokens_to_files(spark: SparkSession, input_path: str, output_path: str,
@@ -68,10 +68,10 @@ def scatter_tokens_to_files(spark: SparkSession, input_path: str, output_path: s
                        input_format: str = "text") -> DataFrame:
     """Distinct salted tokens written as ``num_files`` hash-partitioned, sorted files."""
     refuse_overlap(input_path, output_path)
-    tokens = ops.numbered_tokens(read_lines(spark, input_path, fmt=input_format))
+    tokens = ops.numbered_tokens(read_numbered_lines(spark, input_path, fmt=input_format))
     scattered = ops.scatter_tokens(tokens, salts)
     write_lines(scattered, output_path, num_files=num_files, sort_by=["value"])
-    return spark.read.text(output_path)
+    return read_lines(spark, output_path, line_sep=LINE_FEED)
 
 
 # --- table-level queries --------------------------------------------------------

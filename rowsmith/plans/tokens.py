@@ -13,7 +13,7 @@ from rowsmith.plans.scratch import ensure_checkpoint_dir, new_run_folder
 from rowsmith.sinks.layout import ensure_column, write_by_key_list
 from rowsmith.sinks.text import delimited_line, refuse_overlap, write_delimited
 from rowsmith.sources.tables import read_table, table_path
-from rowsmith.sources.text import read_delimited, read_lines
+from rowsmith.sources.text import LINE_FEED, read_delimited, read_lines
 
 WORD_COUNT_SCHEMA = [("word", "string"), ("n", "long")]
 
@@ -71,7 +71,7 @@ def count_words_job(
     refuse_overlap(input_path, output_path)
     counts = word_count(read_lines(spark, input_path, fmt=input_format), sep=sep)
     write_delimited(counts, output_path, ["word", "n"], num_files=num_files, sort_by=["word"])
-    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA)
+    return read_delimited(spark, output_path, WORD_COUNT_SCHEMA, line_sep=LINE_FEED)
 
 
 def count_words_by_vocabulary_job(
@@ -93,7 +93,7 @@ def count_words_by_vocabulary_job(
     counts = word_count(read_lines(spark, input_path, fmt=input_format), sep=sep)
     lines = counts.select("word", delimited_line(["word", "n"]).alias("value"))
     write_by_key_list(lines, output_path, "word", vocabulary, strict=strict)
-    back = ensure_column(spark.read.text(output_path), "bucket", "int")
+    back = ensure_column(read_lines(spark, output_path, line_sep=LINE_FEED), "bucket", "int")
     parsed = back.select(
         F.col("bucket").cast("int").alias("bucket"),
         F.substring_index("value", "\t", 1).alias("word"),

@@ -19,7 +19,7 @@ from rowsmith.sources.catalog import (
 )
 from rowsmith.sources.jdbc import append_jdbc, read_jdbc
 from rowsmith.sources.tables import read_table
-from rowsmith.sources.text import parse_delimited
+from rowsmith.sources.text import LINE_FEED, parse_delimited, read_lines
 
 DEPARTMENT_COLUMNS = ["deptno", "dname", "loc"]
 DEPARTMENT_SCHEMA = [("deptno", "int"), ("dname", "string"), ("loc", "string")]
@@ -43,7 +43,7 @@ def export_delimited(table: DataFrame, output_path: str, columns=tuple(DEPARTMEN
     table.select(delimited_line(list(columns), sep).alias("value")).write.mode(
         "overwrite").text(output_path)
     spark = table.sparkSession
-    return spark.read.text(output_path).select(F.col("value").alias("line"))
+    return read_lines(spark, output_path, line_sep=LINE_FEED).select(F.col("value").alias("line"))
 
 
 def export_jdbc(spark: SparkSession, url: str, table: str, output_path: str,

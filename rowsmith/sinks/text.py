@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.sources.paths import qualified
+from rowsmith.sources.paths import create_empty, part_files, qualified
 
 
 def refuse_overlap(source: str | Sequence[str], target: str) -> None:
@@ -37,6 +37,18 @@ def delimited_line(cols: Sequence[Column | str], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *rendered)
 
 
+def complete_files(spark: SparkSession, path: str, n: int) -> None:
+    """Add an empty file for each of the ``n`` tasks that had no line to write.
+
+    Spark leaves these out, but readers that expect ``n`` files, one per number,
+    should find them.
+    """
+    names = part_files(spark, path)
+    for missing in set(range(n)) - set(names):
+        some = next(iter(names.values()), "part-00000.txt")
+        create_empty(spark, f"{path.rstrip('/')}/part-{missing:05d}{some[len('part-00000'):]}")
+
+
 def write_lines(
     df: DataFrame,
     path: str,
@@ -50,7 +62,7 @@ def write_lines(
     """Write one text line per row of ``column`` into ``path`` (replaced).
 
     ``num_files`` hash-partitions on ``cluster_by`` (or on the line) into that
-    many files; ``sort_by`` sorts lines within each file; ``partition_by``
+    many files, some of which can be empty; ``sort_by`` sorts lines within each file; ``partition_by``
     writes one ``name=value`` folder per value.
     """
     out = df
@@ -63,6 +75,8 @@ def write_lines(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
+    if num_files is not None and not partition_by:
+        complete_files(df.sparkSession, path, num_files)
 
 
 def write_delimited(
@@ -77,8 +91,8 @@ def write_delimited(
     """Write ``cols`` as ``sep``-joined lines (``key TAB value`` style) into ``path``.
 
     With ``num_files`` the rows are hash-partitioned on ``cluster_by`` (default:
-    the first column) into exactly that many tasks, and each file is sorted by
-    ``sort_by`` (default: all columns in order).
+    the first column) into exactly that many files, some of which can be empty. Each
+    file is sorted by ``sort_by`` (default: all columns in order).
     """
     sort_cols = list(sort_by) if sort_by else list(cols)
     cluster = list(cluster_by) if cluster_by else [cols[0]]
@@ -87,3 +101,5 @@ def write_delimited(
         staged = staged.repartition(num_files, *cluster)
     staged = staged.sortWithinPartitions(*sort_cols)
     staged.select(delimited_line(cols, sep).alias("value")).write.mode("overwrite").text(path)
+    if num_files is not None:
+        complete_files(df.sparkSession, path, num_files)

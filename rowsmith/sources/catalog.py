@@ -38,7 +38,7 @@ def declare_delimited_table(spark: SparkSession, name: str, schema: Sequence[tup
     columns = ", ".join(f"{col} {dtype.upper()}" for col, dtype in schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv "
-        f"OPTIONS (sep '{sql_text(sep)}', header 'false', nullValue '{sql_text(NULL_MARK)}', ignoreLeadingWhiteSpace 'false', "
+        f"OPTIONS (sep '{sql_text(sep)}', header 'false', lineSep '\\n', nullValue '{sql_text(NULL_MARK)}', ignoreLeadingWhiteSpace 'false', "
         f"ignoreTrailingWhiteSpace 'false') LOCATION '{sql_text(location)}'"
     )
     return True
@@ -51,7 +51,7 @@ def write_delimited_table_data(df: DataFrame, location: str, sep: str = " ") ->
     leading and trailing spaces are kept.
     """
     (
-        df.write.mode("overwrite").option("sep", sep).option("header", "false")
+        df.write.mode("overwrite").option("sep", sep).option("header", "false").option("lineSep", "\n")
         .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .csv(location)

@@ -9,13 +9,12 @@ settings plus the packing limits; the caller's session is left untouched.
 from __future__ import annotations
 
 import os
-import re
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.sources.paths import qualified
+from rowsmith.sources.paths import metadata_path, relative_path
 
 MiB = 1024 * 1024
 
@@ -44,18 +43,6 @@ def packing_session(spark: SparkSession, max_bytes: int, open_cost_bytes: int) -
     return child
 
 
-def relative_path(path: Column, root: str) -> Column:
-    """``/...`` part of a full ``path`` below ``root``."""
-    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-    root_path = re.sub(scheme, "", qualified(SparkSession.active(), root))
-    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(root_path) + 1))
-
-
-def _file_path() -> Column:
-    """The full path of each row's file, which Spark gives as an encoded URI."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
 def read_small_files(spark: SparkSession, root: str, max_bytes: int = 32 * MiB,
                      open_cost_bytes: int = 64 * 1024) -> DataFrame:
     """``(path, value)``: every line of every file below ``root``.
@@ -66,7 +53,7 @@ def read_small_files(spark: SparkSession, root: str, max_bytes: int = 32 * MiB,
     """
     session = packing_session(spark, max_bytes, open_cost_bytes)
     lines = session.read.option("recursiveFileLookup", "true").text(root)
-    return lines.select(relative_path(_file_path(), root).alias("path"), "value")
+    return lines.select(relative_path(metadata_path(), root).alias("path"), "value")
 
 
 def har_uri(archive_path: str) -> str:

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import regex_literal, split_fields
+from rowsmith.sources.paths import metadata_path, relative_path
 
 Schema = Sequence[tuple[str, str]]
 
+#: How the writers of this library end a line. Without it Spark also ends lines at carriage returns.
+LINE_FEED = "\n"
+
 
 def read_lines(
     spark: SparkSession,
@@ -29,7 +33,8 @@ def read_lines(
 
     ``fmt="text"`` reads files or whole directories of text (``_`` and ``.``
     prefixed files are skipped). Any other format reads an already-tabular
-    source and takes ``column`` as the line text.
+    source and takes ``column`` as the line text. Lines end at a line feed, a
+    carriage return or both, or at ``line_sep`` alone.
     """
     if fmt == "text":
         reader = spark.read
@@ -40,6 +45,27 @@ def read_lines(
     return df.select(F.col(column).cast("string").alias("value"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str, fmt: str = "text", column: str = "value") -> DataFrame:
+    """``(value, file, line)``: every line with its file below ``path`` and its 0-based number there.
+
+    A line has the same number however the files are split into tasks. Parquet knows
+    the numbers. Text is read twice: first to count the lines of each block of a
+    file, which gives the number of each block's first line.
+    """
+    rows = spark.read.format(fmt).load(path)
+    file = relative_path(metadata_path(), path).alias("file")
+    if fmt == "parquet":
+        return rows.select(F.col(column).cast("string").alias("value"), file, F.col("_metadata.row_index").alias("line"))
+    if fmt != "text":
+        raise ValueError(f"lines of {fmt} files have no numbers")
+    rows = rows.select("value", file, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"))
+    # one row per block, so its size is a tiny part of the data's
+    blocks = rows.groupBy("file", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(starts, ["file", "block"]).select("value", "file", (F.col("id") + F.col("shift")).alias("line"))
+
+
 def parse_fields(
     fields: Column, schema: Schema, strict: bool = True, what: str = "record"
 ) -> list[Column]:
@@ -93,9 +119,10 @@ def read_delimited(
     sep: str = "\t",
     strict: bool = True,
     keep_trailing_empty: bool = False,
+    line_sep: str | None = None,
 ) -> DataFrame:
-    """Read delimited text without header, quoting or escaping into typed columns."""
+    """Read delimited text without header, quoting or escaping into typed columns; lines end as in ``read_lines``."""
     return parse_delimited(
-        read_lines(spark, paths), schema, sep=sep, strict=strict,
+        read_lines(spark, paths, line_sep=line_sep), schema, sep=sep, strict=strict,
         keep_trailing_empty=keep_trailing_empty,
     )

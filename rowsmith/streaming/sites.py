@@ -33,7 +33,7 @@ def clean_route_audit_stream(stream: DataFrame, checkpoint: str, output: str,
         write_routed(classified.where(F.col("reason").isNull()), batch_folder(output, batch_id), line_sep="\r\n")
         run_id = f"{stream_name}:{batch_id}"
         audit.ensure(spark)
-        if audit.read(spark).where(F.col("run_id") == run_id).isEmpty():
+        if audit.run(spark, run_id).isEmpty():
             append_audit(spark, audit, run_id, counts.get["all_count"], counts.get["dirty_count"])
 
     run_until_caught_up(stream, checkpoint, on_batch)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +102,21 @@ def test_visits_end_after_a_longer_pause(spark):
     rows = [(f'a - - [02/Mar/2026:{t} +0000] "GET / HTTP/1.1" 200 1',) for t in times]
     got = ops.client_visits(spark.createDataFrame(rows, "value string")).collect()
     assert sorted(r.requests for r in got) == [2, 3]
+
+
+def test_loading_reads_only_the_days_of_the_new_lines(spark, workdir, monkeypatch):
+    def day(d):
+        return spark.createDataFrame([("f", f'a - - [{d:02d}/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 1')], "log_file string, value string")
+
+    for d in (2, 3, 4):
+        plans.load_requests_job(spark, day(d), f"{workdir}/table", f"{workdir}/rejects")
+    written = []
+    save = type(day(1).write).parquet
+
+    def parquet(self, path, **options):
+        written.append(self._df._jdf.queryExecution().executedPlan().toString())
+        save(self, path, **options)
+
+    monkeypatch.setattr(type(day(1).write), "parquet", parquet)
+    assert plans.load_requests_job(spark, day(3), f"{workdir}/table", f"{workdir}/rejects").count() == 3
+    assert re.search(r"PartitionFilters: \[[^\]]*2026-03-03", written[1])

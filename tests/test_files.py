@@ -71,12 +71,55 @@ def test_compact_drops_duplicates_into_one_sorted_file(spark, file_root, tmp_pat
     target = str(tmp_path / "compacted")
     got = compact(read_small_files(spark, file_root), target, file_root, distinct=True).collect()
     values = sorted({v for vs in FILES.values() for v in vs}, key=lambda s: s.encode())
-    assert [(r.pos, r.value) for r in sorted(got)] == list(enumerate(values, 1))
+    assert [(r.pos, r.value) for r in sorted(got)] == list(enumerate(values, 1)) and {r.file_no for r in got} == {0}
     parts = [f for f in os.listdir(target) if f.startswith("part-")]
     assert len(parts) == 1
     assert open(os.path.join(target, parts[0]), encoding="utf-8").read() == "".join(v + "\n" for v in values)
 
 
+def _written(folder):
+    """The lines of each file, in the order of the files' names."""
+    names = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return [open(os.path.join(folder, f), encoding="utf-8", newline="\n").read().split("\n")[:-1] for f in names]
+
+
+@pytest.mark.parametrize("n", [1, 3, 8, 40])
+@pytest.mark.parametrize("distinct", [True, False])
+def test_compacted_files_follow_one_another(spark, workdir, n, distinct):
+    rng = random.Random(n)
+    values = [rng.choice("abcé") * rng.choice([1, 2, 3, 400]) + str(rng.randint(0, 9)) for _ in range(300)] + ["a\rb", "", "z" * 5000]
+    want = sorted(set(values) if distinct else values, key=lambda v: v.encode())
+    lines = spark.createDataFrame([(v,) for v in values], "value string").repartition(5)
+    got = compact(lines, f"{workdir}/out", f"{workdir}/in", distinct, n=n).orderBy("pos").collect()
+    files = _written(f"{workdir}/out")
+    assert len(files) == n and [v for f in files for v in f] == want
+    assert [(r.pos, r.value) for r in got] == list(enumerate(want, 1))
+    assert [[r.value for r in got if r.file_no == i] for i in range(n)] == files
+    size = sum(len(v.encode()) + 1 for v in want)
+    for f in files:
+        assert len(f) <= 2 * len(want) / n + 1
+        assert sum(len(v.encode()) + 1 for v in f) <= 2 * size / n + 5001
+
+
+def test_compacting_nothing_still_writes_every_file(spark, workdir):
+    none = spark.createDataFrame([], "value string")
+    assert compact(none, f"{workdir}/out", f"{workdir}/in", True, n=4).count() == 0
+    assert _written(f"{workdir}/out") == [[]] * 4
+    with pytest.raises(ValueError):
+        compact(none, f"{workdir}/out", f"{workdir}/in", True, n=0)
+
+
+def test_redistributed_files_are_as_many_as_asked_and_of_similar_size(spark, workdir):
+    few = spark.createDataFrame([("a",), ("b\rc",), ("d",), ("d",)], "value string")
+    back = plans.redistribute_lines(spark, few, f"{workdir}/few", f"{workdir}/in", n=10)
+    assert sorted(sum(_written(f"{workdir}/few"), [])) == ["a", "b\rc", "d", "d"] == sorted(r.value for r in back.collect())
+    assert len(_written(f"{workdir}/few")) == 10
+    many = spark.range(4000).selectExpr("if(id % 4 = 0, 'a frequent line', repeat(id, 1 + id % 7)) as value")
+    redistribute(many, f"{workdir}/many", f"{workdir}/in", 4)
+    sizes = [sum(len(v) + 1 for v in f) for f in _written(f"{workdir}/many")]
+    assert max(sizes) < 1.05 * min(sizes)
+
+
 def test_overlapping_target_is_refused(spark, file_root):
     lines = read_small_files(spark, file_root)
     with pytest.raises(ValueError):

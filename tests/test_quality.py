@@ -4,7 +4,7 @@ import pytest
 
 from rowsmith.operators import quality as ops
 from rowsmith.plans.sites import clean_route_audit
-from rowsmith.sinks.audit import AuditTarget
+from rowsmith.sinks.audit import AuditTarget, append_audit
 
 # made-up site records: id TAB url TAB name TAB age, url and age padded
 RECORDS = [
@@ -76,3 +76,16 @@ def test_job_with_only_dirty_records(spark, tmp_path):
     rows = clean_route_audit(spark, str(src), str(tmp_path / "out"), audit).collect()
     assert rows == []
     assert [(r.all_count, r.dirty_count) for r in audit.read(spark).collect()] == [(2, 2)]
+
+
+def test_one_run_of_the_audit_table_is_read_alone(spark, tmp_path):
+    audit = AuditTarget("test_audit_by_run", location=str(tmp_path / "audit"))
+    for i in range(3):
+        assert append_audit(spark, audit, f"site:{i}", 10 + i, i).first().all_count == 10 + i
+    assert audit.read(spark).columns == ["run_id", "all_count", "dirty_count", "created_at"]
+    assert audit.run(spark, "site:1").first().dirty_count == 1
+    assert len(audit.read(spark).inputFiles()) == 3 and len(audit.run(spark, "site:1").inputFiles()) == 1
+    # a new catalog finds the rows that are there
+    spark.sql("DROP TABLE test_audit_by_run")
+    audit.ensure(spark)
+    assert audit.read(spark).count() == 3
