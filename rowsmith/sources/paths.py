@@ -32,6 +32,25 @@ def create_empty(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a few words to a file (replaced)."""
+    system, path = _path(spark, location)
+    out = system.create(path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The words written to a file; none if it is missing."""
+    system, path = _path(spark, location)
+    if not system.exists(path):
+        return ""
+    stream = system.open(path)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _path(spark, location)
     return system.exists(path)

@@ -1,28 +1,28 @@
 """Exactly-once processing of redelivered topic messages.
 
-A message is known by its topic, partition and offset. The offsets processed so
-far are kept as runs without gaps, so the record is exact, whatever order
-messages arrive in, and stays small: a partition read from its start is one run.
+A message is known by its topic, partition and offset. Which offsets have been
+processed is kept exactly, as one bit each, in bitmaps of ``BLOCK`` offsets. So
+neither the order in which messages arrive nor gaps between their offsets (as in
+compacted or transactional topics) matter for the record's size. The bitmaps are
+stored by section: 256 blocks, or 8 million offsets, of one topic partition.
 
 Each micro-batch (``foreachBatch``) then
 
-1. reads the newest record written by an earlier batch,
-2. drops the messages in it, before anything is shuffled, and hands one copy of
-   each other message to the job's handler, which writes its output under
-   ``batch_id=<id>`` with overwrite,
-3. writes the record with the batch's own offsets added into slot
-   ``batch_id % SLOTS`` with overwrite.
-
-Records rotate through a fixed number of slots, so reading them costs the same
-after a million batches as after one. A batch replayed after a failure rewrites
-exactly its own folders and ignores its own earlier record; a crash while
-writing a slot leaves the previous batch's slot intact. Progress through the
-source is kept in the query checkpoint.
+1. reads the sections that its messages lie in, and no others,
+2. drops the messages that are marked there, and hands one copy of each other
+   message to the job's handler, which writes its output under ``batch_id=<id>``
+   with overwrite,
+3. writes these sections again, with the batch's own offsets marked.
+
+A batch thus costs the same after a million batches as after one. Each section has
+two places and is written to them in turn. A batch replayed after a failure ignores
+what it wrote itself and rewrites exactly its own places and folders; a crash while
+writing leaves the previous state intact. Progress through the source is kept in the
+query checkpoint.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,78 +32,69 @@ from rowsmith.sources.paths import exists
 from rowsmith.sources.topics import MESSAGE_ID
 
 Handler = Callable[[DataFrame, int], None]
-_BATCH_DIR = re.compile(r"/batch_id=(-?[0-9]+)/")
-_RUNS_SCHEMA = "topic STRING, partition INT, first BIGINT, last BIGINT, batch BIGINT"
-SLOTS = 3
-#: Offsets of a partition that are compared with processed runs at a time.
-BLOCK = 100_000
+#: Offsets that one of Spark's bitmaps holds, and in powers of two: offsets per block and per section.
+BLOCK = 32_768
+_BLOCK_BITS, _SECTION_BITS = 15, 23
+SECTION = ["topic", "partition", "section"]
+_MARKS_SCHEMA = "topic STRING, partition INT, section BIGINT, block BIGINT, bits BINARY, slot INT, batch BIGINT"
 
 
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def _slot_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/slot={int(batch_id) % SLOTS}"
+def _in_section(offset: Column) -> Column:
+    return F.shiftright(offset, _SECTION_BITS)
 
 
-def written_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with files under ``root/batch_id=<id>`` (a listing; no file is read)."""
-    if not exists(spark, root):
-        return []
-    # a fixed-schema reader only lists the files; nothing is opened
-    files = spark.read.format("text").load(root).inputFiles()
-    ids = {int(m.group(1)) for f in files if (m := _BATCH_DIR.search(f))}
-    return sorted(ids)
+def _in_block(offset: Column) -> Column:
+    return F.shiftright(offset, _BLOCK_BITS)
 
 
-def read_runs(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
-    """``(topic, partition, first, last)``: runs of processed offsets, from the newest
-    record written before ``before_batch``; None if there is none."""
-    if before_batch <= 0 or not exists(spark, root):
-        return None
-    newest = spark.read.schema(_RUNS_SCHEMA).parquet(root).where(F.col("batch") < before_batch).agg(F.max("batch")).first()[0]
-    if newest is None:
-        return None
-    # only the newest slot is read; it is never the slot this batch overwrites
-    runs = spark.read.schema(_RUNS_SCHEMA).parquet(_slot_folder(root, newest))
-    return runs.where(F.col("batch") == newest).drop("batch")
+def read_marks(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """The newest bitmaps, written before ``batch_id``, of the sections that the messages of ``batch`` lie in."""
+    spark = batch.sparkSession
+    # one row per topic partition, or per 8 million offsets of it
+    touched = batch.select("topic", "partition", _in_section(F.col("offset")).alias("section")).distinct().collect()
+    places = [f"{root}/place={r.topic.encode().hex()}-{r.partition}-{r.section}-{slot}" for r in touched for slot in (0, 1)]
+    places = [p for p in places if exists(spark, p)]
+    if not places:
+        return spark.createDataFrame([], _MARKS_SCHEMA)
+    marks = spark.read.schema(_MARKS_SCHEMA).parquet(*places).where(F.col("batch") < batch_id)
+    newest = F.max("batch").over(Window.partitionBy(*SECTION))
+    return marks.withColumn("newest", newest).where("batch = newest").drop("newest")
 
 
-def _block(offset: str) -> Column:
-    return F.floor(F.col(offset) / BLOCK)
-
-
-def merge_runs(runs: DataFrame, *within: str) -> DataFrame:
-    """Join runs (topic, partition, first, last) that overlap or touch, per partition and ``within``."""
-    by = Window.partitionBy("topic", "partition", *within).orderBy("first", "last")
-    reached = F.max("last").over(by.rowsBetween(Window.unboundedPreceding, -1))
-    starts = runs.withColumn("starts", F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1)))
-    return (
-        starts.withColumn("run", F.sum("starts").over(by))
-        .groupBy("topic", "partition", *within, "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .select("topic", "partition", "first", "last")
-    )
-
-
-def fresh_messages(batch: DataFrame, runs: DataFrame | None) -> DataFrame:
-    """One copy of each message of ``batch`` that lies in none of the processed ``runs``."""
-    if runs is None:
-        return batch.dropDuplicates(MESSAGE_ID)
-    touched = batch.select("topic", "partition", _block("offset").alias("block")).distinct()
-    # runs can be long; each is looked at in the blocks of this batch alone
-    held = touched.join(runs, ["topic", "partition"]).where(
-        (F.col("block") >= _block("first")) & (F.col("block") <= _block("last"))
+def fresh_messages(batch: DataFrame, marks: DataFrame) -> DataFrame:
+    """One copy of each message of ``batch`` that is not marked as processed."""
+    marks = marks.select(*[F.col(c).alias(f"marked_{c}") for c in ("topic", "partition", "block", "bits")])
+    same = (
+        (F.col("topic") == F.col("marked_topic"))
+        & (F.col("partition") == F.col("marked_partition"))
+        & (_in_block(F.col("offset")) == F.col("marked_block"))
     )
-    held = held.select(*[F.col(c).alias(f"held_{c}") for c in ("topic", "partition", "block", "first", "last")])
-    seen = (
-        (F.col("topic") == F.col("held_topic"))
-        & (F.col("partition") == F.col("held_partition"))
-        & (_block("offset") == F.col("held_block"))
-        & F.col("offset").between(F.col("held_first"), F.col("held_last"))
+    at = F.col("offset").bitwiseAND(F.lit(BLOCK - 1))
+    byte = F.substring("marked_bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    fresh = batch.join(marks, same, "left").where(~F.coalesce(marked, F.lit(False)))
+    return fresh.select(*batch.columns).dropDuplicates(MESSAGE_ID)
+
+
+def write_marks(batch: DataFrame, marks: DataFrame, root: str, batch_id: int) -> None:
+    """Write the sections of ``marks`` and of the messages of ``batch`` with these messages marked."""
+    blocks = [*SECTION, "block"]
+    offset = F.col("offset")
+    own = batch.select("topic", "partition", _in_section(offset).alias("section"), _in_block(offset).alias("block"), "offset")
+    own = own.groupBy(*blocks).agg(F.bitmap_construct_agg(offset.bitwiseAND(F.lit(BLOCK - 1))).alias("bits"))
+    merged = own.withColumn("slot", F.lit(None).cast("int")).unionByName(marks.drop("batch"))
+    merged = merged.groupBy(*blocks).agg(F.bitmap_or_agg("bits").alias("bits"), F.max("slot").alias("slot"))
+    slot = 1 - F.coalesce(F.max("slot").over(Window.partitionBy(*SECTION)), F.lit(1))
+    merged = merged.withColumn("slot", slot).withColumn("batch", F.lit(int(batch_id)).cast("long"))
+    place = F.concat_ws("-", F.lower(F.hex("topic")), "partition", "section", "slot")
+    (
+        merged.withColumn("place", place)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place").parquet(root)
     )
-    return batch.join(held, seen, "left_anti").dropDuplicates(MESSAGE_ID)
 
 
 def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int], None]:
@@ -111,13 +102,9 @@ def exactly_once(handler: Handler, state_root: str) -> Callable[[DataFrame, int]
     root = f"{state_root.rstrip('/')}/processed"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        runs = read_runs(batch.sparkSession, root, batch_id)
-        handler(fresh_messages(batch, runs), batch_id)
-        own = batch.select("topic", "partition", F.col("offset").alias("first"), F.col("offset").alias("last")).distinct()
-        own = merge_runs(own.withColumn("block", _block("first")), "block")
-        merged = merge_runs(own if runs is None else own.unionByName(runs))
-        merged = merged.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-        merged.write.mode("overwrite").parquet(_slot_folder(root, batch_id))
+        marks = read_marks(batch, root, batch_id)
+        handler(fresh_messages(batch, marks), batch_id)
+        write_marks(batch, marks, root, batch_id)
 
     return on_batch
 

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.access import parse_access_log
 from rowsmith.operators.tokens import tokenize
+from rowsmith.sources.paths import exists, read_note, write_note
 from rowsmith.sources.topics import MESSAGE_ID, TOPIC_SCHEMA, decode, select_assignment
-from rowsmith.streaming.exactly_once import (
-    batch_folder, exactly_once, read_batches, run_until_caught_up, written_batches,
-)
+from rowsmith.streaming.exactly_once import batch_folder, exactly_once, read_batches, run_until_caught_up
 
 
 def _paths(state: str) -> tuple[str, str]:
@@ -83,27 +82,38 @@ def _snapshots(output: str) -> str:
     return f"{output.rstrip('/')}/snapshots"
 
 
+def _newest(spark: SparkSession, output: str, before: int | None = None) -> tuple[int, int]:
+    """The last batch written (before ``before``) and the last one with a snapshot; -1 for none."""
+    found = [(-1, -1)]
+    for slot in (0, 1):
+        note = read_note(spark, f"{output.rstrip('/')}/newest/{slot}")
+        if note.endswith("\n"):  # else a crash cut it off
+            batch, snapshot = map(int, note.split())
+            if before is None or batch < before:
+                found.append((batch, snapshot))
+    return max(found)
+
+
+def _note_newest(spark: SparkSession, output: str, batch_id: int, snapshot: int) -> None:
+    """Note a finished batch. Two files take turns, so a crash while writing leaves the note before."""
+    write_note(spark, f"{output.rstrip('/')}/newest/{batch_id % 2}", f"{batch_id} {snapshot}\n")
+
+
 def merged_result(spark: SparkSession, output: str, merge: Merge,
                   through_batch: int | None = None) -> DataFrame:
     """The running result: the latest snapshot merged with the deltas written after it.
 
     With ``through_batch`` only snapshots before it and deltas up to it count,
-    which is how the snapshot for that batch is built. Older deltas are pruned
-    by their ``batch_id`` folder, so a read costs one snapshot plus at most
-    ``COMPACT_EVERY`` deltas.
+    which is how the snapshot for that batch is built. A read opens one snapshot
+    and at most ``COMPACT_EVERY`` deltas, and lists no older ones.
     """
-    snaps = written_batches(spark, _snapshots(output))
-    if through_batch is not None:
-        snaps = [b for b in snaps if b < through_batch]
-    last = snaps[-1] if snaps else None
-    deltas = spark.read.parquet(_deltas(output))
-    if last is not None:
-        deltas = deltas.where(F.col("batch_id") > last)
-    if through_batch is not None:
-        deltas = deltas.where(F.col("batch_id") <= through_batch)
-    parts = deltas.drop("batch_id")
-    if last is not None:
-        parts = spark.read.parquet(batch_folder(_snapshots(output), last)).unionByName(parts)
+    last, snapshot = _newest(spark, output, through_batch)
+    last = last if through_batch is None else through_batch
+    folders = [batch_folder(_deltas(output), b) for b in range(snapshot + 1, last + 1)]
+    # the folder of batch -1 is empty, but has the columns
+    parts = spark.read.parquet(batch_folder(_deltas(output), -1), *[f for f in folders if exists(spark, f)])
+    if snapshot >= 0:
+        parts = spark.read.parquet(batch_folder(_snapshots(output), snapshot)).unionByName(parts)
     return merge(parts)
 
 
@@ -122,9 +132,12 @@ def _delta_job(stream: DataFrame, state: str, output: str, delta: Merge, merge:
     def handle(fresh: DataFrame, batch_id: int) -> None:
         spark = fresh.sparkSession
         delta(fresh).write.mode("overwrite").parquet(batch_folder(_deltas(output), batch_id))
-        if (batch_id + 1) % compact_every == 0:
-            snapshot = merged_result(spark, output, merge, through_batch=batch_id)
-            snapshot.write.mode("overwrite").parquet(batch_folder(_snapshots(output), batch_id))
+        _, snapshot = _newest(spark, output, batch_id)
+        if batch_id - snapshot >= compact_every:
+            whole = merged_result(spark, output, merge, through_batch=batch_id)
+            whole.write.mode("overwrite").parquet(batch_folder(_snapshots(output), batch_id))
+            snapshot = batch_id
+        _note_newest(spark, output, batch_id, snapshot)
 
     run_until_caught_up(stream, checkpoint, exactly_once(handle, marks))
 
