@@ -7,6 +7,7 @@ are read from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -25,16 +26,13 @@ from rowsmith.llm.token_counts import count_section_tokens
 from rowsmith.llm.whitening import whitened_components
 from rowsmith.sources.tables import read_table
 
-#: Key of the surrogates where the environment variable SURROGATE_KEY gives none. Anyone who has it can test guesses.
-OPEN_KEY = "surrogates-without-secrecy"
-
-
 def tokenizer_file(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def surrogate_key() -> bytes:
-    return os.environ.get("SURROGATE_KEY", OPEN_KEY).encode()
+    """The secret that the environment variable SURROGATE_KEY gives, or a random one, which differs between runs."""
+    return os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
 
 
 def language_model(spark: SparkSession, base: str) -> LanguageModel:

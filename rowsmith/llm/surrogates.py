@@ -19,6 +19,7 @@ import hmac
 import json
 import re
 from collections.abc import Iterable, Iterator
+from ipaddress import ip_address
 
 import pandas as pd
 import pyarrow as pa
@@ -55,6 +56,17 @@ KNOWN = {
 GENDER = {n: g for g in "fm" for n in KNOWN[g].split() + FIRST["latin", g] + FIRST["cyrillic", g]}
 #: Capitalised words that follow a first name in headings and are no family names.
 NO_FAMILY = "And Of The In Is Was Or For On At To With Says Said Und Der Die Das Et Y И".split()
+#: Words that make the names before them those of places and institutions.
+PLACES = (
+    "Academy Airport Arena Avenue Award Bay Beach Boulevard Bridge Castle Cathedral Centre Center Church City Clinic College Collection Company Conference Cottage County Court Creek Drive "
+    "Falls Foundation Garden Gardens Gallery Glacier Hall Harbor Harbour Highway Hill Hills Hospital Hotel House Institut Institute Island Islands Lake Lane Library Lodge Memorial Mountain "
+    "Mountains Museum Palace Park Peak Peninsula Place Platz Plaza Prize River Road School Springs Square Stadium Station Stiftung Strait Straße Street Terminal Theater Theatre Tower Trail "
+    "Trophy Universität University Valley Village"
+).split()
+#: Those of them that are also family names.
+PLACES_AND_FAMILIES = "Castle Church Court Garden Hall Hill Hills House Lake Lane Lodge Park Place School Street Tower".split()
+#: Words that make the names after them those of places.
+BEFORE_PLACES = "Cape Fort Lake Mount Point Port Saint Sankt San Santa Santo São St".split()
 #: Syllables from which family names are put together, so that there are enough of them.
 SYLLABLES = {
     "latin": "ba ber bor dal den dor fal fen gar hal hol kar kel lan len lin mar mel mor nel nor pal ran rel ron sal sel tan tor val ver wen".split(),
@@ -77,20 +89,25 @@ def _any_of(words: Iterable[str]) -> str:
 
 _TITLED = re.compile(rf"(?P<title>{_any_of(sum(TITLES.values(), []))})\.? (?:{_any_of(TITLES['any'])}\.? )*{_INITIALS}(?P<name>{_PART}(?: {_INITIALS}{_PART}){{0,2}})")
 _UNTITLED = re.compile(
-    rf"(?P<name>{_any_of(GENDER)}(?:[ -]{_any_of(GENDER)}(?= ))* {_INITIALS}(?:(?:von|van|de|der|den|di|da|del|dos|zu) )*(?!{_any_of(NO_FAMILY)}(?!\w)){_PART})(?!\w)"
+    rf"(?P<name>{_any_of(GENDER)}(?:[ -]{_any_of(GENDER)}(?= ))* {_INITIALS}(?:(?:von|van|de|der|den|di|da|del|dos|zu) )*(?!{_any_of({*NO_FAMILY, *PLACES}.difference(PLACES_AND_FAMILIES))}(?!\w)){_PART})(?!\w)"
 )
 _NAME_PART = re.compile(_PART)
+_PLACE = re.compile(rf"(?:[ -]{_UPPER}{_LOWER}+)?[ -]{_any_of(PLACES)}(?!\w)")
+_BEFORE_PLACE = re.compile(rf"(?<!\w){_any_of(BEFORE_PLACES)}\.?[ -]\Z")
 _CAPITALISED = re.compile(rf"{_UPPER}{_LOWER}+(?=[ -])")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _NUMBERED = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w+%-][\w.+%-]*@[\w-]+(?:\.[\w-]+)+)"
-    r"|(?P<secret>(?<![\w-])(?:[0-9a-fA-F]{32,128}|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|sk-[\w-]{20,100})(?![\w-]))"
+    r"|(?P<secret>(?<![\w-])(?:[0-9a-fA-F]{32,}+|AKIA[0-9A-Z]{16}|gh[pousr]_\w{36,}+|sk-[\w-]{20,}+|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)(?![\w-]))"
+    r"|(?P<password>(?i:(?<=password: )|(?<=password=)|(?<=passwort: )|(?<=passwd=)|(?<=pwd=))(?=\S*\d)[^\s,;&'\"]{6,})"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
-    rf"|(?P<ip>(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)|(?<![\w:])(?:[0-9a-fA-F]{{1,4}}:){{7}}[0-9a-fA-F]{{1,4}}(?![\w:]))"
+    rf"|(?P<ip>(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"
+    r"|(?<![\w:])(?=[a-fA-F:]*\d)(?=[0-9a-fA-F:]*::|(?:[0-9a-fA-F]{1,4}:){7})[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){1,7}(?![\w:]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w.-])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?![\w-]|\.\d))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
-    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w|[.-]\d))"
+    r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+    r"|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}(?:[ -]?\d{2,4}){1,2})(?!\w|[.-]\d))"
 )
 _BETWEEN = r"\(0\)|[ .()-]"
 _SEPARATORS = re.compile(_BETWEEN)
@@ -125,6 +142,13 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _is_address(value: str) -> bool:
+    try:
+        return bool(ip_address(value))
+    except ValueError:
+        return False
+
+
 def _digit_sum(number: str) -> int:
     """The sum modulo 10 that is 0 for a valid card number: every second digit from the right counts double."""
     digits = [int(c) for c in reversed(number) if c.isdigit()]
@@ -144,6 +168,8 @@ def _names(text: str) -> Iterator[tuple[int, int, str, str]]:
     for m in (*_TITLED.finditer(text), *known_first):
         if not m or m.start() and text[m.start() - 1].isalnum():
             continue
+        if "title" not in m.groupdict() and (_PLACE.match(text, m.end()) or _BEFORE_PLACE.search(text, max(0, m.start() - 10), m.start())):
+            continue
         *first, family = _NAME_PART.findall(m["name"])
         kinds.setdefault(family, "family")
         title = m.groupdict().get("title")
@@ -162,7 +188,8 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         (*m.span(), m.lastgroup, m[0])
         for a, b in _stretches(text)
         for m in _NUMBERED.finditer(text, a, b)
-        if (not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0) and (not m["phone"] or sum(map(str.isdigit, m[0])) >= PHONE_DIGITS)
+        if (not m["ip"] or _is_address(m[0])) and (not m["card"] or m[0][0] in "23456" and _digit_sum(m[0]) == 0)
+        and (not m["phone"] or sum(map(str.isdigit, m[0])) >= PHONE_DIGITS)
     ]
     out += _names(text)
     apart, end = [], 0
@@ -220,10 +247,10 @@ def _drawn(key: bytes, kind: str, value: str, turn: int) -> str:
         return ".".join(str(draw.below(254) + 1) for _ in range(4))
     out = []
     hexadecimal = kind in ("secret", "ip") and not re.search("[^0-9a-f:]", value)
-    kept = _COUNTRY.match(value).end() if kind == "phone" else {"iban": 2, "card": 1}.get(kind, 0)
+    kept = _COUNTRY.match(value).end() + value.startswith("+10") if kind == "phone" else {"iban": 2, "card": 1}.get(kind, 0)
     for i, c in enumerate(value + "0" * longer):
         if i < kept:
-            out.append(c)  # the country of a phone number or account, or the network of a card
+            out.append(c)  # the country or a leading zero of a phone number or account, or the network of a card
         elif hexadecimal and c != ":":
             out.append("0123456789abcdef"[draw.below(16)])
         elif c.isdigit():
@@ -315,16 +342,17 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
         return texts.map(lambda t: [{"kind": k, "value": v} for k, v in {(k, identity(k, v)) for _, _, k, v in entities(t)}])
 
     text = F.col("text").cast("string")
+    key_column, turns_column = (f"{name}_{'_'.join(docs.columns)}" for name in ("text", "turns"))  # no column has such a name
     refused = stored(distinct_surrogates(find_entities(docs), key).where("turn > 0").select("kind", "value", "turn"), "refused")
     if refused.isEmpty():
         return docs.withColumn("text", first_draws(text))
     small = F.broadcast if refused.count() <= BROADCAST_VALUES else lambda df: df
-    mentions = docs.select(F.sha2(text, 256).alias("_text"), F.explode(values(text)).alias("e")).select("_text", "e.*").distinct()
+    mentions = docs.select(F.sha2(text, 256).alias(key_column), F.explode(values(text)).alias("e")).select(key_column, "e.*").distinct()
     turn = F.to_json(F.array(F.col("kind"), F.col("value"), F.col("turn").cast("string")))
-    of_text = mentions.join(small(refused), ["kind", "value"]).groupBy("_text").agg(
-        F.concat(F.lit("["), F.array_join(F.collect_list(turn), ","), F.lit("]")).alias("_turns")
+    of_text = mentions.join(small(refused), ["kind", "value"]).groupBy(key_column).agg(
+        F.concat(F.lit("["), F.array_join(F.collect_list(turn), ","), F.lit("]")).alias(turns_column)
     )
     of_text = stored(of_text, "refused")
     small = F.broadcast if of_text.count() <= BROADCAST_VALUES else lambda df: df
-    joined = docs.withColumn("_text", F.sha2(text, 256)).join(small(of_text), "_text", "left")
-    return joined.withColumn("text", later_draws(text, F.col("_turns"))).select(docs.columns)
+    joined = docs.withColumn(key_column, F.sha2(text, 256)).join(small(of_text), key_column, "left")
+    return joined.withColumn("text", later_draws(text, F.col(turns_column))).select(docs.columns)

@@ -240,3 +240,29 @@ def test_languages_on_held_out_documents(spark, sf01):
     assert fit_languages(docs.limit(0)).predict("text") == ("und", 0.0, False)
     codes = codewords(12)
     assert min((codes[i] != codes[k]).sum() for i in range(12) for k in range(i)) >= 10
+
+
+def test_secrets_and_addresses_of_any_length_and_form():
+    # made-up keys, addresses and passwords
+    found = ["sk-proj-" + "a1B2" * 40, "0123456789abcdef" * 13, "eyJhbGciOi1.eyJzdWIiOiIx.c2lnbmF0dXJl", "fe80::1", "2001:db8::8a2e:370:7334", "2001:db8:1:2:3:4:5:6"]
+    for value in found:
+        assert [v for *_, v in surrogates.entities(f"This is it: {value}, at 10:30:15.")] == [value]
+        assert value not in surrogates._replaced(f"x {value} y", b"key", {})
+    assert [v for *_, v in surrogates.entities("Call (030) 1234567 or 0171 2345678. Password: hunter22")] == ["(030) 1234567", "0171 2345678", "hunter22"]
+    assert surrogates.surrogate(b"key", "phone", "0171 2345678")[0] == "0"
+    assert surrogates.entities("std::string a::b 12:30:45 the password is good, 007-12") == []
+
+
+def test_places_are_no_people():
+    text = "Virginia Beach, San Francisco Bay, Charles River, the Max Planck Institute, St. Paul Cathedral and Victoria Station"
+    assert surrogates.entities(text) == []
+    assert [v for *_, v in surrogates.entities("Mr Max Planck and Virginia Woolf")] == ["Max", "Planck", "Virginia", "Woolf"]
+
+
+def test_surrogates_leave_columns_of_any_name(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"ann{i}@x.org", "kept", 5) for i in range(3)], "doc_id long, text string, _text string, _turns int")
+    draw = surrogates.surrogate
+    monkeypatch.setattr(surrogates, "REFUSED", 1)
+    monkeypatch.setattr(surrogates, "_drawn", lambda key, kind, value, turn: f"u{int(value[3]) // 2 + 10 * turn}@example.org")
+    got = surrogates.replace_entities(docs, b"key").collect()
+    assert draw and {(r._text, r._turns) for r in got} == {("kept", 5)} and len({r.text for r in got}) == 3
