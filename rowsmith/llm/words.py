@@ -7,9 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, functions as F
 
 
+#: Scripts that are written without spaces between words; each of their letters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
 def plain_words(text: Column) -> Column:
-    """Lower-case runs of letters, marks and digits; null gives an empty array."""
-    spaced = F.trim(F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
+    """Lower-case runs of letters, marks and digits, and single letters of ``UNSPACED`` scripts; null gives an empty array."""
+
+    def apart(t: Column) -> Column:
+        return F.when(t.rlike(UNSPACED), F.regexp_replace(t, UNSPACED, " $1 ")).otherwise(t)
+
+    lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    # most texts have none of these letters, and those in ASCII cannot
+    lower = once(lower, lambda t: F.when(F.octet_length(t) > F.length(t), apart(t)).otherwise(t))
+    spaced = F.trim(F.regexp_replace(lower, r"[^\p{L}\p{M}\p{N}]+", " "))
     return once(spaced, lambda t: F.when(t != "", F.split(t, " ")).otherwise(F.array().cast("array<string>")))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.llm import near_duplicates, surrogates
+from rowsmith.llm import contamination, near_duplicates, surrogates
 from rowsmith.llm.chats import maximal_chats
 from rowsmith.llm.contamination import contained_items, without_contained_items
 from rowsmith.llm.extraction import extract_main_text, main_text
@@ -266,3 +266,45 @@ def test_surrogates_leave_columns_of_any_name(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "_drawn", lambda key, kind, value, turn: f"u{int(value[3]) // 2 + 10 * turn}@example.org")
     got = surrogates.replace_entities(docs, b"key").collect()
     assert draw and {(r._text, r._turns) for r in got} == {("kept", 5)} and len({r.text for r in got}) == 3
+
+
+def test_short_items_and_text_without_spaces_are_found(spark):
+    texts = ["They say that the answer is Paris, of course.", "前に何かあって、富士山の高さは何メートルですか。そして続きます。", "The answer was Paris", "Is Paris the answer", None]
+    items = spark.createDataFrame([(1, "The answer is Paris"), (2, "富士山の高さは何メートルですか")], "item_id long, text string")
+    got = contained_items(table(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in got} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
+def test_common_wording_makes_no_candidates(spark):
+    stem = numbered(30)
+    items = spark.createDataFrame([(i, f"{stem} {numbered(25, 100 * i + 1000)}") for i in range(60)], "item_id long, text string")
+    texts = [f"{stem} {numbered(40, 100_000 + 100 * i)}" for i in range(60)]
+    known = contamination._items(items).withColumn("item_shingles", F.size("shingles"))
+    assert contamination._candidates(table(spark, texts), known, [5], 75).count() == 0
+
+
+def test_contained_items_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+
+    def words(n):
+        return [f"w{k}" for k in rng.integers(0, 60, n)]
+
+    items = [words(n) for n in [1, 3, 4, 5, 6, 9, 20, 40, 80] for _ in range(3)]
+    texts = []
+    for item in items:
+        at = rng.integers(0, max(1, len(item) // 3))
+        texts.append(words(rng.integers(0, 200)) + item[at:] + words(rng.integers(0, 50)))
+    texts += [words(2), words(300)]
+
+    def grams(w, n):
+        return {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+
+    want = {}
+    for k, item in enumerate(items):
+        n = min(5, len(item))
+        for i, text in enumerate(texts):
+            share = len(grams(item, n) & grams(text, n)) / len(grams(item, n))
+            if share >= 0.75:
+                want[i, k] = share
+    got = contained_items(table(spark, [" ".join(t) for t in texts]), spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.containment for r in got.collect()} == want
