@@ -1,6 +1,7 @@
 """Text operators on small made-up rows: nulls, empty and repeated texts, extra columns, empty tables."""
 
 import os
+import textwrap
 import tracemalloc
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.llm import contamination, near_duplicates, surrogates
+from rowsmith.llm import contamination, licences, near_duplicates, surrogates
 from rowsmith.llm.chats import maximal_chats
 from rowsmith.llm.contamination import contained_items, without_contained_items
 from rowsmith.llm.extraction import extract_main_text, main_text
@@ -308,3 +309,26 @@ def test_contained_items_match_brute_force(spark):
                 want[i, k] = share
     got = contained_items(table(spark, [" ".join(t) for t in texts]), spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string"))
     assert {(r.doc_id, r.item_id): r.containment for r in got.collect()} == want
+
+
+def test_licence_texts_anywhere_in_a_document(spark):
+    full = {name: " ".join(text.split()) for name, text in licences.TEXTS}
+    wrapped = "int x; /*\n * " + "\n * ".join(textwrap.wrap(dict((t[:20], t) for _, t in licences.NOTICES)["This program is free"], 60)) + "\n */"
+    texts = [
+        f"Some words first. Copyright (c) 2024 Example\n\n{full['MIT']}\n\nAnd more.",
+        f"Copyright 2020, the Example authors. {full['BSD-3-Clause'].replace('copyright holder nor', 'Example Project nor')}",
+        f"Copyright 2020. {full['BSD-2-Clause']}",
+        "Copyright (c) 2024 Example. Released under the MIT License. Enjoy it.",
+        wrapped, full["ISC"], f"{full['Apache-2.0']} And so on.",
+        "All rights reserved. " + numbered(300) + " Licensed under CC BY 4.0. " + numbered(300), full["MIT"][:300],
+    ]
+    got = licence_notices(table(spark, texts), notices(spark)).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found == {
+        0: {"MIT"}, 1: {"BSD-3-Clause"}, 2: {"BSD-2-Clause"}, 3: {"MIT"}, 4: {"GPL-3.0-or-later"}, 5: {"ISC"}, 6: {"Apache-2.0"},
+        7: {"LicenseRef-All-Rights-Reserved", "CC-BY-4.0"},
+    }
+    assert licence_notices(table(spark, []), notices(spark)).count() == 0
+    assert licence_notices(table(spark, texts), notices(spark).limit(0)).count() == 0
