@@ -332,3 +332,23 @@ def test_licence_texts_anywhere_in_a_document(spark):
     }
     assert licence_notices(table(spark, []), notices(spark)).count() == 0
     assert licence_notices(table(spark, texts), notices(spark).limit(0)).count() == 0
+
+
+STORY = "<p>The story, as it was told, is long. It goes on, and on.</p>" * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form action='/'><nav><a>Home</a></nav><h1>Title</h1>{STORY}</form>",
+        f"<body><article><p>Read more, now.</p></article><div><h1>Title</h1>{STORY}</div>",
+        f"<body><header>Site</header><article><header><h1>Title</h1></header><div>{STORY}</div></article><footer>(c)</footer>",
+        f"<body><nav><a>Home</a><div><h1>Title</h1>{STORY}</div></body>",
+        f"<body><nav>{'<li>A page of this site</li>' * 40}</nav><section><header><h1>Title</h1></header>{STORY}</section>",
+    ],
+    ids=["form around the page", "teaser", "own header", "unclosed menu", "long menu"],
+)
+def test_the_article_is_found_in_odd_pages(page):
+    text = main_text(page).split("\n\n")
+    assert [t for t in text if t not in ("Home", "Title")] == ["The story, as it was told, is long. It goes on, and on."] * 3
+    assert "Title" in text
