@@ -4,7 +4,8 @@ The model file is read as a protobuf message, and its normaliser, white-space
 marker, pieces with scores and byte fallback are rebuilt as a tokenizers
 pipeline, which encodes whole batches in several threads. ``differences`` holds
 the result against the sentencepiece library; every task compares a few probe
-texts before it starts, and fails if one differs.
+texts before it starts, and fails if one differs. Where two ways to cut a text have
+exactly the same score in a unigram model, the two libraries can choose differently.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 MARK = "▁"
+#: A character that stands for none and so occurs in no text.
+NOWHERE = "\uffff"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 PROBES = ("", " ", "Two  spaces, one\ttab\nand a line.", "déjà vu, Größe, ñandú", "日本語 \U0001f9ea <s> 0x0A", "aaaaaaaa 1234567890 ...")
@@ -77,14 +80,22 @@ def tokenizer(model: bytes) -> Tokenizer:
 
     steps = [normalizers.Precompiled(rules[2])] if rules.get(2) else []
     if rules[4]:
-        steps += [normalizers.Replace(Regex(" +"), " "), normalizers.Strip()]
+        steps += [normalizers.Replace(Regex(" +"), " "), normalizers.Replace(Regex(r"\A | \z"), "")]
     if rules[5]:
         steps.append(normalizers.Replace(" ", MARK))
     if rules[3]:
         steps.append(normalizers.Prepend(MARK if rules[5] else " "))
 
     if trained.get(3, UNIGRAM) == UNIGRAM:
-        built = Tokenizer(models.Unigram([(p, s) for p, s, _ in pieces], unk_id=unknown, byte_fallback=fallback))
+        # control, unused and byte pieces keep their ids, but text that looks like them must not become them
+        # (bytes need their names, so a score below that of any other way to write them keeps them out)
+        names = [p if kind in (NORMAL, USER_DEFINED, BYTE) else f"{NOWHERE}{p}" for p, _, kind in pieces]
+        worst = 10 * min(-1.0, *(s for _, s, _ in pieces))
+        # a user-defined piece beats all ways to write it with others: its score is that of the best piece for each byte
+        best = max((s for _, s, kind in pieces if kind == NORMAL), default=0.0)
+        scores = [{BYTE: worst, USER_DEFINED: len(p.encode()) * best - 0.1}.get(kind, s) for p, s, kind in pieces]
+        found = list(zip(names, scores, strict=True))
+        built = Tokenizer(models.Unigram(found, unk_id=unknown, byte_fallback=fallback))
     else:
         usable = {p: s for p, s, kind in pieces if kind in (NORMAL, USER_DEFINED)}
         merges = sorted(
@@ -96,8 +107,8 @@ def tokenizer(model: bytes) -> Tokenizer:
         built = Tokenizer(
             models.BPE(ids, [m[3:] for m in merges], unk_token=pieces[unknown][0], fuse_unk=True, byte_fallback=fallback)
         )
+        built.add_tokens([AddedToken(p, normalized=False) for p, _, kind in pieces if kind == USER_DEFINED])
     built.normalizer = normalizers.Sequence(steps)
-    built.add_tokens([AddedToken(p, normalized=False) for p, _, kind in pieces if kind == USER_DEFINED])
     back = [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
     built.decoder = decoders.Sequence(back + ([decoders.Strip(" ", 1, 0)] if rules[3] else []))
     return built

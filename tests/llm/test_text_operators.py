@@ -1,6 +1,7 @@
 """Text operators on small made-up rows: nulls, empty and repeated texts, extra columns, empty tables."""
 
 import os
+import struct
 import textwrap
 import tracemalloc
 
@@ -18,7 +19,7 @@ from rowsmith.llm.groups import connected_groups
 from rowsmith.llm.languages import codewords, fit_languages, held_out, identify_languages
 from rowsmith.llm.licences import licence_notices, notices
 from rowsmith.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
-from rowsmith.llm.pieces import decode_texts, differences, encode_texts
+from rowsmith.llm.pieces import PROBES, decode_texts, differences, encode_texts
 from rowsmith.llm.token_counts import count_section_tokens, tokens_by_section
 
 DOCS = "doc_id long, text string, id string, n int, words int"
@@ -352,3 +353,30 @@ def test_the_article_is_found_in_odd_pages(page):
     text = main_text(page).split("\n\n")
     assert [t for t in text if t not in ("Home", "Title")] == ["The story, as it was told, is long. It goes on, and on."] * 3
     assert "Title" in text
+
+
+def unigram_model(pieces, **rules):
+    """A SentencePiece model file with made-up pieces: (text, score, kind)."""
+
+    def field(number, value):
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        if isinstance(value, int):
+            return bytes([number << 3, value])
+        return bytes([number << 3 | 2, len(value)]) + value
+
+    vocabulary = b"".join(field(1, field(1, p.encode()) + field(2, s) + field(3, kind)) for p, s, kind in pieces)
+    bytes_too = b"\x98\x02\x01" if pieces[-1][2] == 6 else b""  # field 35
+    return vocabulary + field(2, field(3, 1) + bytes_too) + field(3, field(3, rules["prefix"]) + field(4, rules["trim"]) + field(5, 1))
+
+
+@pytest.mark.parametrize("fallback", [True, False])
+@pytest.mark.parametrize("prefix,trim", [(1, 1), (0, 0), (1, 0)])
+def test_unigram_models_encode_like_sentencepiece(fallback, prefix, trim):
+    words = ["▁", "a", "b", "s", "<", ">", "▁a", "ab", "▁ab", "bab", "\n", "\t", "/", "x", "0", "A"]
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((w, -2.0 - i * i / 50, 1) for i, w in enumerate(words)), ("abab", -0.5, 5), ("s/s", 0.0, 4)]
+    if fallback:
+        pieces += [(f"<0x{i:02X}>", -20.0, 6) for i in range(256)]
+    model = unigram_model(pieces, prefix=prefix, trim=trim)
+    texts = [*PROBES, "<s>", "ab <s> abab</s>", "  a  b ", "\n a\t", "bababab", "<0x0A>", "日é ab", "as/s s/s ss/s"]
+    assert differences(model, texts) == []
