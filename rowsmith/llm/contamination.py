@@ -23,16 +23,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from rowsmith.llm.storage import stored
+from rowsmith.llm.storage import small, stored
 from rowsmith.llm.words import plain_words, runs
 
 SHINGLE_WORDS = 5
-#: Tables of up to so many narrow rows (some 50 MB) are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
 def _shingled(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -68,12 +62,12 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 75) -> Dat
     found = stored(_candidates(docs, items, widths, percent), "candidates")
 
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string"))
-    texts = docs.join(_small(found.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = docs.join(small(found.select("doc_id").distinct()), "doc_id", "left_semi")
     pairs = (
         _shingled(texts, widths)
         .withColumnRenamed("shingles", "of_doc")
         .join(found, "doc_id")
-        .join(_small(items), "item_id")
+        .join(small(items), "item_id")
         .withColumn("shared_shingles", F.size(F.array_intersect("shingles", "of_doc")))
         .where(F.col("shared_shingles") * 100 >= F.col("item_shingles") * percent)
     )
@@ -98,10 +92,10 @@ def _candidates(docs: DataFrame, items: DataFrame, widths: Sequence[int], percen
 
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string"))
     each = _shingled(docs, widths).select("doc_id", F.size("shingles").alias("n"), F.explode_outer("shingles").alias("shingle"))
-    return each.join(_small(by_hash), "shingle").where("n >= least").select("doc_id", "item_id").distinct()
+    return each.join(small(by_hash), "shingle").where("n >= least").select("doc_id", "item_id").distinct()
 
 
 def without_contained_items(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
     """The documents that contain none of the items, with all their columns; a null doc_id stays."""
     found = contained_items(docs, items, percent).select("doc_id").distinct()
-    return docs.join(_small(stored(found, "contaminated")), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stored(found, "contaminated")), "doc_id", "left_anti").select(docs.columns)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from rowsmith.llm.storage import stored
+from rowsmith.llm.storage import small, stored
 from rowsmith.llm.words import once, plain_words, runs
 
 #: Usual short notices by SPDX identifier; the last one grants nothing and so has an identifier of its own.
@@ -198,7 +198,8 @@ def licence_notices(docs: DataFrame, templates: DataFrame, likeness: float = 0.8
     found = found.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "template", "length")).alias("windows"))
     found = stored(found, "licence-windows")
 
-    near = worded.join(found, "doc_id").select(
+    # only the documents with such a window are split into words again
+    near = docs.join(small(found), "doc_id").select("doc_id", "windows", plain_words(F.col("text")).alias("words")).select(
         "doc_id",
         F.inline(F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["template"].alias("template"), F.slice("words", w["start"] + 1, w["length"]).alias("window")))),
     )
