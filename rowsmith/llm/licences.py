@@ -199,7 +199,8 @@ def licence_notices(docs: DataFrame, templates: DataFrame, likeness: float = 0.8
     found = stored(found, "licence-windows")
 
     # only the documents with such a window are split into words again
-    near = docs.join(small(found), "doc_id").select("doc_id", "windows", plain_words(F.col("text")).alias("words")).select(
+    texts = docs.join(small(found.select("doc_id")), "doc_id", "left_semi")
+    near = texts.join(found, "doc_id").select("doc_id", "windows", plain_words(F.col("text")).alias("words")).select(
         "doc_id",
         F.inline(F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["template"].alias("template"), F.slice("words", w["start"] + 1, w["length"]).alias("window")))),
     )
