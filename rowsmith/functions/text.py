@@ -47,11 +47,6 @@ def split_fields(col: Column | str, sep: str = "\t") -> Column:
     )
 
 
-def field(fields: Column, index: int) -> Column:
-    """Zero-based field ``index`` of an array, NULL when the array is shorter."""
-    return F.get(fields, index)
-
-
 def is_int32(text: Column) -> Column:
     """True when ``text`` (already trimmed) is a decimal 32-bit signed integer.
 
