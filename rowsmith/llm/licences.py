@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rowsmith.llm.storage import small, stored
-from rowsmith.llm.words import once, plain_words, runs
+from rowsmith.llm.words import once, plain_words
 
 #: Usual short notices by SPDX identifier; the last one grants nothing and so has an identifier of its own.
 NOTICES = [
@@ -150,8 +150,18 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES + TEXTS, "licence string, text string")
 
 
+def _pairs(words: Column) -> Column:
+    """Hashes of all pairs of neighbouring words, in order; a single word counts as one pair."""
+
+    def hashed(w: Column) -> Column:
+        both = F.transform(w, lambda h, i: F.xxhash64(h, F.get(w, i + 1)))
+        return F.slice(both, 1, F.greatest(F.size(w) - 1, F.least(F.size(w), F.lit(1))))
+
+    return once(F.transform(words, lambda w: F.xxhash64(w)), hashed)
+
+
 def _bigrams(words: Column) -> Column:
-    return F.array_distinct(runs(words, 2))
+    return F.array_distinct(_pairs(words))
 
 
 def _templates(templates: DataFrame, likeness: float) -> DataFrame:
@@ -168,7 +178,7 @@ def _templates(templates: DataFrame, likeness: float) -> DataFrame:
         first = F.filter(length, lambda b: F.array_position(bigrams, b["hash"]) == b["at"] + 1)
         return F.slice(F.array_sort(first), 1, count)
 
-    return known.select(F.xxhash64("licence", "words").alias("template"), "licence", F.size("words").alias("length"), "bigrams", once(runs(F.col("words"), 2), longest).alias("anchors"))
+    return known.select(F.xxhash64("licence", "words").alias("template"), "licence", F.size("words").alias("length"), "bigrams", once(_pairs(F.col("words")), longest).alias("anchors"))
 
 
 def licence_notices(docs: DataFrame, templates: DataFrame, likeness: float = 0.8) -> DataFrame:
@@ -193,7 +203,7 @@ def licence_notices(docs: DataFrame, templates: DataFrame, likeness: float = 0.8
 
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string"))
     worded = docs.select("doc_id", plain_words(F.col("text")).alias("words"))
-    pairs = worded.select("doc_id", F.size("words").alias("size"), F.posexplode(runs(F.col("words"), 2)).alias("pos", "hash"))
+    pairs = worded.select("doc_id", F.size("words").alias("size"), F.posexplode(_pairs(F.col("words"))).alias("pos", "hash"))
     found = pairs.join(F.broadcast(anchors), "hash").where(F.col("size") >= F.col("length") * likeness / (2 - likeness))
     found = found.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "template", "length")).alias("windows"))
     found = stored(found, "licence-windows")
