@@ -13,22 +13,26 @@
    joined into groups by union-find.
 
 Two sets of similarity 0.75 share no band with a chance of 5e-6, and higher
-similarities are missed less often still. Buckets and families larger than one
-task should hold are split into blocks, and each pair of blocks is compared in a
-task of its own, so nothing is capped.
+similarities are missed less often still.
+
+A bucket or family larger than one task should hold is cut into parts. Each part is
+compared within itself and with a few representatives of the whole, which joins
+most sets into one group. Only what is left outside that group is then compared with
+all parts. Every pair is thus either compared or known to be in one group, and the
+texts read grow in proportion to a family of near copies, not with its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from rowsmith.llm.groups import connected_groups, union_find
+from rowsmith.llm.groups import LINKS, connected_groups, union_find
 from rowsmith.llm.shingles import mix, shingle_sets
-from rowsmith.plans.scratch import new_run_folder
+from rowsmith.llm.storage import small as small_table, stored
 
 SLOTS = 128
 ROWS_PER_BAND = 4
@@ -40,6 +44,8 @@ BUCKET_BLOCK = 8192
 FAMILY_BLOCK = 500_000
 #: Sets of a family that one side of a comparison holds at most, about; short texts reach it before ``FAMILY_BLOCK``.
 FAMILY_SETS = 4096
+#: Members of a large bucket or family that each of its parts is compared with at first, at most.
+REPRESENTATIVES = 16
 #: Pairs of sets whose intersections are held at a time.
 STRIP_CELLS = 4_000_000
 
@@ -100,9 +106,15 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _linked(key: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Enough similar pairs to connect all that similar pairs connect; rows are sorted by ``key``."""
-    label, a, b = np.arange(len(key)), [], []
+def _first_of_group(group: np.ndarray) -> np.ndarray:
+    """For each row, the first row of the same group."""
+    _, first, at = np.unique(group, return_index=True, return_inverse=True)
+    return first[at]
+
+
+def _linked(key: np.ndarray, ids: np.ndarray, sketch: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Enough similar pairs to connect all that similar pairs connect beyond ``group``; rows are sorted by ``key``."""
+    label, a, b = _first_of_group(group), [], []
     low = int(np.ceil(SKETCH_LIKENESS * SKETCH_BYTES))
     size = np.unique(key, return_counts=True)[1].max(initial=0)
     at = np.arange(len(key))
@@ -124,54 +136,86 @@ def _linked(key: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> tuple[np.nd
 
 
 def _candidates(key: tuple, table: pa.Table) -> pa.Table:
-    table = table.sort_by("bucket")
+    table = table.sort_by("within")
     sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH_BYTES)
-    a, b = _linked(table.column("bucket").to_numpy(), table.column("id").to_numpy(), sketch)
+    a, b = _linked(*(table.column(c).to_numpy() for c in ("within", "id")), sketch, table.column("group").to_numpy())
     return pa.table({"a": a, "b": b})
 
 
-def _blocks(rows: DataFrame, groups: DataFrame, key: str, weight: str, most: int) -> DataFrame:
-    """Give each row the blocks in which it meets the others of its group.
+def _representatives(large: DataFrame, most: int) -> DataFrame:
+    """A few members of each large bucket or family, drawn by a hash; together they weigh ``most`` or are a single one."""
+    drawn = Window.partitionBy("within").orderBy(F.xxhash64("id", F.lit(1)), "id")
+    few = large.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= REPRESENTATIVES)
+    return few.withColumn("sum", F.sum("weight").over(drawn)).where((F.col("place") == 1) | (F.col("sum") <= most)).drop("place", "sum")
+
+
+def _groups_within(members: DataFrame, contents: DataFrame, most: int, compare: Callable) -> DataFrame:
+    """(node, group): what the links connect that ``compare`` finds between members of the same bucket or family.
 
-    ``groups`` has each group's total weight. Small groups are packed together;
-    one of more than ``most`` is cut into parts by row id, and each pair of parts
-    is a block.
+    ``members`` has id, within (the bucket or family) and weight; ``contents`` has what
+    ``compare`` needs of each id. A task gets whole small buckets or families, packed
+    together up to a weight of about ``most``, or two parts of a large one.
     """
-    packs = F.lit(1) + F.floor(F.lit(groups.where(F.col(weight) <= most).agg(F.sum(weight)).first()[0] or 0) / most)
-    parts = F.ceil(F.col(weight) / most)
-    part = F.pmod(F.xxhash64("id"), parts)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    small = rows.join(groups.where(F.col(weight) <= most), key)
-    large = rows.join(groups.where(F.col(weight) > most), key)
-    return small.select(rows["*"], F.pmod(F.xxhash64(key), packs).alias("pack"), F.lit(-1).cast("long").alias("part")).union(
-        large.select(rows["*"], parts.alias("parts"), part.alias("own"), other.alias("other")).select(
-            *rows.columns,
-            F.xxhash64(key).alias("pack"),
-            (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
-        )
+    totals = members.groupBy("within").agg(F.sum("weight").alias("total"))
+    packs = F.lit(1) + F.floor(F.lit(totals.where(F.col("total") <= most).agg(F.sum("total")).first()[0] or 0) / most)
+    parts = F.ceil(F.col("total") / most)
+    block = ["id", "within", "pack", "part", "group", "settled"]
+
+    def links(placed: DataFrame) -> DataFrame:
+        return placed.select(block).join(contents, "id").groupBy("pack", "part").applyInArrow(compare, LINKS)
+
+    alone = {"group": F.col("id"), "settled": F.lit(False)}
+    small = members.join(totals.where(F.col("total") <= most), "within").withColumns(
+        {"pack": F.pmod(F.xxhash64("within"), packs), "part": F.lit(-1).cast("long"), **alone}
     )
+    large = stored(
+        members.join(totals.where(F.col("total") > most), "within").withColumns(
+            {"pack": F.xxhash64("within"), "parts": parts, "part": F.pmod(F.xxhash64("id"), parts), **alone}
+        ),
+        "large-groups",
+    )
+    if large.isEmpty():
+        return connected_groups(links(small))
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    guests = _representatives(large, most).withColumn("own", F.col("part")).withColumn("part", part).where("part != own")
+    groups = stored(connected_groups(links(small.select(block).union(large.select(block)).union(guests.select(block)))), "groups")
+
+    found = large.drop("group", "settled").join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("group", "id"))
+    largest = found.groupBy("within", "group").agg(F.sum("weight").alias("size"))
+    largest = largest.groupBy("within").agg(F.max_by("group", F.struct("size", "group")).alias("main"))
+    found = stored(found.join(small_table(largest), "within").withColumn("settled", F.col("group") == F.col("main")), "settled")
+    rest = found.where("not settled")
+    if rest.isEmpty():
+        return groups
+    rests = rest.groupBy("within").agg(F.ceil(F.sum("weight") / most).alias("rests"))
+    found = found.join(small_table(rests), "within")
+    rest_part = F.pmod(F.xxhash64("id", F.lit(2)), F.col("rests"))
+    each_rest = F.explode(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1))
+    met = found.withColumn("other", each_rest).withColumn("part", F.col("part") * F.col("rests") + F.col("other"))
+    meeting = rest.join(small_table(rests), "within").withColumn("other", part).withColumn("part", F.col("other") * F.col("rests") + rest_part)
+    late = links(met.select(block).union(meeting.select(block)).distinct())
+    return connected_groups(groups.toDF("a", "b").union(late))
 
 
 def _families(sets: DataFrame) -> DataFrame:
     """(node, group): sets that may be linked, directly or through others."""
-    banded = sets.select("id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("rows")).where("rows > 1")
-    members = banded.join(shared.select("bucket"), "bucket").join(sets.select("id", "sketch"), "id")
-    near = _blocks(members, shared, "bucket", "rows", BUCKET_BLOCK).groupBy("pack", "part").applyInArrow(_candidates, "a long, b long")
-    return connected_groups(near)
+    banded = sets.select("id", F.explode("bands").alias("within"))
+    shared = banded.groupBy("within").agg(F.count("*").alias("rows")).where("rows > 1")
+    members = banded.join(shared.select("within"), "within").withColumn("weight", F.lit(1))
+    return _groups_within(members, sets.select("id", "sketch"), BUCKET_BLOCK, _candidates)
 
 
-def _joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of a family, the first one that links lead to.
+def _joined(sets: list[np.ndarray], percent: int, label: np.ndarray) -> np.ndarray:
+    """For each set of a family, the first one that links lead to; ``label`` holds those known before.
 
     A strip of rows is compared with all later ones at a time, and it ends when all
     that are left are in one group.
     """
-    size, label = np.array([len(s) for s in sets]), np.arange(len(sets))
+    size = np.array([len(s) for s in sets])
     if len(sets) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return label * (100 * both < percent * (size.sum() - both))
-    row = np.repeat(label, size)
+    row = np.repeat(np.arange(len(sets)), size)
     _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = copies > 1
     keep = shared[column]
@@ -200,8 +244,9 @@ def _joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _confirmed(percent: int):
     def links(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by("family")
-        family, ids = table.column("family").to_numpy(), table.column("id").to_numpy()
+        # settled sets last: once all others have been compared, the rest is one group
+        table = table.sort_by([("within", "ascending"), ("settled", "ascending")])
+        family, ids, group = (table.column(c).to_numpy() for c in ("within", "id", "group"))
         cuts = np.flatnonzero(np.diff(family)) + 1
         a, b, one, last = [], [], [], len(ids) - 1
         ends = set((cuts - 1).tolist()) | {last}
@@ -211,8 +256,10 @@ def _confirmed(percent: int):
             one.append(s)
             if i in ends:
                 if len(one) > 1:
-                    least, first = _joined(one, percent), i + 1 - len(one)
-                    node = np.flatnonzero(least != np.arange(len(one)))
+                    first = i + 1 - len(one)
+                    known = _first_of_group(group[first : i + 1])
+                    least = _joined(one, percent, known.copy())
+                    node = np.flatnonzero(least != known)
                     a.append(ids[first + node])
                     b.append(ids[first + least[node]])
                 one = []
@@ -236,23 +283,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
-    spark = docs.sparkSession
-    folder = new_run_folder(spark, "signatures")
-    signatures(docs).write.parquet(folder)
-    signed = spark.read.parquet(folder)
+    signed = stored(signatures(docs), "signatures")
     same = ["n_shingles", "set1", "set2"]
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     sets = signed.join(firsts.select("id"), signed["doc_id"] == F.col("id"), "left_semi").withColumnRenamed("doc_id", "id")
 
-    families = _families(sets)
-    members = families.select(F.col("node").alias("id"), F.col("group").alias("family")).join(sets.select("id", "n_shingles"), "id")
-    weight = F.greatest("n_shingles", F.lit(FAMILY_BLOCK // FAMILY_SETS))
-    weights = members.groupBy("family").agg(F.sum(weight).alias("weight"))
-    placed = _blocks(members.select("id", "family"), weights, "family", "weight", FAMILY_BLOCK)
+    families = _families(sets).toDF("id", "within")
+    weight = F.greatest("n_shingles", F.lit(FAMILY_BLOCK // FAMILY_SETS)).alias("weight")
+    members = families.join(sets.select("id", "n_shingles"), "id").select("id", "within", weight)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    links = placed.join(texts, "id").groupBy("pack", "part").applyInArrow(_confirmed(percent), "a long, b long")
-
-    groups = connected_groups(links).withColumnRenamed("node", "id")
+    groups = _groups_within(members, texts, FAMILY_BLOCK, _confirmed(percent)).withColumnRenamed("node", "id")
     of_set = firsts.join(groups, "id", "left").select(*same, F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (

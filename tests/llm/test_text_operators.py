@@ -76,7 +76,7 @@ def test_many_near_copies_of_a_short_text_take_little_memory():
     # made-up form letters that differ in one number
     text = " ".join(f"w{i}" for i in range(50))
     n = 5000
-    rows = pa.table({"family": [1] * n, "id": range(n), "text": [f"{text} {i}" for i in range(n)]})
+    rows = pa.table({"within": [1] * n, "id": range(n), "group": range(n), "settled": [False] * n, "text": [f"{text} {i}" for i in range(n)]})
     tracemalloc.start()
     links = near_duplicates._confirmed(75)((), rows)
     peak = tracemalloc.get_traced_memory()[1]
@@ -85,6 +85,26 @@ def test_many_near_copies_of_a_short_text_take_little_memory():
     assert peak < 400e6
 
 
+def test_large_families_are_compared_through_representatives(spark):
+    # made-up form letters: most differ in one word, and every 40th has another ending, which keeps it apart
+    def letter(i):
+        return f"{numbered(60)} {i}" if i % 40 else f"{numbered(49)} {numbered(10, 1000)} {i}"
+
+    n, seen = 1200, spark.sparkContext.accumulator(0)
+    confirmed = near_duplicates._confirmed(75)
+
+    def compare(key, rows):
+        seen.add(rows.num_rows)
+        return confirmed(key, rows)
+
+    texts = spark.createDataFrame([(i, letter(i)) for i in range(n)], "id long, text string")
+    members = texts.select("id", F.lit(7).cast("long").alias("within"), F.lit(1).alias("weight"))
+    groups = near_duplicates._groups_within(members, texts, 100, compare).collect()
+    few, many = range(0, n, 40), [i for i in range(n) if i % 40]
+    assert {r.node: r.group for r in groups} == {**dict.fromkeys(few, 0), **dict.fromkeys(many, 1)}
+    assert seen.value < 3.5 * n  # all pairs of the 12 parts would take 12 n
+
+
 def test_signature_estimates_similarity():
     a, b = np.arange(600, dtype=np.uint64), np.arange(150, 750, dtype=np.uint64)
     from rowsmith.llm.shingles import mix
