@@ -3,7 +3,7 @@
 import pytest
 
 from rowsmith.plans import (
-    access, files, functions, purchases, scores, sites, skew, topics, warehouse,
+    access, files, functions, purchases, scores, sites, skew, topics, visitors, warehouse,
 )
 from tests.oracle import assert_same_rows
 
@@ -56,6 +56,9 @@ CASES = [
     (access.access_log_load_job, access.ACCESS_LOG_LOAD_SQL),
     (access.access_status_share_by_hour, access.ACCESS_STATUS_SHARE_BY_HOUR_SQL),
     (access.client_visits, access.CLIENT_VISITS_SQL),
+    (visitors.client_peak_rates, visitors.CLIENT_PEAK_RATES_SQL),
+    (visitors.page_transitions, visitors.PAGE_TRANSITIONS_SQL),
+    (visitors.client_retention, visitors.CLIENT_RETENTION_SQL),
     (topics.topic_consumer_lag, topics.TOPIC_CONSUMER_LAG_SQL),
     (scores.student_report_cards, scores.STUDENT_REPORT_CARDS_SQL),
     (files.directory_usage, files.DIRECTORY_USAGE_SQL),
