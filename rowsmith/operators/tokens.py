@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import split_fields
 from rowsmith.functions.lookup import list_position
 
+# Copies of a line that follow one another within so many bytes compress to little more than one.
+COMPRESSED_TOGETHER = 64 * 1024
+
 
 def tokenize(df: DataFrame, column: str = "value", sep: str = "\t", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: ``keep...``, ``pos`` (zero-based), ``word``.
@@ -28,6 +31,28 @@ def tokenize(df: DataFrame, column: str = "value", sep: str = "\t", keep: Sequen
     return df.select(*keep, F.posexplode(split_fields(F.col(column), sep)).alias("pos", "word"))
 
 
+def spread_wide_lines(
+    df: DataFrame, column: str = "value", sep: str = "\t", text_size: int = 512 * 1024, max_partitions: int = 10_000
+) -> DataFrame:
+    """The rows of ``df``, with lines of many tokens dealt out over partitions of their own.
+
+    For tokens that keep their line: a line is then repeated for each of its
+    tokens, so its text grows with the square of its length. Parquet stores a
+    repeated text once a file while the file's distinct texts fit into 1 MB, so
+    each of these partitions gets about ``text_size`` bytes of lines. Beyond
+    ``max_partitions`` they get more, and files become less compact. Other
+    lines stay where they are. Reads ``df`` once to add up the sizes.
+    """
+    size = F.octet_length(column).cast("long")
+    copied = size * F.size(split_fields(F.col(column), sep))
+    wide = F.coalesce(copied > COMPRESSED_TOGETHER, F.lit(False))
+    total = df.where(wide).agg(F.sum(size)).first()[0]
+    if total is None:
+        return df
+    partitions = min(math.ceil(total / text_size), max_partitions)
+    return df.where(~wide).union(df.where(wide).repartition(partitions))
+
+
 def word_count(df: DataFrame, column: str = "value", sep: str = "\t") -> DataFrame:
     """``(word, n)``: occurrences of every distinct token over all lines."""
     return df.select(F.explode(split_fields(F.col(column), sep)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))

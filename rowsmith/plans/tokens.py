@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ranking import top_n
-from rowsmith.operators.tokens import heavy_tokens, tokenize, word_count
+from rowsmith.operators.tokens import heavy_tokens, spread_wide_lines, tokenize, word_count
 from rowsmith.plans.scratch import ensure_checkpoint_dir, new_run_folder
 from rowsmith.sinks.layout import ensure_column, write_by_key_list
 from rowsmith.sinks.text import delimited_line, refuse_overlap, write_delimited
@@ -107,7 +107,7 @@ def count_words_by_vocabulary_job(
 def tokenize_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every token occurrence of ``word_lines`` with its source, line and position."""
     lines = read_table(spark, base, "word_lines").select("source", "value")
-    return tokenize(lines, "value", keep=["source", "value"])
+    return tokenize(spread_wide_lines(lines), "value", keep=["source", "value"])
 
 
 def word_count_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.functions.text import split_fields
-from rowsmith.operators.tokens import heavy_tokens, tokenize, vocabulary_buckets, word_count
+from rowsmith.operators.tokens import (
+    heavy_tokens, spread_wide_lines, tokenize, vocabulary_buckets, word_count,
+)
 from rowsmith.plans import tokens as P
 from tests.oracle import assert_same_rows
 
@@ -23,6 +27,32 @@ def test_tokenize_positions_and_bytes(spark):
                           (0, "café"), (1, "café"), (0, "")])
 
 
+def test_tokens_with_their_lines_take_space_in_proportion(spark, workdir):
+    # made-up lines: many short ones, then some of 1,000 tokens
+    short = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    token = F.substring(F.md5(F.concat_ws("-", "id", "pos")), 1, 8)
+    long = spark.range(10).select("id", F.explode(F.sequence(F.lit(1), F.lit(1000))).alias("pos"))
+    long = long.groupBy("id").agg(F.concat_ws("\t", F.collect_list(token)).alias("value")).select("value")
+    lines = short.union(long).select(F.lit("s").alias("source"), "value").coalesce(1)
+    lines.write.parquet(f"{workdir}/word_lines.parquet")
+    P.tokenize_lines(spark, workdir).write.parquet(f"{workdir}/tokens")
+    taken = {t: sum(f.stat().st_size for f in Path(workdir, t).glob("*.parquet")) for t in ("word_lines.parquet", "tokens")}
+    assert taken["tokens"] < 2.5 * taken["word_lines.parquet"]
+    assert spark.read.parquet(f"{workdir}/tokens").count() == 50_000
+
+
+def test_spread_wide_lines_keeps_all_rows(spark):
+    wide = "\t".join(f"w{i}" for i in range(300))
+    rows = sorted([("a\tb",), ("",), ("\t\t",), ("x" * 70_000,)] + [(wide,)] * 9)
+    df = spark.createDataFrame(rows + [(None,)], "value string").coalesce(1)
+    spread = spread_wide_lines(df, text_size=5 * len(wide))
+    assert spread.where("value is null").count() == 1
+    assert sorted(tuple(r) for r in spread.where("value is not null").collect()) == rows
+    held = spread.where(F.col("value") == wide).groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1
+    assert spread_wide_lines(df.where("value = ''")).count() == 1
+
+
 def test_word_count_sum_and_partition_independence(spark):
     rows = [("a\tb\ta",), ("a",), ("\t\t",), ("",), ("b\t\tc",)] * 7
     df = spark.createDataFrame(rows, "value string")
