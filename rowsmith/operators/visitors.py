page_transitions: shuffle requests once instead of twice

Symptom: page_transitions shuffled 180 MB for 1.3 million access lines that take 29 MB as a table.
Evidence: dropping repeated lines had a shuffle of its own, which carried whole parsed requests with referer and agent (116 MB); a second one then dealt the requests out by client and time slot (55 MB). Each line was also parsed twice, once to filter and once for its fields.
Fix: requests go by client and slot at once, with time, page and a 64-bit hash of log file and line. Copies of a line follow one another in the order the slot needs anyway and are dropped there. Copies now cross the shuffle. Lines that are no requests are dropped after parsing once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 268 s, shuffle 1.81 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 403 -> 172 MB; at 6 GB of input CPU 2075 -> 987 s, shuffle 10.68 -> 3.15 GB, spill 5.59 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 940 -> 277 MB; with hot keys, at 1 GB of input CPU 408 -> 238 s, shuffle 1.81 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 403 -> 172 MB.

@@ -13,21 +13,33 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.weblog import client_of, request_fields, request_time, utc_day
 
-SLOT_SECONDS = 6 * 3600
 
+def _line_id() -> Column:
+    """The same number for all copies of a line in its log file."""
+    return F.xxhash64("log_file", "value").alias("line_id")
 
-def _once(lines: DataFrame, *columns: Column) -> DataFrame:
-    """``columns`` of each line, where a line that its log file holds several times counts once."""
-    return lines.select("log_file", F.unhex(F.md5("value")).alias("line_id"), *columns).distinct()
 
+def _own_slot(length: int) -> Column:
+    """The slot of ``length`` seconds in which a request (``second``) lies."""
+    return F.floor(F.col("second") / length)
 
-def _in_slots(requests: DataFrame, reach: int) -> DataFrame:
-    """Add ``slot`` to requests (``second``); those that the slot before can reach come twice, there with ``ahead``."""
-    slot = F.floor(F.col("second") / SLOT_SECONDS)
-    own = F.struct(slot.alias("slot"), F.lit(False).alias("ahead"))
-    before = F.struct((slot - 1).alias("slot"), F.lit(True).alias("ahead"))
-    reached = F.pmod("second", F.lit(SLOT_SECONDS)) < reach
-    return requests.select("*", F.inline(F.when(reached, F.array(own, before)).otherwise(F.array(own))))
+
+def _in_slots(requests: DataFrame, reach: int, length: int) -> DataFrame:
+    """Add ``slot`` to requests (``second``); those that the slot before can reach come twice, once in each slot."""
+    slot = _own_slot(length)
+    reached = F.pmod("second", F.lit(length)) < reach
+    return requests.select("*", F.explode(F.when(reached, F.array(slot, slot - 1)).otherwise(F.array(slot))).alias("slot"))
+
+
+def _once(requests: DataFrame, *order: str) -> DataFrame:
+    """Requests in slots (``ip``, ``slot``, ``line_id``), where a line that its log file holds several times counts once.
+
+    In ``order``, then by line, copies follow one another. They are dropped while a
+    slot is put in order, which later windows in ``order`` need anyway.
+    """
+    by_line = Window.partitionBy("ip", "slot").orderBy(*order, "line_id")
+    copied = F.lead("line_id").over(by_line).eqNullSafe(F.col("line_id"))
+    return requests.withColumn("copied", copied).where("not copied").drop("copied", "line_id")
 
 
 def peak_rates(lines: DataFrame, seconds: int = 60) -> DataFrame:
@@ -36,10 +48,13 @@ def peak_rates(lines: DataFrame, seconds: int = 60) -> DataFrame:
     ``lines`` has log_file and value. Of several such times, the earliest counts.
     A window starts at a request and may start at any second.
     """
+    length = 6 * 3600
     second = F.unix_seconds(request_time("value")).alias("second")
-    per_second = _once(lines, client_of("value").alias("ip"), second).groupBy("ip", "second").agg(F.count("*").alias("n"))
+    requests = lines.select("log_file", F.unhex(F.md5("value")).alias("line_id"), client_of("value").alias("ip"), second)
+    per_second = requests.distinct().groupBy("ip", "second").agg(F.count("*").alias("n"))
     soon = Window.partitionBy("ip", "slot").orderBy("second").rangeBetween(0, seconds - 1)
-    peaks = _in_slots(per_second, seconds).withColumn("requests", F.sum("n").over(soon)).where("not ahead")
+    in_slots = _in_slots(per_second, seconds, length).withColumn("requests", F.sum("n").over(soon))
+    peaks = in_slots.where(F.col("slot").eqNullSafe(_own_slot(length)))
     best = F.max(F.struct("requests", (-F.col("second")).alias("start")))
     return peaks.groupBy("ip").agg(best.alias("best")).select(
         "ip", F.col("best.requests").alias("peak_requests"), F.timestamp_seconds(-F.col("best.start")).alias("peak_start")
@@ -53,15 +68,20 @@ def page_transitions(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     order of their pages; a longer pause than ``gap_seconds`` ends a visit. ``share``
     is the part of all transitions from ``from_page``. Lines that are no requests are ignored.
     """
-    requests = _once(lines, request_fields("value").alias("request")).where("request is not null").select(
-        "request.ip", F.unix_seconds("request.time").alias("second"), F.substring_index("request.path", "?", 1).alias("page")
+    reach = gap_seconds + 1
+    length = 12 * reach
+    requests = lines.select(_line_id(), request_fields("value").alias("request")).select(
+        "line_id", "request.ip", F.unix_seconds("request.time").alias("second"),
+        F.substring_index("request.path", "?", 1).alias("page"),
     )
     by_time = Window.partitionBy("ip", "slot").orderBy("second", "page")
-    follows = _in_slots(requests, gap_seconds + 1).select(
-        F.col("page").alias("from_page"), "second", "ahead",
+    # lines that are no requests have no time and thus no slot
+    in_slots = _in_slots(requests, reach, length).where("slot is not null")
+    follows = _once(in_slots, "second", "page").select(
+        F.col("page").alias("from_page"), "second", "slot",
         F.lead("page").over(by_time).alias("to_page"), F.lead("second").over(by_time).alias("next"),
     )
-    near = follows.where(~F.col("ahead") & (F.col("next") - F.col("second") <= gap_seconds))
+    near = follows.where((F.col("slot") == _own_slot(length)) & (F.col("next") - F.col("second") <= gap_seconds))
     pairs = near.groupBy("from_page", "to_page").agg(F.count("*").alias("transitions"))
     all_from = F.sum("transitions").over(Window.partitionBy("from_page"))
     return pairs.withColumn("share", F.col("transitions") / all_from)

@@ -23,6 +23,24 @@ def test_peaks_and_transitions_cross_slots_and_ignore_retries(spark):
     assert days == {(2, 0): (1, 1.0), (2, 1): (0, 0.0), (2, 2): (0, 0.0), (4, 0): (1, 1.0)}
 
 
+def test_transitions_with_copies_and_lines_that_are_no_requests(spark):
+    found = lines(spark, [
+        ("a", "10.0.0.1", 2, "06:10:00", "/b"), ("a", "10.0.0.1", 2, "06:10:00", "/a"),
+        ("a", "10.0.0.1", 2, "06:10:00", "/b"), ("a", "10.0.0.1", 2, "06:10:00", "/b?q=1"),
+        ("b", "10.0.0.1", 2, "06:10:00", "/a"), ("b", "10.0.0.1", 2, "06:10:00", "/a"),
+    ])
+    # made-up lines that hold no request
+    odd = spark.createDataFrame([("a", None), (None, None), ("a", ""), ("a", "10.0.0.1 - - no request")], found.schema)
+    pairs = {(r.from_page, r.to_page): r.transitions for r in page_transitions(found.union(odd)).collect()}
+    assert pairs == {("/a", "/a"): 1, ("/a", "/b"): 1, ("/b", "/b"): 1}
+
+
+def test_transitions_shuffle_requests_once(spark):
+    plan = page_transitions(lines(spark, [("a", "10.0.0.1", 2, "06:10:00", "/b")]))._jdf.queryExecution().executedPlan().toString()
+    # requests by client and slot, then only pairs of pages and their sums
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_no_lines_give_no_rows(spark):
     none = spark.createDataFrame([], "log_file string, value string")
     for report in (peak_rates, page_transitions, retention):
