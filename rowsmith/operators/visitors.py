client_peak_rates: find request peaks with one shuffle of the requests

Symptom: client_peak_rates shuffled 97 MB for 1.3 million access lines that take 29 MB as a table.
Evidence: nearly every request crossed three shuffles: to drop repeated lines (50 MB), to count per client and second (21 MB), and to look ahead within a client's time slot (22 MB). Few clients send twice in a second, so counting first saved nothing.
Fix: requests go by client and slot once, with their time and a 64-bit hash of log file and line. One sort of the slot then serves to drop copies, count and look ahead. Slots last an hour instead of six, so that a busy client is spread over more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 163 s, shuffle 1.03 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 909 -> 585 s, shuffle 6.37 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 255 -> 200 s, shuffle 1.03 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -48,13 +48,18 @@ def peak_rates(lines: DataFrame, seconds: int = 60) -> DataFrame:
     ``lines`` has log_file and value. Of several such times, the earliest counts.
     A window starts at a request and may start at any second.
     """
-    length = 6 * 3600
+    length = 60 * seconds
     second = F.unix_seconds(request_time("value")).alias("second")
-    requests = lines.select("log_file", F.unhex(F.md5("value")).alias("line_id"), client_of("value").alias("ip"), second)
-    per_second = requests.distinct().groupBy("ip", "second").agg(F.count("*").alias("n"))
-    soon = Window.partitionBy("ip", "slot").orderBy("second").rangeBetween(0, seconds - 1)
-    in_slots = _in_slots(per_second, seconds, length).withColumn("requests", F.sum("n").over(soon))
-    peaks = in_slots.where(F.col("slot").eqNullSafe(_own_slot(length)))
+    requests = _in_slots(lines.select(_line_id(), client_of("value").alias("ip"), second), seconds, length)
+    by_time = Window.partitionBy("ip", "slot").orderBy("second")
+    # of each second its first request, with its place in the slot and the slot's requests up to the end of that second
+    per_second = _once(requests, "second").select(
+        "ip", "slot", "second", F.row_number().over(by_time).alias("place"),
+        F.rank().over(by_time).alias("first"), F.count("*").over(by_time).alias("so_far"),
+    ).where("place = first")
+    soon = by_time.rangeBetween(0, seconds - 1)
+    peaks = per_second.withColumn("requests", F.max("so_far").over(soon) - F.col("place") + 1)
+    peaks = peaks.where(F.col("slot").eqNullSafe(_own_slot(length)))
     best = F.max(F.struct("requests", (-F.col("second")).alias("start")))
     return peaks.groupBy("ip").agg(best.alias("best")).select(
         "ip", F.col("best.requests").alias("peak_requests"), F.timestamp_seconds(-F.col("best.start")).alias("peak_start")

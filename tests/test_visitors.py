@@ -41,6 +41,21 @@ def test_transitions_shuffle_requests_once(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_peaks_with_copies_and_lines_without_text(spark):
+    requests = [("a", "10.0.0.1", 2, f"06:59:{second}", f"/{n}") for second in (10, 40) for n in range(3)]
+    requests += [("b", "10.0.0.1", 2, "07:00:09", "/0"), ("a", "10.0.0.1", 2, "07:00:39", "/0"), ("a", "10.0.0.1", 2, "07:00:40", "/0")]
+    nothing = spark.createDataFrame([("a", None), ("a", None), ("b", None)], "log_file string, value string")
+    peaks = {r.ip: (r.peak_requests, r.peak_start) for r in peak_rates(lines(spark, requests * 2).union(nothing)).collect()}
+    assert peaks.pop(None) == (2, None)
+    assert {ip: (n, start.strftime("%H:%M:%S")) for ip, (n, start) in peaks.items()} == {"10.0.0.1": (7, "06:59:10")}
+
+
+def test_peaks_shuffle_requests_once(spark):
+    plan = peak_rates(lines(spark, [("a", "10.0.0.1", 2, "06:10:00", "/b")]))._jdf.queryExecution().executedPlan().toString()
+    # requests by client and slot, then only the best of each slot
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_no_lines_give_no_rows(spark):
     none = spark.createDataFrame([], "log_file string, value string")
     for report in (peak_rates, page_transitions, retention):
